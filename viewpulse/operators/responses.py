@@ -60,8 +60,9 @@ def video_hits(search_responses: DataFrame) -> DataFrame:
     return items.where((F.col("item.id.kind") == "video") & F.col("item.id.videoId").isNotNull())
 
 
-def hit_video_record(hits: DataFrame) -> DataFrame:
-    """The eight video fields of a hit; the publish time is parsed as UTC."""
+def hit_video_record(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The eight video fields of a hit (the publish time parsed as UTC), plus the
+    ``keep`` columns of the hit."""
     return hits.select(
         F.col("item.id.videoId").alias("videoId"),
         parse_rfc3339(F.col("item.snippet.publishedAt")).alias("publishedAt"),
@@ -71,6 +72,7 @@ def hit_video_record(hits: DataFrame) -> DataFrame:
         F.col("item.snippet.thumbnails.default.url").alias("url"),
         F.col("item.snippet.channelTitle").alias("channelTitle"),
         F.col("category"),
+        *(keep or []),
     )
 
 
@@ -115,7 +117,7 @@ def detail_summary(detail_responses: DataFrame) -> DataFrame:
     return detail_responses.select(*cols)
 
 
-def complete_statistics(summary: Column | None = None) -> Column:
+def complete_statistics() -> Column:
     """True when all five counters of the first item are 64-bit integers."""
     cond = F.lit(True)
     for c in COUNTERS:
