@@ -86,9 +86,14 @@ def _flag_late(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataF
     messages per day window. State is the newest time seen so far."""
     frame = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
     ts = frame["ts_us"].to_numpy(dtype=np.int64)
-    prior = int(state.get[0]) if state.exists else np.iinfo(np.int64).min
-    running = np.maximum.accumulate(np.maximum(ts, prior))
-    before = np.concatenate(([prior], running[:-1]))
+    running = np.maximum.accumulate(ts)
+    before = np.concatenate(([ts[0]], running[:-1]))
+    if state.exists:
+        prior = int(state.get[0])
+        running = np.maximum(running, prior)
+        before = np.maximum(before, prior)
+    elif len(ts):
+        before[0] = ts[0]  # the first message of a partition has nothing before it
     late = ts < before - LATE_US
     state.update((int(running[-1]),))
     window = WINDOW_ORIGIN_US + ((ts - WINDOW_ORIGIN_US) // DAY_US) * DAY_US
