@@ -105,10 +105,16 @@ def export_model_table(spark: SparkSession, tables: str) -> DataFrame:
     return model_table(spark, tables).select(*C.TYPED_COLUMNS, "top_view")
 
 
+# Null is written as \N so that it stays distinct from empty text, which is
+# written as "" (the same convention as Hive and MySQL exports).
+_NULL_MARK = {"nullValue": "\\N"}
+_EMPTY_READ = {"emptyValue": ""}
+
+
 def write_model_table(table: DataFrame, path: str) -> None:
     """Write the model table as headed CSV with its ``row_no`` index column; text
     with commas, quotes and newlines is quoted so it reads back unchanged."""
-    table.write.mode("errorifexists").options(**sinks.CSV_WRITE_OPTIONS).csv(path)
+    table.write.mode("errorifexists").options(**sinks.CSV_WRITE_OPTIONS, **_NULL_MARK).csv(path)
 
 
 def read_model_table(spark: SparkSession, path: str) -> DataFrame:
@@ -117,7 +123,7 @@ def read_model_table(spark: SparkSession, path: str) -> DataFrame:
         "description STRING, channelTitle STRING, category STRING, viewCount DOUBLE, likeCount DOUBLE, "
         "dislikeCount DOUBLE, favoriteCount DOUBLE, commentCount DOUBLE, top_view BOOLEAN"
     )
-    return sinks.read_csv_text(spark, path, schema)
+    return spark.read.options(**sinks.CSV_READ_OPTIONS, **_NULL_MARK, **_EMPTY_READ).schema(schema).csv(path)
 
 
 def level_values(clean: DataFrame) -> DataFrame:
