@@ -27,6 +27,18 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_computed_once(df, named: dict[str, Column]):
+    """Add columns that later filters must not recompute.
+
+    A filter on a computed column is normally pushed below the projection by
+    substituting the expression, so an expensive one (JSON parsing) would run in
+    both places. Producing the columns with ``inline`` of a one-element array - a
+    generator, which filters are not pushed through - evaluates them once per row.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in named.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def int64_text(c: str | Column, trim: bool = False) -> Column:
     """The 64-bit integer a decimal text holds, or null.
 
@@ -109,35 +121,65 @@ def json_object(text: str | Column) -> Column:
     t = col_of(text)
     in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
-    value = F.try_variant_get(in_object, "$.v", "variant")
-    is_object = F.schema_of_variant(value).startswith("OBJECT")
-    return F.when(in_array.isNotNull() & is_object, value)
+    starts_object = t.rlike(r"^[ \t\n\r]*\{")
+    return F.when(in_array.isNotNull() & starts_object, F.try_variant_get(in_object, "$.v", "variant"))
+
+
+def json_fields(obj: Column, names: list[str]) -> Column:
+    """The named members of a JSON object as a struct of variants, read in one
+    pass; absent members are null."""
+    struct_type = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
+    return F.try_variant_get(obj, "$", struct_type)
+
+
+def variant_kind(v: Column) -> Column:
+    """The type name of a variant value (`STRING`, `BIGINT`, ...), null when absent."""
+    return F.schema_of_variant(v)
+
+
+def variant_string(v: Column) -> Column:
+    """A value that must be a JSON string; any other type gives null."""
+    return F.when(variant_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def json_type(v: Column, path: str) -> Column:
-    """The variant type name of a field (`STRING`, `BIGINT`, ...), null when absent."""
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def variant_text(v: Column) -> Column:
+    """A value as text: strings unescaped, other scalars as their JSON text."""
+    return F.try_variant_get(v, "$", "string")
+
+
+# The JSON text of a counter: digits, or digits in quotes.
+_COUNTER_JSON = r'^([0-9]+|"[0-9]+")$'
+
+
+def variant_counter(v: Column) -> Column:
+    """A counter held as a JSON string of digits or a JSON integer: a non-negative
+    64-bit integer with no sign, spaces or fraction; otherwise null.
+
+    The value must be a string or an integer (a parsed ``12.0`` is a decimal)
+    whose JSON text is digits: ``12`` and ``"12"`` pass, while ``-3``, ``12.0``,
+    ``1e3``, ``" 12"``, ``true`` and ``null`` do not."""
+    text = F.to_json(v)
+    kind_ok = variant_kind(v).isin("STRING", "TINYINT", "SMALLINT", "INT", "BIGINT")
+    return F.when(kind_ok & text.rlike(_COUNTER_JSON), F.regexp_replace(text, '"', "").try_cast("bigint"))
+
+
+def _member(v: Column, path: str) -> Column:
+    return F.try_variant_get(v, path, "variant")
 
 
 def json_string(v: Column, path: str) -> Column:
-    """A field that must be a JSON string; any other type gives null."""
-    return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+    """A member that must be a JSON string; any other type gives null."""
+    return variant_string(_member(v, path))
 
 
 def json_text(v: Column, path: str) -> Column:
-    """A field as text: strings unescaped, other scalars as their JSON text, null kept."""
-    return F.try_variant_get(v, path, "string")
+    """A member as text: strings unescaped, other scalars as their JSON text."""
+    return variant_text(_member(v, path))
 
 
 def json_counter(v: Column, path: str) -> Column:
-    """A counter held as a JSON string of digits or a JSON integer: a non-negative
-    64-bit integer with no sign, spaces or fraction; otherwise null."""
-    kind = json_type(v, path)
-    as_text = F.try_variant_get(v, path, "string")
-    from_string = F.when(as_text.rlike(_UNSIGNED_DIGITS), as_text.try_cast("bigint"))
-    as_long = F.try_variant_get(v, path, "bigint")
-    from_number = F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") & (as_long >= 0), as_long)
-    return F.when(kind == "STRING", from_string).otherwise(from_number)
+    """A member read with the counter rule of ``variant_counter``."""
+    return variant_counter(_member(v, path))
 
 
 def tag_tokens(tags: str | Column) -> Column:

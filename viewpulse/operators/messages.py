@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import (
     COUNTERS,
-    json_counter,
+    json_fields,
     json_object,
-    json_string,
-    json_text,
     parse_rfc3339,
     utc_rfc3339_text,
+    variant_counter,
+    variant_string,
+    variant_text,
+    with_computed_once,
 )
 from viewpulse.schemas import VIDEO_COLUMNS
 
@@ -27,14 +29,19 @@ VIDEO_TOPIC = "videos_topic"
 STATISTICS_TOPIC = "statistics_topic"
 
 
+MESSAGE_FIELDS = VIDEO_COLUMNS + COUNTERS
+
+
 def with_parsed(messages: DataFrame) -> DataFrame:
-    """Messages with ``obj`` (the value as a variant object, or null), ``vid`` (a
-    string videoId or null) and the five counters."""
+    """Messages with ``f`` (the object's members as variants, read in one pass),
+    ``vid`` (a string videoId or null), the five counters ``_<name>`` and
+    ``reason``, why a loader refuses the message (null when accepted)."""
     obj = json_object(F.col("value"))
-    out = messages.withColumn("obj", obj).withColumn("vid", json_string(F.col("obj"), "$.videoId"))
-    for c in COUNTERS:
-        out = out.withColumn(f"_{c}", json_counter(F.col("obj"), f"$.{c}"))
-    return out
+    parsed = with_computed_once(messages, {"is_object": obj.isNotNull(), "f": json_fields(obj, MESSAGE_FIELDS)})
+    fields = {"vid": variant_string(F.col("f.videoId"))}
+    fields.update({f"_{c}": variant_counter(F.col(f"f.{c}")) for c in COUNTERS})
+    parsed = with_computed_once(parsed, fields)
+    return with_computed_once(parsed, {"reason": refusal_reason()})
 
 
 def refusal_reason() -> Column:
@@ -44,7 +51,7 @@ def refusal_reason() -> Column:
         counters_ok = counters_ok & F.col(f"_{c}").isNotNull()
     known = F.col("topic").isin(VIDEO_TOPIC, STATISTICS_TOPIC)
     return (
-        F.when(F.col("obj").isNull(), F.lit("malformed"))
+        F.when(~F.col("is_object"), F.lit("malformed"))
         .when(F.col("vid").isNull(), F.lit("no_id"))
         .when((F.col("topic") == STATISTICS_TOPIC) & ~counters_ok, F.lit("incomplete"))
         .when(~known | F.col("topic").isNull(), F.lit("unknown_topic"))
@@ -53,17 +60,17 @@ def refusal_reason() -> Column:
 
 def video_records(parsed: DataFrame) -> DataFrame:
     """The eight video fields of accepted video messages (one row per message)."""
-    ok = parsed.where((F.col("topic") == VIDEO_TOPIC) & refusal_reason().isNull())
+    ok = parsed.where((F.col("topic") == VIDEO_TOPIC) & F.col("reason").isNull())
     fields = [F.col("vid").alias("videoId")]
     for c in VIDEO_COLUMNS[1:]:
-        text = json_text(F.col("obj"), f"$.{c}")
+        text = variant_text(F.col(f"f.{c}"))
         fields.append((parse_rfc3339(text) if c == "publishedAt" else text).alias(c))
     return ok.select(*fields, "value", "ts", "partition_no", "msg_offset")
 
 
 def statistics_records(parsed: DataFrame) -> DataFrame:
     """videoId and the five counters of accepted statistics messages."""
-    ok = parsed.where((F.col("topic") == STATISTICS_TOPIC) & refusal_reason().isNull())
+    ok = parsed.where((F.col("topic") == STATISTICS_TOPIC) & F.col("reason").isNull())
     return ok.select(
         F.col("vid").alias("videoId"),
         *[F.col(f"_{c}").alias(c) for c in COUNTERS],
@@ -75,9 +82,7 @@ def statistics_records(parsed: DataFrame) -> DataFrame:
 
 
 def refused(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("reason", refusal_reason()).where(F.col("reason").isNotNull()).select(
-        "topic", "partition_no", "msg_offset", "reason"
-    )
+    return parsed.where(F.col("reason").isNotNull()).select("topic", "partition_no", "msg_offset", "reason")
 
 
 def distinct_values(records: DataFrame, cols: list[str]) -> DataFrame:
