@@ -81,6 +81,20 @@ def statistics_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def accepted_records(parsed: DataFrame) -> DataFrame:
+    """Accepted video and statistics messages as flat records: topic, message text
+    and position, the eight video fields and the five counters (fields that do not
+    belong to the topic are null)."""
+    ok = parsed.where(F.col("topic").isin(VIDEO_TOPIC, STATISTICS_TOPIC) & F.col("reason").isNull())
+    is_video = F.col("topic") == VIDEO_TOPIC
+    fields = [F.col("vid").alias("videoId")]
+    for c in VIDEO_COLUMNS[1:]:
+        text = variant_text(F.col(f"f.{c}"))
+        fields.append(F.when(is_video, parse_rfc3339(text) if c == "publishedAt" else text).alias(c))
+    counters = [F.when(~is_video, F.col(f"_{c}")).alias(c) for c in COUNTERS]
+    return ok.select("topic", "value", "ts", "partition_no", "msg_offset", *fields, *counters)
+
+
 def refused(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("topic", "partition_no", "msg_offset", "reason")
 

@@ -20,7 +20,8 @@ from viewpulse.functions.columns import COUNTERS
 from viewpulse.operators import messages as Ms
 from viewpulse.operators import tags as T
 from viewpulse.operators.latest import latest_per_key
-from viewpulse.plans.ingest import normalized_statistics, normalized_tags, videos_from_search
+from viewpulse.operators.responses import detail_summary, video_hits
+from viewpulse.plans.ingest import videos_from_search
 from viewpulse.plans.reports import LEADERBOARD_COLUMNS, most_viewed
 from viewpulse.schemas import SCHEMAS, VIDEO_COLUMNS
 from viewpulse.session import run_folder
@@ -175,9 +176,9 @@ def stream_category_counts(
 
 
 class MessageTables:
-    """The folders one message-loading stream writes: videos, statistics (both one
-    row per distinct message text), the newest statistics per video and the
-    quarantine of refused messages."""
+    """The folders a message-loading job writes: videos and statistics (one row per
+    distinct message text), the newest statistics per video, the quarantine of
+    refused messages and the most-viewed board."""
 
     def __init__(self, work: str):
         self.work = work
@@ -189,42 +190,22 @@ class MessageTables:
         self.checkpoint = f"{work}/checkpoint"
 
 
-VIDEO_LOG_DDL = VIDEO_DDL + ", value STRING"
-STATS_LOG_DDL = STATS_DDL + ", value STRING"
 LATEST_DDL = "videoId STRING, ts TIMESTAMP, partition_no INT, msg_offset BIGINT, " + ", ".join(
     f"{c} BIGINT" for c in COUNTERS
 )
-
-
-def _new_values(spark: SparkSession, records: DataFrame, root: str, ddl: str, batch_id: int) -> DataFrame:
-    """Records whose message text is not yet in an earlier batch of ``root``."""
-    seen = read_batches(spark, root, ddl, before=batch_id).select(F.col("value").alias("_seen"))
-    fresh = records.dropDuplicates(["value"])
-    return fresh.join(seen, fresh["value"] == seen["_seen"], "left_anti")
-
-
-def _load_batch(spark: SparkSession, out: MessageTables, batch: DataFrame, batch_id: int) -> None:
-    parsed = Ms.with_parsed(batch).persist()
-    videos = Ms.video_records(parsed).select(*VIDEO_COLUMNS, "value")
-    write_batch(_new_values(spark, videos, out.videos, VIDEO_LOG_DDL, batch_id), out.videos, batch_id)
-    stats = Ms.statistics_records(parsed)
-    write_batch(
-        _new_values(spark, stats.select("videoId", *COUNTERS, "value"), out.statistics, STATS_LOG_DDL, batch_id),
-        out.statistics,
-        batch_id,
-    )
-    newest = latest_per_key(stats, ["videoId"], MESSAGE_ORDER, MESSAGE_ORDER + COUNTERS)
-    write_batch(newest, out.latest, batch_id)
-    write_batch(Ms.refused(parsed), out.quarantine, batch_id)
-    parsed.unpersist()
+QUARANTINE_DDL = "topic STRING, partition_no INT, msg_offset BIGINT, reason STRING"
 
 
 def loaded_videos(spark: SparkSession, out: MessageTables) -> DataFrame:
-    return read_batches(spark, out.videos, VIDEO_LOG_DDL).select(*VIDEO_COLUMNS)
+    return read_batches(spark, out.videos, VIDEO_DDL).select(*VIDEO_COLUMNS)
 
 
 def loaded_statistics(spark: SparkSession, out: MessageTables) -> DataFrame:
-    return read_batches(spark, out.statistics, STATS_LOG_DDL).select("videoId", *COUNTERS)
+    return read_batches(spark, out.statistics, STATS_DDL).select("videoId", *COUNTERS)
+
+
+def quarantined(spark: SparkSession, out: MessageTables) -> DataFrame:
+    return read_batches(spark, out.quarantine, QUARANTINE_DDL).drop("batch")
 
 
 def newest_statistics(spark: SparkSession, out: MessageTables, before: int | None = None) -> DataFrame:
@@ -241,22 +222,43 @@ def load_messages(
     max_files_per_trigger: int | None = None,
     leaderboard: bool = False,
 ) -> MessageTables:
-    """Run the message loader: every batch appends new videos and statistics (by
-    message text, so redelivered copies are dropped), the batch's newest statistics
-    per video and the refused messages; with ``leaderboard`` it also refreshes the
-    per-category most-viewed board."""
+    """Load the topic stream into tables with two queries over the same source.
+
+    The table loader keeps accepted messages whose (topic, text) it has not seen -
+    Spark's streaming deduplication holds the seen texts in the state store, so a
+    batch costs lookups for its own rows - and appends them to the video and
+    statistics tables. The keyed loader sees every message: it appends each
+    batch's newest statistics per video (redelivered copies included, since a copy
+    can be the newest) and the refused messages, and with ``leaderboard``
+    refreshes the per-category most-viewed board after every batch.
+    """
     out = MessageTables(_work(spark, "load_messages", work_dir))
+    source = stream_table(spark, tables, "topic_messages", max_files_per_trigger)
+
+    accepted = Ms.accepted_records(Ms.with_parsed(source)).dropDuplicates(["topic", "value"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _load_batch(spark, out, batch, batch_id)
+    def write_tables(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        videos = batch.where(F.col("topic") == Ms.VIDEO_TOPIC).select(*VIDEO_COLUMNS)
+        stats = batch.where(F.col("topic") == Ms.STATISTICS_TOPIC).select("videoId", *COUNTERS)
+        write_batch(videos, out.videos, batch_id)
+        write_batch(stats, out.statistics, batch_id)
+        batch.unpersist()
+
+    run_available(accepted.writeStream.foreachBatch(write_tables), f"{out.checkpoint}/tables")
+
+    def write_keyed(batch: DataFrame, batch_id: int) -> None:
+        parsed = Ms.with_parsed(batch).persist()
+        stats = Ms.statistics_records(parsed)
+        write_batch(latest_per_key(stats, ["videoId"], MESSAGE_ORDER, MESSAGE_ORDER + COUNTERS), out.latest, batch_id)
+        write_batch(Ms.refused(parsed), out.quarantine, batch_id)
+        parsed.unpersist()
         if leaderboard:
-            videos = read_batches(spark, out.videos, VIDEO_LOG_DDL, before=batch_id + 1)
-            stats = newest_statistics(spark, out, before=batch_id + 1)
-            joined = videos.select("videoId", "category").join(stats, "videoId")
-            sinks.write_version(most_viewed(joined, 10), out.board, batch_id)
+            videos = loaded_videos(spark, out).select("videoId", "category")
+            current = newest_statistics(spark, out, before=batch_id + 1).drop("ts")
+            sinks.write_version(most_viewed(videos.join(current, "videoId"), 10), out.board, batch_id)
 
-    messages = stream_table(spark, tables, "topic_messages", max_files_per_trigger)
-    run_available(messages.writeStream.foreachBatch(handle), out.checkpoint)
+    run_available(source.writeStream.foreachBatch(write_keyed), f"{out.checkpoint}/keyed")
     return out
 
 
@@ -279,41 +281,64 @@ def stream_latest_statistics(spark: SparkSession, tables: str) -> DataFrame:
 def stream_top_viewed(spark: SparkSession, tables: str) -> DataFrame:
     """The per-category most viewed board, refreshed after every message batch."""
     out = load_messages(spark, tables, leaderboard=True)
-    board = sinks.read_version(spark, out.board, schema="videoId STRING, category STRING, viewCount BIGINT, likeCount BIGINT")
+    ddl = "videoId STRING, category STRING, viewCount BIGINT, likeCount BIGINT"
+    board = sinks.read_version(spark, out.board, schema=ddl)
     if board is None:
-        return spark.createDataFrame([], "videoId STRING, category STRING, viewCount BIGINT, likeCount BIGINT")
+        return spark.createDataFrame([], ddl)
     return board.select(*LEADERBOARD_COLUMNS)
 
 
 # Response ingestion ----------------------------------------------------------------
 
-_RESPONSE_COLUMNS = ["kind", "response_id", "category", "videoId", "fetched_at", "search_items", "detail_items"]
 
+class IngestTables:
+    """The folders an ingest job writes: the video table (file sink) and the keyed
+    logs of statistics and tag rows."""
 
-def _response_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None) -> DataFrame:
-    search = stream_table(spark, tables, "search_responses", max_files_per_trigger)
-    details = stream_table(spark, tables, "detail_responses", max_files_per_trigger)
-    detail_type = details.schema["items"].dataType.simpleString()
-    search_type = search.schema["items"].dataType.simpleString()
-    s = search.select(
-        F.lit("search").alias("kind"),
-        "response_id",
+    def __init__(self, work: str):
+        self.work = work
+        self.videos = f"{work}/videos"
+        self.statistics = f"{work}/statistics_log"
+        self.tags = f"{work}/tags_log"
+        self.checkpoint = f"{work}/checkpoint"
+
+
+_STATS_LOG_DDL = "videoId STRING, present BOOLEAN, " + ", ".join(f"{c} BIGINT" for c in COUNTERS)
+_TAGS_LOG_DDL = "videoId STRING, present BOOLEAN, categories ARRAY<STRING>, tags ARRAY<STRING>"
+
+
+def _video_state(search: DataFrame, details: DataFrame) -> DataFrame:
+    """Per video: whether any search found it, the keywords that found it and its
+    newest detail call (fetch time, response id, then the summary)."""
+    summary = detail_summary(details)
+    detail = F.struct(
+        "fetched_at", "response_id", "items_null", "items_empty", "tags", *[F.col(c) for c in COUNTERS]
+    )
+    d = summary.select("videoId", F.lit(False).alias("is_hit"), F.lit(None).cast("string").alias("category"), detail.alias("detail"))
+    detail_type = d.schema["detail"].dataType.simpleString()
+    h = video_hits(search).select(
+        F.col("item.id.videoId").alias("videoId"),
+        F.lit(True).alias("is_hit"),
         "category",
-        F.lit(None).cast("string").alias("videoId"),
-        "fetched_at",
-        F.col("items").alias("search_items"),
-        F.lit(None).cast(detail_type).alias("detail_items"),
+        F.lit(None).cast(detail_type).alias("detail"),
     )
-    d = details.select(
-        F.lit("detail").alias("kind"),
-        "response_id",
-        F.lit(None).cast("string").alias("category"),
-        "videoId",
-        "fetched_at",
-        F.lit(None).cast(search_type).alias("search_items"),
-        F.col("items").alias("detail_items"),
+    return h.unionByName(d).groupBy("videoId").agg(
+        F.max("is_hit").alias("has_hit"),
+        F.collect_set("category").alias("categories"),
+        F.max("detail").alias("latest"),
     )
-    return s.unionByName(d)
+
+
+def _state_changes(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Statistics and tag rows (or tombstones) for the videos whose state changed."""
+    complete = F.col("has_hit") & F.col("latest").isNotNull()
+    for c in COUNTERS:
+        complete = complete & F.col(f"latest.{c}").isNotNull()
+    complete = F.coalesce(complete, F.lit(False))
+    stats = changed.select("videoId", complete.alias("present"), *[F.col(f"latest.{c}").alias(c) for c in COUNTERS])
+    tagged = complete & F.col("latest.tags").isNotNull()
+    tags = changed.select("videoId", tagged.alias("present"), "categories", F.col("latest.tags").alias("tags"))
+    return stats, tags
 
 
 def ingest_responses_stream(
@@ -322,44 +347,45 @@ def ingest_responses_stream(
     """Split arriving search and detail responses into the video, statistics and tag
     tables.
 
-    Each batch appends its video hits and logs its responses; the statistics and
-    tag tables are then rebuilt as a new version from the logs, so a later detail
-    fetch replaces a video's statistics and tags whatever the arrival order."""
-    work = _work(spark, "ingest_responses_stream", work_dir)
-    videos_root, search_root, detail_root = f"{work}/videos", f"{work}/search_log", f"{work}/detail_log"
-    stats_root, tags_root = f"{work}/statistics", f"{work}/video_tags"
-    search_ddl = "response_id BIGINT, category STRING, fetched_at TIMESTAMP, items " + (
-        SCHEMAS["search_responses"].split(" items ", 1)[1]
-    )
-    detail_ddl = "response_id BIGINT, videoId STRING, fetched_at TIMESTAMP, items " + (
-        SCHEMAS["detail_responses"].split(" items ", 1)[1]
-    )
+    Video hits are appended by a file sink (exactly once through its commit log).
+    A streaming aggregation keeps, per video, whether a search found it, the
+    keywords that did and its newest detail call; each batch writes statistics and
+    tag rows - or tombstones - for just the videos whose state changed. A later
+    detail fetch therefore replaces a video's statistics and tags whatever the
+    arrival order, and a batch costs work for its own rows only."""
+    out = IngestTables(_work(spark, "ingest_responses_stream", work_dir))
+    search = stream_table(spark, tables, "search_responses", max_files_per_trigger)
+    details = stream_table(spark, tables, "detail_responses", max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        search = batch.where(F.col("kind") == "search").select(
-            "response_id", "category", "fetched_at", F.col("search_items").alias("items")
-        )
-        details = batch.where(F.col("kind") == "detail").select(
-            "response_id", "videoId", "fetched_at", F.col("detail_items").alias("items")
-        )
-        write_batch(videos_from_search(search), videos_root, batch_id)
-        write_batch(search, search_root, batch_id)
-        write_batch(details, detail_root, batch_id)
-        all_search = read_batches(spark, search_root, search_ddl, before=batch_id + 1).drop("batch")
-        all_details = read_batches(spark, detail_root, detail_ddl, before=batch_id + 1).drop("batch")
-        sinks.write_version(normalized_statistics(all_search, all_details), stats_root, batch_id)
-        sinks.write_version(normalized_tags(all_search, all_details), tags_root, batch_id)
-        batch.unpersist()
+    video_sink = videos_from_search(search).writeStream.format("parquet").option("path", out.videos)
+    run_available(video_sink, f"{out.checkpoint}/videos")
+
+    def write_changes(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        stats, tags = _state_changes(changed)
+        write_batch(stats, out.statistics, batch_id)
+        write_batch(tags, out.tags, batch_id)
+        changed.unpersist()
 
-    run_available(_response_stream(spark, tables, max_files_per_trigger).writeStream.foreachBatch(handle), f"{work}/checkpoint")
-    return read_batches(spark, videos_root, VIDEO_DDL).select(*VIDEO_COLUMNS)
+    state = _video_state(search, details)
+    run_available(state.writeStream.outputMode("update").foreachBatch(write_changes), f"{out.checkpoint}/state")
+    return ingested_tables(spark, out.work)["videos"]
 
 
 def ingested_tables(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
-    """The three tables an ingest stream has written to ``work_dir``."""
+    """The three tables an ingest job has written to ``work_dir``: each video's
+    newest statistics or tag row wins, and tombstones remove it."""
+    out = IngestTables(work_dir)
+    if sinks.path_exists(spark, out.videos):
+        videos = spark.read.schema(VIDEO_DDL).parquet(out.videos).select(*VIDEO_COLUMNS)
+    else:
+        videos = spark.createDataFrame([], VIDEO_DDL)
+    stats_log = read_batches(spark, out.statistics, _STATS_LOG_DDL)
+    stats = latest_per_key(stats_log, ["videoId"], ["batch"], ["present", *COUNTERS])
+    tags_log = read_batches(spark, out.tags, _TAGS_LOG_DDL)
+    tags = latest_per_key(tags_log, ["videoId"], ["batch"], ["present", "categories", "tags"])
     return {
-        "videos": read_batches(spark, f"{work_dir}/videos", VIDEO_DDL).select(*VIDEO_COLUMNS),
-        "statistics": sinks.read_version(spark, f"{work_dir}/statistics"),
-        "video_tags": sinks.read_version(spark, f"{work_dir}/video_tags"),
+        "videos": videos,
+        "statistics": stats.where("present").select("videoId", *COUNTERS),
+        "video_tags": tags.where("present").select("videoId", F.explode("categories").alias("category"), "tags"),
     }
