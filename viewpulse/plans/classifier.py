@@ -9,17 +9,29 @@ from pyspark.sql import functions as F
 from viewpulse.ml import model as Mdl
 from viewpulse.operators import cleaning as C
 from viewpulse.plans.modeling import labelled, split_side
+from viewpulse.schemas import SCHEMAS
 from viewpulse.session import run_folder
 from viewpulse.sources import sinks
 from viewpulse.sources.tables import read_table
 
 
-def training_frame(spark: SparkSession, tables: str, settings: Mdl.ForestSettings) -> DataFrame:
-    rows = C.typed(C.clean_rows(read_table(spark, tables, "model_rows")))
-    rows = labelled(rows, read_table(spark, tables, "top_videos"))
+def read_model_export(spark: SparkSession, path: str) -> DataFrame:
+    """The raw model export (headed CSV) with every column read as text, so dirty
+    counters are checked before any cast."""
+    return sinks.read_csv_text(spark, path, SCHEMAS["model_rows"].replace(" BIGINT", " STRING").replace(
+        "row_no STRING", "row_no BIGINT"))
+
+
+def frame_of(raw_rows: DataFrame, top: DataFrame, settings: Mdl.ForestSettings) -> DataFrame:
+    """Clean, typed and labelled rows prepared for the pipeline."""
+    rows = labelled(C.typed(C.clean_rows(raw_rows)), top)
     return Mdl.model_frame(rows, split_side(settings.split_seed, settings.test_share))
 
 
+def training_frame(spark: SparkSession, tables: str, settings: Mdl.ForestSettings) -> DataFrame:
+    return frame_of(read_table(spark, tables, "model_rows"), read_table(spark, tables, "top_videos"), settings)
+
+
 def fit_top_video_model(
     spark: SparkSession, tables: str, settings: Mdl.ForestSettings | None = None
 ) -> Mdl.TrainedModel:
@@ -28,6 +40,14 @@ def fit_top_video_model(
     return Mdl.train(frame, settings)
 
 
+def fit_from_export(
+    spark: SparkSession, export_csv: str, top: DataFrame, settings: Mdl.ForestSettings | None = None
+) -> Mdl.TrainedModel:
+    """Train from the CSV export, read as text columns."""
+    settings = settings or Mdl.ForestSettings()
+    return Mdl.train(frame_of(read_model_export(spark, export_csv), top, settings).persist(), settings)
+
+
 def run_top_video_model(spark: SparkSession, tables: str, out_dir: str, settings: Mdl.ForestSettings | None = None) -> dict:
     """Train, save the model (with its vocabularies) and write the reports:
     predictions, accuracy, micro and weighted scores and the 20 top features."""

@@ -192,6 +192,22 @@ def views_growth(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def category_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Per category: videos with a complete detail fetch, how many were fetched more
+    than once, and their total and mean view growth between first and last fetch.
+
+    A video counts once per category however many video rows it has."""
+    growth = views_growth(spark, tables)
+    pairs = read_table(spark, tables, "videos").select("videoId", "category").distinct()
+    joined = pairs.join(growth, "videoId", "inner")
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.count_if(F.col("fetches") >= 2).alias("refetched"),
+        F.sum("growth").alias("total_growth"),
+        F.avg("growth").alias("mean_growth"),
+    )
+
+
 def dedup_videos(spark: SparkSession, tables: str) -> DataFrame:
     """One video record per video and keyword, chosen deterministically."""
     return deduplicated_videos(read_table(spark, tables, "videos"))
@@ -326,3 +342,11 @@ SELECT videoId, count(*) AS fetches, min(fetched_at) AS first_fetched, max(fetch
        arg_max(v, (fetched_at, response_id)) - arg_min(v, (fetched_at, response_id)) AS growth
 FROM c GROUP BY videoId
 """
+
+CATEGORY_GROWTH_SQL = f"""
+WITH g AS ({VIEWS_GROWTH_SQL}),
+p AS (SELECT DISTINCT videoId, category FROM videos)
+SELECT p.category, count(*) AS videos, count(*) FILTER (WHERE g.fetches >= 2) AS refetched,
+       CAST(sum(g.growth) AS BIGINT) AS total_growth, avg(g.growth) AS mean_growth
+FROM p JOIN g ON p.videoId = g.videoId GROUP BY p.category
+"""
