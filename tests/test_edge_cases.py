@@ -247,3 +247,34 @@ def test_newer_empty_detail_never_reuses_older_statistics(spark):
     assert ingest.normalized_statistics(search, details).count() == 0
     assert ingest.normalized_tags(search, details).count() == 0
     assert [r.reason for r in ingest.rejected(search, details).collect()] == ["empty_items"]
+
+
+def test_tables_can_be_queried_with_sql(spark, sf001):
+    from viewpulse.sources.tables import register_views
+
+    register_views(spark, sf001, ["videos", "video_statistics"])
+    sql = spark.sql(
+        "SELECT v.category, count(*) AS n FROM videos v JOIN video_statistics s ON v.videoId = s.videoId "
+        "GROUP BY v.category"
+    )
+    joined = reports.video_stats_join(spark, sf001).groupBy("category").count()
+    assert sorted(map(tuple, sql.collect())) == sorted(map(tuple, joined.collect()))
+
+
+def test_day_windows_are_half_open_days(spark):
+    from viewpulse.plans.crawl import day_windows
+
+    rows = day_windows(spark, "2024-03-01T06:30:00Z", 364).orderBy("window_index").collect()
+    assert len(rows) == 364
+    assert rows[0].published_after == "2023-03-03T06:30:00Z"
+    assert rows[-1].published_before == "2024-03-01T06:30:00Z"
+    assert all(a.window_end == b.window_start for a, b in zip(rows, rows[1:]))
+
+
+def test_row_at_window_end_falls_in_next_window(spark):
+    from viewpulse.operators import windows as Wd
+
+    df = spark.createDataFrame([("2023-03-04 06:30:00",), ("2023-03-04 06:29:59",), ("2023-03-03 06:29:59",)], "t string")
+    df = df.select(F.to_timestamp("t").alias("ts"))
+    got = [r.i for r in df.select(Wd.window_index("ts", "2024-03-01T06:30:00Z", 364).alias("i")).collect()]
+    assert got == [1, 0, None]

@@ -22,6 +22,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Register stored tables as temporary views named after them, so they can be
+    queried with ``spark.sql``; returns the names registered."""
+    names = names or list(SCHEMAS)
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return names
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
