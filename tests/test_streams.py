@@ -3,6 +3,7 @@ equal the batch results over the whole input (or a brute-force computation)."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -103,7 +104,7 @@ def test_message_loaders_survive_restart(spark, sf001):
     out = S.load_messages(spark, tables, work_dir=work, max_files_per_trigger=1, leaderboard=True)
 
     parsed = Ms.with_parsed(read_table(spark, sf001, "topic_messages"))
-    videos = Ms.distinct_values(Ms.video_records(parsed), SCHEMAS["videos"] and list(S.VIDEO_COLUMNS))
+    videos = Ms.distinct_values(Ms.video_records(parsed), list(S.VIDEO_COLUMNS))
     same_rows(S.loaded_videos(spark, out), videos)
     stats = Ms.statistics_records(parsed)
     same_rows(S.loaded_statistics(spark, out), Ms.distinct_values(stats, ["videoId", *COUNTERS]))
@@ -112,8 +113,35 @@ def test_message_loaders_survive_restart(spark, sf001):
     board = S.sinks.read_version(spark, out.board)
     joined = videos.select("videoId", "category").join(newest.drop("ts"), "videoId")
     same_rows(board, reports.most_viewed(joined, 10))
-    refused = Ms.refused(parsed)
-    same_rows(S.read_batches(spark, out.quarantine, "topic STRING, partition_no INT, msg_offset BIGINT, reason STRING").drop("batch"), refused)
+    same_rows(S.quarantined(spark, out), Ms.refused(parsed))
+
+
+def _stats_message(video: str, views: int) -> str:
+    counters = {"viewCount": str(views), "likeCount": "1", "dislikeCount": "0", "favoriteCount": "0", "commentCount": "0"}
+    return json.dumps({"videoId": video, **counters})
+
+
+def test_board_recomputes_a_category_when_counters_fall(spark, scratch_dir):
+    # made-up messages: eleven videos with 10..20 views; later the leader drops to 1,
+    # so the video with 10 views, left off the first board, must come back
+    ids = [f"v{i:02d}" for i in range(11)]
+    first = [("videos_topic", 0, i, "2024-01-01 00:00:00", json.dumps({"videoId": v, "category": "K"})) for i, v in enumerate(ids)]
+    first += [("statistics_topic", 1, i, "2024-01-01 00:00:01", _stats_message(v, 10 + i)) for i, v in enumerate(ids)]
+    second = [("statistics_topic", 1, 11, "2024-01-02 00:00:00", _stats_message("v10", 1))]
+    tables = tempfile.mkdtemp(prefix="viewpulse-board-")
+    os.makedirs(os.path.join(tables, "topic_messages.parquet"))
+    ddl = SCHEMAS["topic_messages"].replace("ts TIMESTAMP", "ts STRING")
+    for i, chunk in enumerate([first, second]):
+        df = spark.createDataFrame(chunk, ddl).withColumn("ts", F.col("ts").cast("timestamp"))
+        df.coalesce(1).write.parquet(os.path.join(scratch_dir, f"p{i}"))
+        src = [f for f in os.listdir(os.path.join(scratch_dir, f"p{i}")) if f.endswith(".parquet")][0]
+        add_file(tables, "topic_messages", os.path.join(scratch_dir, f"p{i}", src), i)
+    work = tempfile.mkdtemp(prefix="viewpulse-work-")
+    out = S.load_messages(spark, tables, work_dir=work, max_files_per_trigger=1, leaderboard=True)
+    first_board = {r.videoId for r in S.sinks.read_version(spark, out.board, 0).collect()}
+    assert "v00" not in first_board and "v10" in first_board
+    board = {(r.videoId, r.viewCount) for r in S.sinks.read_version(spark, out.board).collect()}
+    assert board == {(v, 10 + i) for i, v in enumerate(ids[:10])}
 
 
 def test_category_counts_stream(spark, sf001):

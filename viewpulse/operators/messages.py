@@ -81,18 +81,21 @@ def statistics_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """Accepted video and statistics messages as flat records: topic, message text
-    and position, the eight video fields and the five counters (fields that do not
-    belong to the topic are null)."""
-    ok = parsed.where(F.col("topic").isin(VIDEO_TOPIC, STATISTICS_TOPIC) & F.col("reason").isNull())
-    is_video = F.col("topic") == VIDEO_TOPIC
-    fields = [F.col("vid").alias("videoId")]
+def message_records(parsed: DataFrame) -> DataFrame:
+    """Parsed messages as flat records: topic, text, position, ``reason`` (null when
+    accepted), the eight video fields and the five counters (fields that do not
+    belong to the topic, or to a refused message, are null). Extra columns of the
+    input are kept."""
+    ok = F.col("reason").isNull()
+    is_video = ok & (F.col("topic") == VIDEO_TOPIC)
+    is_stats = ok & (F.col("topic") == STATISTICS_TOPIC)
+    fields = [F.when(ok, F.col("vid")).alias("videoId")]
     for c in VIDEO_COLUMNS[1:]:
         text = variant_text(F.col(f"f.{c}"))
         fields.append(F.when(is_video, parse_rfc3339(text) if c == "publishedAt" else text).alias(c))
-    counters = [F.when(~is_video, F.col(f"_{c}")).alias(c) for c in COUNTERS]
-    return ok.select("topic", "value", "ts", "partition_no", "msg_offset", *fields, *counters)
+    counters = [F.when(is_stats, F.col(f"_{c}")).alias(c) for c in COUNTERS]
+    extra = [c for c in parsed.columns if c.startswith("_") and c not in {f"_{n}" for n in COUNTERS}]
+    return parsed.select("topic", "value", "ts", "partition_no", "msg_offset", "reason", *fields, *counters, *extra)
 
 
 def refused(parsed: DataFrame) -> DataFrame:

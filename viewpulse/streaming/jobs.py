@@ -177,23 +177,28 @@ def stream_category_counts(
 
 class MessageTables:
     """The folders a message-loading job writes: videos and statistics (one row per
-    distinct message text), the newest statistics per video, the quarantine of
-    refused messages and the most-viewed board."""
+    distinct message text), the quarantine of refused messages, the per-video state
+    log and the most-viewed board."""
 
     def __init__(self, work: str):
         self.work = work
         self.videos = f"{work}/videos"
         self.statistics = f"{work}/statistics"
-        self.latest = f"{work}/latest_statistics"
         self.quarantine = f"{work}/quarantine"
+        self.state = f"{work}/video_state"
         self.board = f"{work}/top_viewed"
         self.checkpoint = f"{work}/checkpoint"
 
 
-LATEST_DDL = "videoId STRING, ts TIMESTAMP, partition_no INT, msg_offset BIGINT, " + ", ".join(
-    f"{c} BIGINT" for c in COUNTERS
-)
 QUARANTINE_DDL = "topic STRING, partition_no INT, msg_offset BIGINT, reason STRING"
+BOARD_DDL = "videoId STRING, category STRING, viewCount BIGINT, likeCount BIGINT"
+_LATEST_FIELDS = ["ts", "partition_no", "msg_offset", *COUNTERS]
+STATE_DDL = (
+    "videoId STRING, rows ARRAY<STRUCT<category: STRING, text_hash: STRING>>, "
+    "latest STRUCT<ts: TIMESTAMP, partition_no: INT, msg_offset: BIGINT, "
+    + ", ".join(f"{c}: BIGINT" for c in COUNTERS)
+    + ">"
+)
 
 
 def loaded_videos(spark: SparkSession, out: MessageTables) -> DataFrame:
@@ -208,11 +213,66 @@ def quarantined(spark: SparkSession, out: MessageTables) -> DataFrame:
     return read_batches(spark, out.quarantine, QUARANTINE_DDL).drop("batch")
 
 
+def video_state(spark: SparkSession, out: MessageTables, before: int | None = None) -> DataFrame:
+    """Each video's current state: its newest state row over the batch log."""
+    log = read_batches(spark, out.state, STATE_DDL, before)
+    return latest_per_key(log, ["videoId"], ["batch"], ["rows", "latest"])
+
+
 def newest_statistics(spark: SparkSession, out: MessageTables, before: int | None = None) -> DataFrame:
-    """The keyed statistics table: per videoId the newest message (time, partition,
-    offset) over all batch updates; a late message never replaces a newer one."""
-    log = read_batches(spark, out.latest, LATEST_DDL, before)
-    return latest_per_key(log, ["videoId"], MESSAGE_ORDER, ["ts", *COUNTERS])
+    """The keyed statistics table: per videoId the newest statistics message (time,
+    partition, offset); a late message never replaces a newer one."""
+    state = video_state(spark, out, before).where(F.col("latest").isNotNull())
+    return state.select("videoId", *[F.col(f"latest.{c}").alias(c) for c in ["ts", *COUNTERS]])
+
+
+def _joined_rows(state: DataFrame) -> DataFrame:
+    """Joined (video row, newest statistics) rows of videos in ``state``: one per
+    distinct video message text, as the loaded tables would join."""
+    with_stats = state.where(F.col("latest").isNotNull())
+    return with_stats.select("videoId", F.explode("rows").alias("r"), "latest").select(
+        "videoId", F.col("r.category").alias("category"), "latest.viewCount", "latest.likeCount"
+    )
+
+
+def _rank_key(prefix: str = "") -> F.Column:
+    """The part of the board order a video's counters decide (views, then likes,
+    nulls lowest), comparable as a struct."""
+    v, lk = F.col(f"{prefix}viewCount"), F.col(f"{prefix}likeCount")
+    return F.struct(v.isNotNull().alias("v_set"), v.alias("v"), lk.isNotNull().alias("l_set"), lk.alias("l"))
+
+
+def _refresh_board(spark: SparkSession, out: MessageTables, changed: DataFrame, batch_id: int, k: int = 10) -> None:
+    """Update the board from the videos whose state changed in this batch.
+
+    Rows of unchanged videos keep their order; a changed video whose counters did
+    not fall can only move up. So the new board is the top k of the old board
+    without the changed videos plus all joined rows of the changed videos - except
+    in a category where a board member's counters fell, which is recomputed from
+    the whole state.
+    """
+    prev = previous_version(spark, out.board, batch_id, BOARD_DDL)
+    ids = changed.select("videoId")
+    candidates = _joined_rows(changed)
+    kept = prev.join(ids, "videoId", "left_anti")
+    old = prev.join(ids, "videoId", "left_semi").select("videoId", "category", _rank_key().alias("old_key"))
+    new = candidates.select("videoId", "category", _rank_key().alias("new_key")).distinct()
+    fell = (
+        old.join(new, ["videoId", "category"], "left")
+        .where(F.col("new_key").isNull() | (F.col("new_key") < F.col("old_key")))
+        .select("category")
+        .distinct()
+        .persist()
+    )
+    merged = kept.unionByName(candidates)
+    if fell.isEmpty():
+        board = most_viewed(merged, k)
+    else:
+        full = _joined_rows(video_state(spark, out, before=batch_id + 1))
+        recomputed = most_viewed(full.join(fell, "category", "left_semi"), k)
+        board = most_viewed(merged.join(fell, "category", "left_anti"), k).unionByName(recomputed)
+    sinks.write_version(board.select("videoId", "category", "viewCount", "likeCount"), out.board, batch_id)
+    fell.unpersist()
 
 
 def load_messages(
@@ -222,43 +282,54 @@ def load_messages(
     max_files_per_trigger: int | None = None,
     leaderboard: bool = False,
 ) -> MessageTables:
-    """Load the topic stream into tables with two queries over the same source.
-
-    The table loader keeps accepted messages whose (topic, text) it has not seen -
-    Spark's streaming deduplication holds the seen texts in the state store, so a
-    batch costs lookups for its own rows - and appends them to the video and
-    statistics tables. The keyed loader sees every message: it appends each
-    batch's newest statistics per video (redelivered copies included, since a copy
-    can be the newest) and the refused messages, and with ``leaderboard``
-    refreshes the per-category most-viewed board after every batch.
+    """Load the topic stream with two queries over the same source.
+
+    The table loader keeps accepted messages whose (topic, text) it has not seen
+    and refused messages whose (topic, partition, offset) it has not seen - Spark's
+    streaming deduplication holds those keys in the state store, so a batch costs
+    lookups for its own rows - and appends them to the video and statistics tables
+    and the quarantine.
+
+    The state loader keeps per video, in a streaming aggregation, the distinct
+    video rows and the newest statistics message (redelivered copies included, as a
+    copy can be the newest); each batch logs the state of the videos it changed and,
+    with ``leaderboard``, updates the most-viewed board from them.
     """
     out = MessageTables(_work(spark, "load_messages", work_dir))
-    source = stream_table(spark, tables, "topic_messages", max_files_per_trigger)
+    parsed = Ms.with_parsed(stream_table(spark, tables, "topic_messages", max_files_per_trigger))
 
-    accepted = Ms.accepted_records(Ms.with_parsed(source)).dropDuplicates(["topic", "value"])
+    accepted = F.col("reason").isNull()
+    position = F.concat_ws("/", F.col("topic"), F.col("partition_no").cast("string"), F.col("msg_offset").cast("string"))
+    keyed = parsed.withColumn(
+        "_dedup", F.when(accepted, F.concat_ws("|", F.lit("text"), "topic", "value")).otherwise(position)
+    )
+    records = Ms.message_records(keyed).dropDuplicates(["_dedup"])
 
     def write_tables(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        videos = batch.where(F.col("topic") == Ms.VIDEO_TOPIC).select(*VIDEO_COLUMNS)
-        stats = batch.where(F.col("topic") == Ms.STATISTICS_TOPIC).select("videoId", *COUNTERS)
-        write_batch(videos, out.videos, batch_id)
-        write_batch(stats, out.statistics, batch_id)
+        ok = batch.where(F.col("reason").isNull())
+        write_batch(ok.where(F.col("topic") == Ms.VIDEO_TOPIC).select(*VIDEO_COLUMNS), out.videos, batch_id)
+        write_batch(ok.where(F.col("topic") == Ms.STATISTICS_TOPIC).select("videoId", *COUNTERS), out.statistics, batch_id)
+        write_batch(batch.where(F.col("reason").isNotNull()).select("topic", "partition_no", "msg_offset", "reason"),
+                    out.quarantine, batch_id)
         batch.unpersist()
 
-    run_available(accepted.writeStream.foreachBatch(write_tables), f"{out.checkpoint}/tables")
+    run_available(records.writeStream.foreachBatch(write_tables), f"{out.checkpoint}/tables")
+
+    flat = Ms.message_records(parsed).where(F.col("reason").isNull())
+    is_video = F.col("topic") == Ms.VIDEO_TOPIC
+    row = F.when(is_video, F.struct(F.col("category"), F.sha2(F.col("value"), 256).alias("text_hash")))
+    stats = F.when(~is_video, F.struct(*[F.col(c) for c in _LATEST_FIELDS]))
+    state = flat.groupBy("videoId").agg(F.collect_set(row).alias("rows"), F.max(stats).alias("latest"))
 
-    def write_keyed(batch: DataFrame, batch_id: int) -> None:
-        parsed = Ms.with_parsed(batch).persist()
-        stats = Ms.statistics_records(parsed)
-        write_batch(latest_per_key(stats, ["videoId"], MESSAGE_ORDER, MESSAGE_ORDER + COUNTERS), out.latest, batch_id)
-        write_batch(Ms.refused(parsed), out.quarantine, batch_id)
-        parsed.unpersist()
+    def write_state(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        write_batch(changed, out.state, batch_id)
         if leaderboard:
-            videos = loaded_videos(spark, out).select("videoId", "category")
-            current = newest_statistics(spark, out, before=batch_id + 1).drop("ts")
-            sinks.write_version(most_viewed(videos.join(current, "videoId"), 10), out.board, batch_id)
+            _refresh_board(spark, out, changed, batch_id)
+        changed.unpersist()
 
-    run_available(source.writeStream.foreachBatch(write_keyed), f"{out.checkpoint}/keyed")
+    run_available(state.writeStream.outputMode("update").foreachBatch(write_state), f"{out.checkpoint}/state")
     return out
 
 
@@ -274,17 +345,15 @@ def load_statistics_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_latest_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Newest counters per video, upserted batch by batch from the message stream."""
-    out = load_messages(spark, tables)
-    return newest_statistics(spark, out).select("videoId", "ts", *COUNTERS)
+    return newest_statistics(spark, load_messages(spark, tables))
 
 
 def stream_top_viewed(spark: SparkSession, tables: str) -> DataFrame:
-    """The per-category most viewed board, refreshed after every message batch."""
+    """The per-category most viewed board, updated after every message batch."""
     out = load_messages(spark, tables, leaderboard=True)
-    ddl = "videoId STRING, category STRING, viewCount BIGINT, likeCount BIGINT"
-    board = sinks.read_version(spark, out.board, schema=ddl)
+    board = sinks.read_version(spark, out.board, schema=BOARD_DDL)
     if board is None:
-        return spark.createDataFrame([], ddl)
+        return spark.createDataFrame([], BOARD_DDL)
     return board.select(*LEADERBOARD_COLUMNS)
 
 
