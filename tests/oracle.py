@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with DuckDB reference SQL over the same tables."""
+"""Comparison of a Spark result with DuckDB SQL stating the result over the same tables."""
 
 from __future__ import annotations
 

@@ -258,7 +258,7 @@ def merge_into_versioned(spark: SparkSession, merged: DataFrame, table_root: str
     return version
 
 
-# Reference SQL (DuckDB) over views named after the tables. ------------------------
+# SQL stating what each job returns, for DuckDB over views named after the tables. ------------------------
 
 CATEGORY_LIST_SQL = """
 SELECT DISTINCT it.snippet.title AS category

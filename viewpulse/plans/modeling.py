@@ -203,7 +203,7 @@ def weighted_scores(spark: SparkSession, tables: str) -> DataFrame:
     return M.weighted_scores(stand_in_predictions(spark, tables).where(F.col("split") == "test"))
 
 
-# Reference SQL (DuckDB) over views named after the tables. ------------------------
+# SQL stating what each job returns, for DuckDB over views named after the tables. ------------------------
 
 _CLEAN_SQL = " AND ".join(
     f"regexp_matches(trim({c}), '^[+-]?[0-9]+$') AND TRY_CAST(trim({c}) AS BIGINT) IS NOT NULL"

@@ -248,7 +248,7 @@ def averages_from_joined(joined: DataFrame) -> DataFrame:
     ).orderBy(F.col("avgView").desc_nulls_last(), F.col("avgLike").desc_nulls_last(), "category")
 
 
-# Reference SQL (DuckDB) for the reports, over views named after the tables. ------
+# SQL stating what each report returns, for DuckDB over views named after the tables. ------
 
 _JOINED_SQL = """
   SELECT v.videoId, v.category, s.viewCount, s.likeCount, s.dislikeCount,
