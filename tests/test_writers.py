@@ -94,3 +94,40 @@ def test_model_run_writes_model_and_reports(spark, sf001, scratch_dir):
     assert set(results) == {"accuracy", "micro", "weighted", "top_features"}
     assert os.path.isdir(f"{out}/model/stages")
     assert len(results["top_features"]) == 20
+
+
+def test_hot_tag_files_from_json_lines(spark, sf001, scratch_dir):
+    src = os.path.join(scratch_dir, "tags_json")
+    sinks.write_json_lines(read_table(spark, sf001, "video_tags"), src)
+    out = os.path.join(scratch_dir, "hot")
+    tag_jobs.hot_tag_files(spark, src, out)
+    back = spark.read.options(**sinks.CSV_READ_OPTIONS).schema("Count BIGINT, TopTags STRING, category STRING").csv(out)
+    same_rows(back.select("category", "Count", "TopTags"), tag_jobs.hot_tags(spark, sf001))
+    folders = [d for d in os.listdir(out) if d.startswith("category=")]
+    assert len(folders) == tag_jobs.hot_tags(spark, sf001).select("category").distinct().count()
+
+
+def test_crawl_gaps_become_request_files(spark, sf001, scratch_dir):
+    from viewpulse.plans import crawl
+
+    gaps = crawl.crawl_gaps(spark, sf001)
+    out = os.path.join(scratch_dir, "requests")
+    crawl.write_crawl_requests(gaps, out)
+    back = spark.read.json(out)
+    assert back.count() == gaps.count()
+    first = back.first()
+    assert first.publishedAfter.endswith("Z") and first.publishedAfter < first.publishedBefore
+
+
+def test_messages_are_written_per_topic(spark, sf001, scratch_dir):
+    from viewpulse.plans import messages
+
+    out = os.path.join(scratch_dir, "messages")
+    messages.write_messages(messages.publish_video_messages(spark, sf001), out)
+    messages.write_messages(messages.publish_statistics_messages(spark, sf001), out)
+    back = spark.read.json(out)
+    counts = {r.topic: r["count"] for r in back.groupBy("topic").count().collect()}
+    assert counts == {
+        "videos_topic": read_table(spark, sf001, "videos").count(),
+        "statistics_topic": read_table(spark, sf001, "video_statistics").dropna().count(),
+    }
