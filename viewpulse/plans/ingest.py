@@ -350,3 +350,73 @@ SELECT p.category, count(*) AS videos, count(*) FILTER (WHERE g.fetches >= 2) AS
        CAST(sum(g.growth) AS BIGINT) AS total_growth, avg(g.growth) AS mean_growth
 FROM p JOIN g ON p.videoId = g.videoId GROUP BY p.category
 """
+
+# RFC 3339 text: date, 'T', time with optional fraction, then Z or an offset.
+_RFC3339_RE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$'"
+
+NORMALIZE_VIDEOS_SQL = f"""
+SELECT it.id.videoId AS videoId,
+       CASE WHEN regexp_matches(it.snippet.publishedAt, {_RFC3339_RE})
+            THEN TRY_CAST(it.snippet.publishedAt AS TIMESTAMPTZ) END AS publishedAt,
+       it.snippet.channelId AS channelId, it.snippet.title AS title,
+       it.snippet.description AS description, it.snippet.thumbnails."default".url AS url,
+       it.snippet.channelTitle AS channelTitle, category
+FROM (SELECT category, unnest(items) AS it FROM search_responses WHERE items IS NOT NULL)
+WHERE it.id.kind = 'video' AND it.id.videoId IS NOT NULL
+"""
+
+REJECTED_STATISTICS_SQL = f"""
+WITH h AS (SELECT DISTINCT videoId FROM ({_HITS_SQL})), l AS ({_LATEST_DETAIL_SQL})
+SELECT h.videoId,
+  CASE WHEN l.videoId IS NULL THEN 'no_detail'
+       WHEN l.items IS NULL THEN 'null_items'
+       WHEN len(l.items) = 0 THEN 'empty_items'
+       WHEN {" OR ".join(f"l.items[1].statistics.{c} IS NULL" for c in COUNTERS)} THEN 'missing_counter'
+       WHEN NOT ({_COMPLETE_SQL.replace("items[1]", "l.items[1]")}) THEN 'bad_counter'
+  END AS reason
+FROM h LEFT JOIN l ON h.videoId = l.videoId
+WHERE l.videoId IS NULL OR l.items IS NULL OR len(l.items) = 0
+   OR NOT coalesce({_COMPLETE_SQL.replace("items[1]", "l.items[1]")}, false)
+"""
+
+DEDUP_VIDEOS_SQL = """
+SELECT videoId, publishedAt, channelId, title, description, url, channelTitle, category FROM (
+  SELECT *, row_number() OVER (PARTITION BY videoId, category ORDER BY
+      (title IS NOT NULL)::INT + (description IS NOT NULL)::INT + (channelTitle IS NOT NULL)::INT DESC,
+      title DESC NULLS LAST, description DESC NULLS LAST, channelTitle DESC NULLS LAST,
+      publishedAt DESC NULLS LAST, channelId DESC NULLS LAST, url DESC NULLS LAST) AS rn
+  FROM videos) WHERE rn = 1
+"""
+
+STATISTICS_UPSERT_SQL = f"""
+WITH base AS (SELECT videoId, viewCount, likeCount, dislikeCount, favoriteCount, commentCount FROM (
+    SELECT *, row_number() OVER (PARTITION BY videoId ORDER BY viewCount DESC NULLS LAST,
+        likeCount DESC NULLS LAST, dislikeCount DESC NULLS LAST, commentCount DESC NULLS LAST,
+        favoriteCount DESC NULLS LAST) AS rn FROM video_statistics) WHERE rn = 1),
+upd AS (SELECT videoId, viewCount, likeCount, dislikeCount, favoriteCount, commentCount FROM ({LATEST_STATISTICS_SQL}))
+SELECT *, 'fetch' AS source FROM upd
+UNION ALL
+SELECT *, 'table' AS source FROM base WHERE videoId NOT IN (SELECT videoId FROM upd)
+"""
+
+VIDEO_UPSERT_SQL = f"""
+WITH base AS ({DEDUP_VIDEOS_SQL}),
+hits AS (
+  SELECT it.id.videoId AS videoId,
+         CASE WHEN regexp_matches(it.snippet.publishedAt, {_RFC3339_RE})
+              THEN TRY_CAST(it.snippet.publishedAt AS TIMESTAMPTZ) END AS publishedAt,
+         it.snippet.channelId AS channelId, it.snippet.title AS title,
+         it.snippet.description AS description, it.snippet.thumbnails."default".url AS url,
+         it.snippet.channelTitle AS channelTitle, category, fetched_at, response_id, pos
+  FROM (SELECT category, fetched_at, response_id, unnest(items) AS it,
+               unnest(range(1, len(items) + 1)) AS pos
+        FROM search_responses WHERE items IS NOT NULL AND len(items) > 0)
+  WHERE it.id.kind = 'video' AND it.id.videoId IS NOT NULL),
+upd AS (SELECT videoId, publishedAt, channelId, title, description, url, channelTitle, category FROM (
+  SELECT *, row_number() OVER (PARTITION BY videoId, category
+      ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn FROM hits) WHERE rn = 1)
+SELECT *, 'search' AS source FROM upd
+UNION ALL
+SELECT b.*, 'table' AS source FROM base b
+WHERE NOT EXISTS (SELECT 1 FROM upd u WHERE u.videoId = b.videoId AND u.category = b.category)
+"""

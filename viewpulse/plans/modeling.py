@@ -288,3 +288,67 @@ SELECT "column", value, rows FROM (
   SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY rows DESC, value ASC) AS rn FROM n)
 WHERE rn <= 1000
 """
+
+_PLAIN_TIME_RE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
+_RFC3339_RE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$'"
+_TYPED_SQL = f"""
+  SELECT row_no, videoId,
+         CASE WHEN regexp_matches(publishedAt, {_PLAIN_TIME_RE}) THEN TRY_CAST(publishedAt || 'Z' AS TIMESTAMPTZ)
+              WHEN regexp_matches(publishedAt, {_RFC3339_RE}) THEN TRY_CAST(publishedAt AS TIMESTAMPTZ) END
+           AS publishedAt,
+         channelId, title, description, channelTitle, category,
+         CAST(CAST(trim(viewCount) AS BIGINT) AS DOUBLE) AS viewCount,
+         CAST(CAST(trim(likeCount) AS BIGINT) AS DOUBLE) AS likeCount,
+         CAST(CAST(trim(dislikeCount) AS BIGINT) AS DOUBLE) AS dislikeCount,
+         CAST(CAST(trim(favoriteCount) AS BIGINT) AS DOUBLE) AS favoriteCount,
+         CAST(CAST(trim(commentCount) AS BIGINT) AS DOUBLE) AS commentCount
+  FROM ({CLEAN_ROWS_SQL})
+"""
+
+COERCE_MODEL_TYPES_SQL = _TYPED_SQL
+
+EXPORT_MODEL_TABLE_SQL = f"""
+SELECT t.*, t.videoId IN (SELECT videoId FROM top_videos WHERE videoId IS NOT NULL) AS top_view
+FROM ({_TYPED_SQL}) t
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT row_no, videoId,
+       CASE WHEN CAST(('0x' || substr(md5('1:' || videoId), 1, 8)) AS BIGINT) / 4294967296.0 < 0.25
+            THEN 'test' ELSE 'train' END AS split
+FROM ({CLEAN_ROWS_SQL})
+"""
+
+FEATURE_LEVELS_SQL = f"""
+WITH t AS ({_TYPED_SQL}),
+v AS (SELECT DISTINCT * FROM (
+      SELECT 'title' AS "column", title AS value FROM t UNION ALL
+      SELECT 'description', description FROM t UNION ALL
+      SELECT 'channelTitle', channelTitle FROM t UNION ALL
+      SELECT 'category', category FROM t UNION ALL
+      SELECT 'publishedAt', strftime(publishedAt AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') FROM t)
+      WHERE value IS NOT NULL)
+SELECT "column", value,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY value) - 1 AS INTEGER) AS level_index,
+       "column" || '_dum_' || value AS feature
+FROM v
+"""
+
+WEIGHTED_SCORES_SQL = f"""
+WITH t AS (SELECT * FROM ({_STAND_IN_SQL}) WHERE split = 'test'),
+c AS (SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+             count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+             count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+             count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn FROM t),
+r AS (SELECT tp + fp + fn + tn AS n, tp + fn AS w1, tn + fp AS w0,
+        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1,
+        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+        CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0,
+        CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0 FROM c),
+f AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1_1,
+             CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f1_0 FROM r)
+SELECT CASE WHEN n > 0 THEN (w1 * p1 + w0 * p0) / n ELSE 0 END AS precision,
+       CASE WHEN n > 0 THEN (w1 * r1 + w0 * r0) / n ELSE 0 END AS recall,
+       CASE WHEN n > 0 THEN (w1 * f1_1 + w0 * f1_0) / n ELSE 0 END AS f1
+FROM f
+"""
