@@ -352,3 +352,11 @@ FROM video_statistics s
 WHERE NOT EXISTS (SELECT 1 FROM videos v WHERE v.videoId = s.videoId)
 GROUP BY videoId
 """
+
+CATEGORY_REPORTS_SQL = f"""
+SELECT 'top_viewed' AS report, count(*) AS row_count FROM ({TOP_VIEWED_SQL})
+UNION ALL SELECT 'top_liked', count(*) FROM ({TOP_LIKED_SQL})
+UNION ALL SELECT 'top_view_totals', count(*) FROM ({TOP_VIEW_TOTALS_SQL})
+UNION ALL SELECT 'trend_summary', count(*) FROM ({TREND_SUMMARY_SQL})
+UNION ALL SELECT 'category_averages', count(*) FROM ({CATEGORY_AVERAGES_SQL})
+"""

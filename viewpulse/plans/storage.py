@@ -43,3 +43,10 @@ def import_database_tables(spark: SparkSession, tables: str, dest_root: str | No
         version = snapshot_table(spark, read_table(spark, tables, name), name, dest_root)
         counts.append((name, sinks.read_version(spark, f"{dest_root}/{name}", version).count()))
     return spark.createDataFrame(counts, "table string, rows bigint")
+
+
+# SQL stating what the job returns, for DuckDB over views named after the tables.
+IMPORT_DATABASE_TABLES_SQL = """
+SELECT 'videos' AS "table", count(*) AS rows FROM videos
+UNION ALL SELECT 'video_statistics', count(*) FROM video_statistics
+"""

@@ -21,8 +21,9 @@ from viewpulse.operators import messages as Ms
 from viewpulse.operators import tags as T
 from viewpulse.operators.latest import latest_per_key
 from viewpulse.operators.responses import detail_summary, video_hits
-from viewpulse.plans.ingest import videos_from_search
+from viewpulse.plans.ingest import NORMALIZE_VIDEOS_SQL, videos_from_search
 from viewpulse.plans.reports import LEADERBOARD_COLUMNS, most_viewed
+from viewpulse.plans.tags import HOT_TAGS_SQL
 from viewpulse.schemas import SCHEMAS, VIDEO_COLUMNS
 from viewpulse.session import run_folder
 from viewpulse.sources import sinks
@@ -458,3 +459,9 @@ def ingested_tables(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
         "statistics": stats.where("present").select("videoId", *COUNTERS),
         "video_tags": tags.where("present").select("videoId", F.explode("categories").alias("category"), "tags"),
     }
+
+
+# SQL stating the final results, for DuckDB over views named after the tables: a
+# stream's final table equals the batch job over the whole input.
+STREAM_HOT_TAGS_SQL = HOT_TAGS_SQL
+INGEST_RESPONSES_STREAM_SQL = NORMALIZE_VIDEOS_SQL
