@@ -22,6 +22,7 @@ from viewpulse.operators import tags as T
 from viewpulse.operators.latest import latest_per_key
 from viewpulse.operators.responses import detail_summary, video_hits
 from viewpulse.plans.ingest import NORMALIZE_VIDEOS_SQL, videos_from_search
+from viewpulse.plans.messages import STATISTICS_MESSAGE_ROWS_SQL, VIDEO_MESSAGE_ROWS_SQL
 from viewpulse.plans.reports import LEADERBOARD_COLUMNS, most_viewed
 from viewpulse.plans.tags import HOT_TAGS_SQL
 from viewpulse.schemas import SCHEMAS, VIDEO_COLUMNS
@@ -465,3 +466,33 @@ def ingested_tables(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
 # stream's final table equals the batch job over the whole input.
 STREAM_HOT_TAGS_SQL = HOT_TAGS_SQL
 INGEST_RESPONSES_STREAM_SQL = NORMALIZE_VIDEOS_SQL
+
+_VIDEO_COLS_SQL = "videoId, publishedAt, channelId, title, description, url, channelTitle, category"
+_COUNTER_COLS_SQL = "viewCount, likeCount, dislikeCount, favoriteCount, commentCount"
+
+LOAD_VIDEO_MESSAGES_SQL = f"""
+SELECT DISTINCT ON (value) {_VIDEO_COLS_SQL} FROM ({VIDEO_MESSAGE_ROWS_SQL})
+"""
+
+LOAD_STATISTICS_MESSAGES_SQL = f"""
+SELECT DISTINCT ON (value) videoId, {_COUNTER_COLS_SQL} FROM ({STATISTICS_MESSAGE_ROWS_SQL})
+"""
+
+STREAM_LATEST_STATISTICS_SQL = f"""
+SELECT videoId, ts, {_COUNTER_COLS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY videoId ORDER BY ts DESC, partition_no DESC, msg_offset DESC) AS rn
+  FROM ({STATISTICS_MESSAGE_ROWS_SQL})) WHERE rn = 1
+"""
+
+STREAM_CATEGORY_COUNTS_SQL = f"""
+SELECT category, count(DISTINCT videoId) AS videos, count(*) AS messages
+FROM ({VIDEO_MESSAGE_ROWS_SQL}) GROUP BY category
+"""
+
+STREAM_TOP_VIEWED_SQL = f"""
+WITH v AS ({LOAD_VIDEO_MESSAGES_SQL}), s AS ({STREAM_LATEST_STATISTICS_SQL}),
+j AS (SELECT v.videoId, v.category, s.viewCount, s.likeCount FROM v JOIN s ON v.videoId = s.videoId),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY viewCount DESC NULLS LAST,
+        videoId ASC, likeCount DESC NULLS LAST) AS rn FROM j)
+SELECT videoId, category, viewCount, likeCount FROM r WHERE rn <= 10
+"""
