@@ -496,3 +496,20 @@ r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY viewCount DESC
         videoId ASC, likeCount DESC NULLS LAST) AS rn FROM j)
 SELECT videoId, category, viewCount, likeCount FROM r WHERE rn <= 10
 """
+
+# Late: more than 48 hours before the newest time of any earlier offset of its
+# topic partition. Windows are days starting at 06:30 UTC (23,400 s after midnight).
+STREAM_WINDOW_COUNTS_SQL = """
+WITH m AS (
+  SELECT topic, epoch_us(ts) AS t,
+         max(epoch_us(ts)) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM topic_messages),
+w AS (
+  SELECT topic, coalesce(t < newest_before - 172800000000, false) AS late,
+         CAST(floor((t - 23400000000) / 86400000000.0) AS BIGINT) * 86400000000 + 23400000000 AS ws
+  FROM m)
+SELECT topic, make_timestamp(ws) AS window_start, make_timestamp(ws + 86400000000) AS window_end,
+       count(*) FILTER (WHERE NOT late) AS on_time, count(*) FILTER (WHERE late) AS late
+FROM w GROUP BY topic, ws
+"""
