@@ -69,7 +69,7 @@ def stream_hot_tags(
         board = T.most_frequent(kept.unionByName(changed.select("category", "tag", "count")), k)
         sinks.write_version(board, board_root, batch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(update_board), f"{work}/checkpoint")
+    run_available(counts.writeStream.outputMode("update").foreachBatch(update_board), f"{work}/checkpoint", spark)
     board = sinks.read_version(spark, board_root, schema=board_ddl)
     if board is None:
         board = spark.createDataFrame([], board_ddl)
@@ -134,6 +134,7 @@ def stream_window_counts(
     run_available(
         flagged.writeStream.outputMode("append").foreachBatch(lambda df, i: write_batch(df, inc_root, i)),
         f"{work}/checkpoint",
+        spark,
     )
     inc = read_batches(spark, inc_root, inc_ddl)
     sums = inc.groupBy("topic", "window_us").agg(
@@ -166,6 +167,7 @@ def stream_category_counts(
     run_available(
         pairs.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, pairs_root, i)),
         f"{work}/checkpoint",
+        spark,
     )
     logged = read_batches(spark, pairs_root, "category STRING, videoId STRING, messages BIGINT")
     newest = logged.groupBy("category", "videoId").agg(F.max("messages").alias("messages"))
@@ -316,7 +318,7 @@ def load_messages(
                     out.quarantine, batch_id)
         batch.unpersist()
 
-    run_available(records.writeStream.foreachBatch(write_tables), f"{out.checkpoint}/tables")
+    run_available(records.writeStream.foreachBatch(write_tables), f"{out.checkpoint}/tables", spark)
 
     flat = Ms.message_records(parsed).where(F.col("reason").isNull())
     is_video = F.col("topic") == Ms.VIDEO_TOPIC
@@ -331,7 +333,7 @@ def load_messages(
             _refresh_board(spark, out, changed, batch_id)
         changed.unpersist()
 
-    run_available(state.writeStream.outputMode("update").foreachBatch(write_state), f"{out.checkpoint}/state")
+    run_available(state.writeStream.outputMode("update").foreachBatch(write_state), f"{out.checkpoint}/state", spark)
     return out
 
 
@@ -439,7 +441,7 @@ def ingest_responses_stream(
         changed.unpersist()
 
     state = _video_state(search, details)
-    run_available(state.writeStream.outputMode("update").foreachBatch(write_changes), f"{out.checkpoint}/state")
+    run_available(state.writeStream.outputMode("update").foreachBatch(write_changes), f"{out.checkpoint}/state", spark)
     return ingested_tables(spark, out.work)["videos"]
 
 
