@@ -52,11 +52,6 @@ def int64_text(c: str | Column, trim: bool = False) -> Column:
     return F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("bigint"))
 
 
-def is_int64_text(c: str | Column, trim: bool = False) -> Column:
-    """True when the text is a decimal 64-bit integer (never null)."""
-    return F.coalesce(int64_text(c, trim).isNotNull(), F.lit(False))
-
-
 def parse_rfc3339(c: str | Column) -> Column:
     """RFC 3339 text (with or without fractional seconds, `Z` or an offset) as a UTC
     instant; anything unparseable gives null."""

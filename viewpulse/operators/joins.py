@@ -20,11 +20,6 @@ def video_stats(videos: DataFrame, statistics: DataFrame) -> DataFrame:
     return v.join(s, "videoId", "inner").select("videoId", "category", *COUNTERS)
 
 
-def per_video_counts(videos: DataFrame) -> DataFrame:
-    """Rows per (category, videoId) of the video table."""
-    return videos.groupBy("category", "videoId").agg(F.count(F.lit(1)).alias("video_rows"))
-
-
 def per_video_statistics(statistics: DataFrame) -> DataFrame:
     """Per videoId: snapshot rows, and count and exact sum of non-null views and likes."""
     return statistics.groupBy("videoId").agg(

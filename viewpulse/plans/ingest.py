@@ -22,7 +22,6 @@ from viewpulse.operators.responses import (
     hit_video_record,
     latest_details,
     search_hits as flatten_search,
-    search_items,
     statistics_problem,
     video_hits,
 )

@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # CSV options that keep text exactly: no trimming on write, quotes and embedded
 # newlines escaped so the file reads back with ``multiLine``.
@@ -175,11 +174,3 @@ def read_version(spark: SparkSession, root: str, version: int | None = None, sch
 def next_version(spark: SparkSession, root: str) -> int:
     last = latest_version(spark, root)
     return 0 if last is None else last + 1
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(dtype: str) -> Column:
-    return F.lit(None).cast(dtype)
