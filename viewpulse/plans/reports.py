@@ -8,8 +8,6 @@ averages aggregate per video before the join so a heavily repeated id costs one
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,12 +208,13 @@ def orphan_statistics(spark: SparkSession, tables: str) -> DataFrame:
 def category_reports(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Entry job: join once, write the five category reports, return their sizes.
 
-    The joined view is written once to the run folder and every report reads it
-    back, so the join runs once. The reports are written into a staging folder and
+    The joined view is written once to a run folder under ``spark.checkpoint.dir``
+    and every report reads it back, so the join runs once. The reports are written into a staging folder and
     moved into ``out_dir`` together, so a failed write leaves no partial output.
     """
-    out_dir = out_dir or run_folder(spark, "category_reports") + "/reports"
-    joined_path = f"{out_dir.rstrip('/')}.joined-{uuid.uuid4().hex}"
+    work = run_folder(spark, "category_reports")
+    out_dir = out_dir or f"{work}/reports"
+    joined_path = f"{work}/joined"
     _joined(spark, tables).write.parquet(joined_path)
     joined = spark.read.parquet(joined_path)
     reports = {
