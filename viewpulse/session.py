@@ -28,13 +28,14 @@ def build_session(app_name: str = "viewpulse", master: str | None = None, **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the checkpoint folder
+    already set on the context).
 
     Only a local-mode session without that setting gets a fresh temporary folder
     (and the setting), so tests and single-machine runs work; a cluster session
     must name a shared folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
