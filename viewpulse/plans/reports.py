@@ -160,6 +160,23 @@ def leaderboard_overlap(spark: SparkSession, tables: str, k: int = 10) -> DataFr
     return most_viewed(joined, k).select(*cols).intersect(most_liked(joined, k).select(*cols))
 
 
+def top_channels(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The k channels per category with the most views summed over the joined rows
+    (ties by channelId), with their number of distinct videos.
+
+    Views are first summed per (category, channel) - a partial aggregate - so only
+    one row per channel and category reaches the per-category cut."""
+    videos = read_table(spark, tables, "videos").select("videoId", "category", "channelId")
+    stats = read_table(spark, tables, "video_statistics").select("videoId", "viewCount")
+    per_channel = videos.join(stats, "videoId").groupBy("category", "channelId").agg(
+        F.count_distinct("videoId").alias("videos"), F.sum("viewCount").alias("sumViewCount")
+    )
+    order = [F.col("sumViewCount").desc_nulls_last(), F.col("channelId").asc()]
+    return top_k_per_group(per_channel, ["category"], order, k, rank_col="rank").select(
+        "category", "rank", "channelId", "videos", "sumViewCount"
+    )
+
+
 def approx_view_percentiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of views per category.
 
@@ -359,3 +376,14 @@ UNION ALL SELECT 'top_view_totals', count(*) FROM ({TOP_VIEW_TOTALS_SQL})
 UNION ALL SELECT 'trend_summary', count(*) FROM ({TREND_SUMMARY_SQL})
 UNION ALL SELECT 'category_averages', count(*) FROM ({CATEGORY_AVERAGES_SQL})
 """
+
+TOP_CHANNELS_SQL = """
+WITH c AS (
+  SELECT v.category, v.channelId, count(DISTINCT v.videoId) AS videos,
+         CAST(sum(s.viewCount) AS BIGINT) AS sumViewCount
+  FROM videos v JOIN video_statistics s ON v.videoId = s.videoId
+  GROUP BY v.category, v.channelId),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY sumViewCount DESC NULLS LAST,
+        channelId ASC) AS INTEGER) AS rank FROM c)
+SELECT category, rank, channelId, videos, sumViewCount FROM r WHERE rank <= 10
+"""
