@@ -304,9 +304,9 @@ def load_messages(
 
     accepted = F.col("reason").isNull()
     position = F.concat_ws("/", F.col("topic"), F.col("partition_no").cast("string"), F.col("msg_offset").cast("string"))
-    keyed = parsed.withColumn(
-        "_dedup", F.when(accepted, F.concat_ws("|", F.lit("text"), "topic", "value")).otherwise(position)
-    )
+    # The state keeps a SHA-256 of each accepted text rather than the text itself.
+    text_key = F.concat_ws("|", F.lit("text"), F.col("topic"), F.sha2(F.col("value"), 256))
+    keyed = parsed.withColumn("_dedup", F.when(accepted, text_key).otherwise(position))
     records = Ms.message_records(keyed).dropDuplicates(["_dedup"])
 
     def write_tables(batch: DataFrame, batch_id: int) -> None:
