@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from oracle import rows_of_spark, sort_key
-from viewpulse.plans import classifier, ingest
+from viewpulse.plans import classifier, ingest, reports
 from viewpulse.plans import tags as tag_jobs
 from viewpulse.sources import sinks
 from viewpulse.sources.tables import read_table
@@ -131,3 +131,16 @@ def test_messages_are_written_per_topic(spark, sf001, scratch_dir):
         "videos_topic": read_table(spark, sf001, "videos").count(),
         "statistics_topic": read_table(spark, sf001, "video_statistics").dropna().count(),
     }
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch_dir, capsys):
+    from viewpulse.__main__ import jobs, main
+
+    names = jobs()
+    assert {"top_viewed", "hot_tags", "normalize_statistics", "stream_hot_tags", "top_video_model"} <= set(names)
+    assert main(["--list"]) == 0
+    assert "top_viewed" in capsys.readouterr().out
+    out = os.path.join(scratch_dir, "cli_top")
+    assert main(["top_viewed", "--tables", sf001, "--out", out, "--format", "csv"], spark=spark) == 0
+    back = sinks.read_csv_text(spark, out, "videoId STRING, category STRING, viewCount BIGINT, likeCount BIGINT")
+    same_rows(back, reports.top_viewed(spark, sf001))
