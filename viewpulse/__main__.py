@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result.
 
-    spark-submit viewpulse/__main__.py top_viewed --tables s3://bucket/tables \\
-        --out s3://bucket/out/top_viewed --format csv
+    spark-submit --py-files viewpulse.zip viewpulse/__main__.py top_viewed \\
+        --tables s3://bucket/tables --out s3://bucket/out/top_viewed --format csv
 
 ``--list`` prints the job names. The result is written as Parquet (default), a
 single headed CSV file, or JSON Lines; the write fails if ``--out`` exists.
