@@ -1,5 +1,5 @@
 """Model input jobs: cleaning, typing, labelling, splitting and exporting the rows
-the top-video classifier trains on, plus the evaluation of binary predictions."""
+the top-video classifier trains on."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import md5_unit_interval, parse_utc_time, utc_plain_text
 from viewpulse.operators import cleaning as C
-from viewpulse.operators import metrics as M
 from viewpulse.operators.joins import label_membership
 from viewpulse.operators.ranking import rank_in_groups, top_k_per_group
 from viewpulse.sources import sinks
@@ -175,34 +174,6 @@ def train_test_split(spark: SparkSession, tables: str, seed: int = 1) -> DataFra
     return clean.select("row_no", "videoId", split_side(seed).alias("split"))
 
 
-def stand_in_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Labelled clean rows with a fixed rule as prediction (likeCount >= 1000) and
-    every fourth row_no as test, for checking the evaluation on known inputs."""
-    clean = C.clean_rows(_rows(spark, tables))
-    rows = labelled(clean.select("row_no", "videoId", "likeCount"), _top(spark, tables))
-    likes = C.int64_text("likeCount", trim=True)
-    return rows.select(
-        F.when(F.col("row_no") % 4 == 0, F.lit("test")).otherwise(F.lit("train")).alias("split"),
-        F.col("top_view").cast("double").alias("label"),
-        F.when(likes >= 1000, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
-    )
-
-
-def model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """Train and test accuracy, as percentages, of the stand-in predictions."""
-    return M.accuracy_by_split(stand_in_predictions(spark, tables))
-
-
-def micro_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Micro-averaged precision, recall and F1 on test rows."""
-    return M.micro_scores(stand_in_predictions(spark, tables).where(F.col("split") == "test"))
-
-
-def weighted_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Support-weighted precision, recall and F1 on test rows."""
-    return M.weighted_scores(stand_in_predictions(spark, tables).where(F.col("split") == "test"))
-
-
 # SQL stating what each job returns, for DuckDB over views named after the tables. ------------------------
 
 _CLEAN_SQL = " AND ".join(
@@ -242,23 +213,6 @@ SELECT row_no, videoId FROM (SELECT * FROM model_rows ORDER BY row_no LIMIT 3000
 WHERE coalesce({_CLEAN_SQL}, false)
 """
 
-_STAND_IN_SQL = f"""
-  SELECT CASE WHEN row_no % 4 = 0 THEN 'test' ELSE 'train' END AS split,
-         CASE WHEN videoId IN (SELECT videoId FROM top_videos) THEN 1.0 ELSE 0.0 END AS label,
-         CASE WHEN CAST(trim(likeCount) AS BIGINT) >= 1000 THEN 1.0 ELSE 0.0 END AS prediction
-  FROM ({CLEAN_ROWS_SQL})
-"""
-
-MODEL_ACCURACY_SQL = f"""
-SELECT split, count(*) AS rows, 100.0 * avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy_pct
-FROM ({_STAND_IN_SQL}) GROUP BY split
-"""
-
-MICRO_SCORES_SQL = f"""
-WITH t AS (SELECT * FROM ({_STAND_IN_SQL}) WHERE split = 'test'),
-a AS (SELECT avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS acc FROM t)
-SELECT coalesce(acc, 0.0) AS precision, coalesce(acc, 0.0) AS recall, coalesce(acc, 0.0) AS f1 FROM a
-"""
 
 CLEAN_COUNTERS_REJECTS_SQL = """
 WITH f AS (SELECT row_no, videoId,
@@ -334,21 +288,3 @@ SELECT "column", value,
 FROM v
 """
 
-WEIGHTED_SCORES_SQL = f"""
-WITH t AS (SELECT * FROM ({_STAND_IN_SQL}) WHERE split = 'test'),
-c AS (SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
-             count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
-             count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
-             count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn FROM t),
-r AS (SELECT tp + fp + fn + tn AS n, tp + fn AS w1, tn + fp AS w0,
-        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1,
-        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
-        CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0,
-        CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0 FROM c),
-f AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1_1,
-             CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f1_0 FROM r)
-SELECT CASE WHEN n > 0 THEN (w1 * p1 + w0 * p0) / n ELSE 0 END AS precision,
-       CASE WHEN n > 0 THEN (w1 * r1 + w0 * r0) / n ELSE 0 END AS recall,
-       CASE WHEN n > 0 THEN (w1 * f1_1 + w0 * f1_0) / n ELSE 0 END AS f1
-FROM f
-"""
