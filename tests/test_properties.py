@@ -97,3 +97,26 @@ def test_token_counts_match_python_split(spark, rows):
             for piece in t.split(","):
                 want[(c, piece)] = want.get((c, piece), 0) + 1
     assert got == want
+
+
+# made-up JSON-like text: valid objects, arrays and scalars glued to stray tokens
+_json_piece = st.sampled_from(['{"a":1}', '{"videoId":"x","t":["}{"]}', "[1]", '"s"', "1", "true", "null",
+                               "{", "}", "[", "]", ",", " ", '"', ":", '{"a":', "x", "\\n"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(_json_piece, min_size=1, max_size=4).map("".join), min_size=1, max_size=25))
+def test_json_object_matches_strict_parser(spark, texts):
+    import json
+
+    from viewpulse.functions.columns import json_object
+
+    def strict(t):
+        try:
+            return isinstance(json.loads(t), dict)
+        except ValueError:
+            return False
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.ok for r in df.select(json_object(F.col("t")).isNotNull().alias("ok")).collect()]
+    assert got == [strict(t) for t in texts]
