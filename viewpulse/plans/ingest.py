@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import COUNTERS
+from viewpulse.functions.sql import naive_utc
 from viewpulse.operators.latest import earliest_per_key, latest_per_key, upsert
 from viewpulse.operators.responses import (
     category_titles,
@@ -274,7 +275,7 @@ FROM (SELECT response_id, category, unnest(items) AS it,
       FROM search_responses WHERE items IS NOT NULL AND len(items) > 0)
 """
 
-DETAIL_ITEMS_SQL = """
+_DETAIL_ITEMS_SQL_BODY = """
 SELECT response_id, CAST(pos AS INTEGER) AS position, videoId, fetched_at, it.id AS item_id,
        it.snippet.tags AS tags, it.statistics.viewCount AS viewCount,
        it.statistics.likeCount AS likeCount, it.statistics.dislikeCount AS dislikeCount,
@@ -303,7 +304,7 @@ _HITS_SQL = """
   WHERE it.id.kind = 'video' AND it.id.videoId IS NOT NULL
 """
 
-ENRICH_HITS_SQL = f"""
+_ENRICH_HITS_SQL_BODY = f"""
 WITH h AS ({_HITS_SQL}), l AS ({_LATEST_DETAIL_SQL})
 SELECT h.category, h.videoId, l.response_id AS detail_response_id, l.fetched_at,
        CAST(len(l.items) AS INTEGER) AS item_count
@@ -325,7 +326,7 @@ WHERE l.items IS NOT NULL AND len(l.items) > 0 AND {_COMPLETE_SQL.replace("items
   AND l.items[1].snippet.tags IS NOT NULL
 """
 
-LATEST_STATISTICS_SQL = f"""
+_LATEST_STATISTICS_SQL_BODY = f"""
 SELECT videoId, fetched_at, {", ".join(f"CAST(items[1].statistics.{c} AS BIGINT) AS {c}" for c in COUNTERS)}
 FROM (SELECT *, row_number() OVER (PARTITION BY videoId ORDER BY fetched_at DESC, response_id DESC) AS rn
       FROM detail_responses
@@ -333,7 +334,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY videoId ORDER BY fetched_at DESC
 WHERE rn = 1
 """
 
-VIEWS_GROWTH_SQL = f"""
+_VIEWS_GROWTH_SQL_BODY = f"""
 WITH c AS (SELECT videoId, fetched_at, response_id, CAST(items[1].statistics.viewCount AS BIGINT) AS v
            FROM detail_responses WHERE items IS NOT NULL AND len(items) > 0 AND {_COMPLETE_SQL})
 SELECT videoId, count(*) AS fetches, min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
@@ -343,7 +344,7 @@ FROM c GROUP BY videoId
 """
 
 CATEGORY_GROWTH_SQL = f"""
-WITH g AS ({VIEWS_GROWTH_SQL}),
+WITH g AS ({_VIEWS_GROWTH_SQL_BODY}),
 p AS (SELECT DISTINCT videoId, category FROM videos)
 SELECT p.category, count(*) AS videos, count(*) FILTER (WHERE g.fetches >= 2) AS refetched,
        CAST(sum(g.growth) AS BIGINT) AS total_growth, avg(g.growth) AS mean_growth
@@ -353,7 +354,7 @@ FROM p JOIN g ON p.videoId = g.videoId GROUP BY p.category
 # RFC 3339 text: date, 'T', time with optional fraction, then Z or an offset.
 _RFC3339_RE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$'"
 
-NORMALIZE_VIDEOS_SQL = f"""
+_NORMALIZE_VIDEOS_SQL_BODY = f"""
 SELECT it.id.videoId AS videoId,
        CASE WHEN regexp_matches(it.snippet.publishedAt, {_RFC3339_RE})
             THEN TRY_CAST(it.snippet.publishedAt AS TIMESTAMPTZ) END AS publishedAt,
@@ -378,7 +379,7 @@ WHERE l.videoId IS NULL OR l.items IS NULL OR len(l.items) = 0
    OR NOT coalesce({_COMPLETE_SQL.replace("items[1]", "l.items[1]")}, false)
 """
 
-DEDUP_VIDEOS_SQL = """
+_DEDUP_VIDEOS_SQL_BODY = """
 SELECT videoId, publishedAt, channelId, title, description, url, channelTitle, category FROM (
   SELECT *, row_number() OVER (PARTITION BY videoId, category ORDER BY
       (title IS NOT NULL)::INT + (description IS NOT NULL)::INT + (channelTitle IS NOT NULL)::INT DESC,
@@ -392,14 +393,14 @@ WITH base AS (SELECT videoId, viewCount, likeCount, dislikeCount, favoriteCount,
     SELECT *, row_number() OVER (PARTITION BY videoId ORDER BY viewCount DESC NULLS LAST,
         likeCount DESC NULLS LAST, dislikeCount DESC NULLS LAST, commentCount DESC NULLS LAST,
         favoriteCount DESC NULLS LAST) AS rn FROM video_statistics) WHERE rn = 1),
-upd AS (SELECT videoId, viewCount, likeCount, dislikeCount, favoriteCount, commentCount FROM ({LATEST_STATISTICS_SQL}))
+upd AS (SELECT videoId, viewCount, likeCount, dislikeCount, favoriteCount, commentCount FROM ({_LATEST_STATISTICS_SQL_BODY}))
 SELECT *, 'fetch' AS source FROM upd
 UNION ALL
 SELECT *, 'table' AS source FROM base WHERE videoId NOT IN (SELECT videoId FROM upd)
 """
 
-VIDEO_UPSERT_SQL = f"""
-WITH base AS ({DEDUP_VIDEOS_SQL}),
+_VIDEO_UPSERT_SQL_BODY = f"""
+WITH base AS ({_DEDUP_VIDEOS_SQL_BODY}),
 hits AS (
   SELECT it.id.videoId AS videoId,
          CASE WHEN regexp_matches(it.snippet.publishedAt, {_RFC3339_RE})
@@ -419,3 +420,17 @@ UNION ALL
 SELECT b.*, 'table' AS source FROM base b
 WHERE NOT EXISTS (SELECT 1 FROM upd u WHERE u.videoId = b.videoId AND u.category = b.category)
 """
+
+DETAIL_ITEMS_SQL = naive_utc(_DETAIL_ITEMS_SQL_BODY, ['fetched_at'])
+
+ENRICH_HITS_SQL = naive_utc(_ENRICH_HITS_SQL_BODY, ['fetched_at'])
+
+LATEST_STATISTICS_SQL = naive_utc(_LATEST_STATISTICS_SQL_BODY, ['fetched_at'])
+
+VIEWS_GROWTH_SQL = naive_utc(_VIEWS_GROWTH_SQL_BODY, ['first_fetched', 'last_fetched'])
+
+NORMALIZE_VIDEOS_SQL = naive_utc(_NORMALIZE_VIDEOS_SQL_BODY, ['publishedAt'])
+
+DEDUP_VIDEOS_SQL = naive_utc(_DEDUP_VIDEOS_SQL_BODY, ['publishedAt'])
+
+VIDEO_UPSERT_SQL = naive_utc(_VIDEO_UPSERT_SQL_BODY, ['publishedAt'])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import md5_unit_interval, parse_utc_time, utc_plain_text
+from viewpulse.functions.sql import naive_utc
 from viewpulse.operators import cleaning as C
 from viewpulse.operators.joins import label_membership
 from viewpulse.operators.ranking import rank_in_groups, top_k_per_group
@@ -259,9 +260,9 @@ _TYPED_SQL = f"""
   FROM ({CLEAN_ROWS_SQL})
 """
 
-COERCE_MODEL_TYPES_SQL = _TYPED_SQL
+COERCE_MODEL_TYPES_SQL = naive_utc(_TYPED_SQL, ['publishedAt'])
 
-EXPORT_MODEL_TABLE_SQL = f"""
+_EXPORT_MODEL_TABLE_SQL_BODY = f"""
 SELECT t.*, t.videoId IN (SELECT videoId FROM top_videos WHERE videoId IS NOT NULL) AS top_view
 FROM ({_TYPED_SQL}) t
 """
@@ -288,3 +289,4 @@ SELECT "column", value,
 FROM v
 """
 
+EXPORT_MODEL_TABLE_SQL = naive_utc(_EXPORT_MODEL_TABLE_SQL_BODY, ['publishedAt'])

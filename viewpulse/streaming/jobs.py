@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from viewpulse.functions.columns import COUNTERS
+from viewpulse.functions.sql import naive_utc
 from viewpulse.operators import messages as Ms
 from viewpulse.operators import tags as T
 from viewpulse.operators.latest import latest_per_key
@@ -472,7 +473,7 @@ INGEST_RESPONSES_STREAM_SQL = NORMALIZE_VIDEOS_SQL
 _VIDEO_COLS_SQL = "videoId, publishedAt, channelId, title, description, url, channelTitle, category"
 _COUNTER_COLS_SQL = "viewCount, likeCount, dislikeCount, favoriteCount, commentCount"
 
-LOAD_VIDEO_MESSAGES_SQL = f"""
+_LOAD_VIDEO_MESSAGES_SQL_BODY = f"""
 SELECT DISTINCT ON (value) {_VIDEO_COLS_SQL} FROM ({VIDEO_MESSAGE_ROWS_SQL})
 """
 
@@ -480,7 +481,7 @@ LOAD_STATISTICS_MESSAGES_SQL = f"""
 SELECT DISTINCT ON (value) videoId, {_COUNTER_COLS_SQL} FROM ({STATISTICS_MESSAGE_ROWS_SQL})
 """
 
-STREAM_LATEST_STATISTICS_SQL = f"""
+_STREAM_LATEST_STATISTICS_SQL_BODY = f"""
 SELECT videoId, ts, {_COUNTER_COLS_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY videoId ORDER BY ts DESC, partition_no DESC, msg_offset DESC) AS rn
   FROM ({STATISTICS_MESSAGE_ROWS_SQL})) WHERE rn = 1
@@ -492,7 +493,7 @@ FROM ({VIDEO_MESSAGE_ROWS_SQL}) GROUP BY category
 """
 
 STREAM_TOP_VIEWED_SQL = f"""
-WITH v AS ({LOAD_VIDEO_MESSAGES_SQL}), s AS ({STREAM_LATEST_STATISTICS_SQL}),
+WITH v AS ({_LOAD_VIDEO_MESSAGES_SQL_BODY}), s AS ({_STREAM_LATEST_STATISTICS_SQL_BODY}),
 j AS (SELECT v.videoId, v.category, s.viewCount, s.likeCount FROM v JOIN s ON v.videoId = s.videoId),
 r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY viewCount DESC NULLS LAST,
         videoId ASC, likeCount DESC NULLS LAST) AS rn FROM j)
@@ -515,3 +516,7 @@ SELECT topic, make_timestamp(ws) AS window_start, make_timestamp(ws + 8640000000
        count(*) FILTER (WHERE NOT late) AS on_time, count(*) FILTER (WHERE late) AS late
 FROM w GROUP BY topic, ws
 """
+
+LOAD_VIDEO_MESSAGES_SQL = naive_utc(_LOAD_VIDEO_MESSAGES_SQL_BODY, ['publishedAt'])
+
+STREAM_LATEST_STATISTICS_SQL = naive_utc(_STREAM_LATEST_STATISTICS_SQL_BODY, ['ts'])
