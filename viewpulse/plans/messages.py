@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators import messages as Ms
-from viewpulse.sources.tables import read_table
+from viewpulse.sources.tables import read_table, spread_for_cpu
 
 
 def publish_video_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,7 +31,8 @@ def publish_to_broker(messages: DataFrame, servers: str) -> None:
 
 def quarantine_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored topic message the loaders refuse, with the reason."""
-    return Ms.refused(Ms.with_parsed(read_table(spark, tables, "topic_messages")))
+    messages = spread_for_cpu(read_table(spark, tables, "topic_messages"), "partition_no", "msg_offset")
+    return Ms.refused(Ms.with_parsed(messages))
 
 
 # SQL stating what the message jobs return, for DuckDB over views named after the
