@@ -278,3 +278,26 @@ def test_row_at_window_end_falls_in_next_window(spark):
     df = df.select(F.to_timestamp("t").alias("ts"))
     got = [r.i for r in df.select(Wd.window_index("ts", "2024-03-01T06:30:00Z", 364).alias("i")).collect()]
     assert got == [1, 0, None]
+
+
+def test_bounded_error_top_k_keeps_its_guarantees(spark):
+    # a long tail of rare tokens forces the per-task summaries to compact
+    import random
+
+    rnd = random.Random(7)
+    heavy = {f"h{i}": 400 - 30 * i for i in range(8)}
+    rows = [("C", t) for t, n in heavy.items() for _ in range(n)]
+    rows += [("C", f"rare{rnd.randrange(3000)}") for _ in range(6000)]
+    rnd.shuffle(rows)
+    tokens = spark.createDataFrame(rows, "category string, tag string").repartition(6)
+    eps, k = 0.005, 5
+    exact = {r.tag: r["count"] for r in T.count_tokens(tokens).collect()}
+    n = len(rows)
+    top = {r.tag: r["count"] for r in T.most_frequent(T.approximate_counts(tokens, eps), k).collect()}
+    assert len(top) <= k
+    for t, c in top.items():
+        assert exact[t] - eps * n <= c <= exact[t]
+    kth = sorted(exact.values(), reverse=True)[k - 1]
+    must = [t for t, c in exact.items() if c > kth + 2 * eps * n]
+    assert must  # the rule below is not vacuous
+    assert all(t in top for t in must)
