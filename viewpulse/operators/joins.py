@@ -32,7 +32,9 @@ def per_video_statistics(statistics: DataFrame) -> DataFrame:
     )
 
 
-def label_membership(rows: DataFrame, listed: DataFrame, key: str = "videoId", flag: str = "top_view") -> DataFrame:
+def label_membership(
+    rows: DataFrame, listed: DataFrame, key: str = "videoId", flag: str = "top_view"
+) -> DataFrame:
     """Add a boolean ``flag``: whether ``key`` equals some key of ``listed``.
 
     The list is reduced to distinct keys first, so repeated list entries never

@@ -48,7 +48,9 @@ def fit_from_export(
     return Mdl.train(frame_of(read_model_export(spark, export_csv), top, settings).persist(), settings)
 
 
-def run_top_video_model(spark: SparkSession, tables: str, out_dir: str, settings: Mdl.ForestSettings | None = None) -> dict:
+def run_top_video_model(
+    spark: SparkSession, tables: str, out_dir: str, settings: Mdl.ForestSettings | None = None
+) -> dict:
     """Train, save the model (with its vocabularies) and write the reports:
     predictions, accuracy, micro and weighted scores and the 20 top features."""
     trained = fit_top_video_model(spark, tables, settings)
@@ -99,7 +101,9 @@ def model_scores(spark: SparkSession, tables: str) -> DataFrame:
     of (measure, value)."""
     trained = fit_top_video_model(spark, tables)
     ev = Mdl.evaluation(trained.predictions)
-    acc = ev["accuracy"].select(F.concat(F.lit("accuracy_pct_"), "split").alias("measure"), F.col("accuracy_pct").alias("value"))
+    acc = ev["accuracy"].select(
+        F.concat(F.lit("accuracy_pct_"), "split").alias("measure"), F.col("accuracy_pct").alias("value")
+    )
     parts = [acc]
     for kind in ("micro", "weighted"):
         for m in ("precision", "recall", "f1"):

@@ -215,19 +215,19 @@ WHERE coalesce({_CLEAN_SQL}, false)
 """
 
 
-CLEAN_COUNTERS_REJECTS_SQL = """
+_COUNTER_NAMES = ["viewCount", "likeCount", "dislikeCount", "favoriteCount", "commentCount"]
+
+
+def _is_clean_sql(c: str) -> str:
+    return f"coalesce(regexp_matches(trim({c}), '^[+-]?[0-9]+$') AND TRY_CAST(trim({c}) AS BIGINT) IS NOT NULL, false)"
+
+
+CLEAN_COUNTERS_REJECTS_SQL = f"""
 WITH f AS (SELECT row_no, videoId,
-  CASE WHEN NOT coalesce(regexp_matches(trim(viewCount), '^[+-]?[0-9]+$') AND TRY_CAST(trim(viewCount) AS BIGINT) IS NOT NULL, false) THEN 'viewCount'
-       WHEN NOT coalesce(regexp_matches(trim(likeCount), '^[+-]?[0-9]+$') AND TRY_CAST(trim(likeCount) AS BIGINT) IS NOT NULL, false) THEN 'likeCount'
-       WHEN NOT coalesce(regexp_matches(trim(dislikeCount), '^[+-]?[0-9]+$') AND TRY_CAST(trim(dislikeCount) AS BIGINT) IS NOT NULL, false) THEN 'dislikeCount'
-       WHEN NOT coalesce(regexp_matches(trim(favoriteCount), '^[+-]?[0-9]+$') AND TRY_CAST(trim(favoriteCount) AS BIGINT) IS NOT NULL, false) THEN 'favoriteCount'
-       WHEN NOT coalesce(regexp_matches(trim(commentCount), '^[+-]?[0-9]+$') AND TRY_CAST(trim(commentCount) AS BIGINT) IS NOT NULL, false) THEN 'commentCount'
-  END AS bad_column,
-  viewCount, likeCount, dislikeCount, favoriteCount, commentCount FROM model_rows)
+  CASE {" ".join(f"WHEN NOT {_is_clean_sql(c)} THEN '{c}'" for c in _COUNTER_NAMES)} END AS bad_column,
+  {", ".join(_COUNTER_NAMES)} FROM model_rows)
 SELECT row_no, videoId, bad_column,
-  CASE bad_column WHEN 'viewCount' THEN viewCount WHEN 'likeCount' THEN likeCount
-    WHEN 'dislikeCount' THEN dislikeCount WHEN 'favoriteCount' THEN favoriteCount
-    ELSE commentCount END AS bad_value
+  CASE bad_column {" ".join(f"WHEN '{c}' THEN {c}" for c in _COUNTER_NAMES)} END AS bad_value
 FROM f WHERE bad_column IS NOT NULL
 """
 

@@ -24,7 +24,9 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A stored table read as a file stream with its declared schema. A table
     stored as a folder is streamed file by file; a table stored as one file is
     picked out of its parent folder by name."""

@@ -247,7 +247,9 @@ def _rank_key(prefix: str = "") -> F.Column:
     return F.struct(v.isNotNull().alias("v_set"), v.alias("v"), lk.isNotNull().alias("l_set"), lk.alias("l"))
 
 
-def _refresh_board(spark: SparkSession, out: MessageTables, changed: DataFrame, batch_id: int, k: int = 10) -> None:
+def _refresh_board(
+    spark: SparkSession, out: MessageTables, changed: DataFrame, batch_id: int, k: int = 10
+) -> None:
     """Update the board from the videos whose state changed in this batch.
 
     Rows of unchanged videos keep their order; a changed video whose counters did
@@ -304,7 +306,9 @@ def load_messages(
     parsed = Ms.with_parsed(stream_table(spark, tables, "topic_messages", max_files_per_trigger))
 
     accepted = F.col("reason").isNull()
-    position = F.concat_ws("/", F.col("topic"), F.col("partition_no").cast("string"), F.col("msg_offset").cast("string"))
+    position = F.concat_ws(
+        "/", F.col("topic"), F.col("partition_no").cast("string"), F.col("msg_offset").cast("string")
+    )
     # The state keeps a SHA-256 of each accepted text rather than the text itself.
     text_key = F.concat_ws("|", F.lit("text"), F.col("topic"), F.sha2(F.col("value"), 256))
     keyed = parsed.withColumn("_dedup", F.when(accepted, text_key).otherwise(position))
@@ -314,9 +318,10 @@ def load_messages(
         batch = batch.persist()
         ok = batch.where(F.col("reason").isNull())
         write_batch(ok.where(F.col("topic") == Ms.VIDEO_TOPIC).select(*VIDEO_COLUMNS), out.videos, batch_id)
-        write_batch(ok.where(F.col("topic") == Ms.STATISTICS_TOPIC).select("videoId", *COUNTERS), out.statistics, batch_id)
-        write_batch(batch.where(F.col("reason").isNotNull()).select("topic", "partition_no", "msg_offset", "reason"),
-                    out.quarantine, batch_id)
+        stats = ok.where(F.col("topic") == Ms.STATISTICS_TOPIC).select("videoId", *COUNTERS)
+        write_batch(stats, out.statistics, batch_id)
+        refused = batch.where(F.col("reason").isNotNull()).select("topic", "partition_no", "msg_offset", "reason")
+        write_batch(refused, out.quarantine, batch_id)
         batch.unpersist()
 
     run_available(records.writeStream.foreachBatch(write_tables), f"{out.checkpoint}/tables", spark)
@@ -388,7 +393,9 @@ def _video_state(search: DataFrame, details: DataFrame) -> DataFrame:
     detail = F.struct(
         "fetched_at", "response_id", "items_null", "items_empty", "tags", *[F.col(c) for c in COUNTERS]
     )
-    d = summary.select("videoId", F.lit(False).alias("is_hit"), F.lit(None).cast("string").alias("category"), detail.alias("detail"))
+    d = summary.select(
+        "videoId", F.lit(False).alias("is_hit"), F.lit(None).cast("string").alias("category"), detail.alias("detail")
+    )
     detail_type = d.schema["detail"].dataType.simpleString()
     h = video_hits(search).select(
         F.col("item.id.videoId").alias("videoId"),
