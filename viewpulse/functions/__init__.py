@@ -1,0 +1 @@
+"""Column expressions and small per-row helpers shared by the jobs."""

@@ -1,0 +1 @@
+"""The MLlib pipeline of the top-video classifier."""

@@ -1,0 +1 @@
+"""Batch jobs, each a function of a session and a folder of tables that returns a DataFrame."""

@@ -1,0 +1 @@
+"""Readers of stored tables and databases, and writers of reports, JSON Lines and versioned tables."""

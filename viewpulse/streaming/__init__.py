@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpointed state and replay-safe sinks."""
