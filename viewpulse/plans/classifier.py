@@ -61,7 +61,9 @@ def run_top_video_model(
     reports["top_features"] = Mdl.top_features(Mdl.importances(spark, trained.model))
     for name, df in reports.items():
         sinks.write_single_csv(df, f"{out_dir}/{name}", mode="overwrite")
-    return {name: df.collect() for name, df in reports.items()}
+    results = {name: df.collect() for name, df in reports.items()}
+    trained.frame.unpersist()
+    return results
 
 
 def top_video_model(spark: SparkSession, tables: str) -> DataFrame:
