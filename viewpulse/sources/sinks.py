@@ -93,7 +93,8 @@ def write_csv_by_category(df: DataFrame, path: str, order_by: Sequence[str | Col
 
     Each category's rows are brought to one task and sorted there, so every folder
     holds one sorted file; names with `/`, `&` or spaces are escaped in the folder
-    name and read back unchanged.
+    name and read back unchanged. Meant for small per-category results such as a
+    top-k report: a category's whole input goes to one task.
     """
     (
         df.repartition("category")
