@@ -19,9 +19,7 @@ from viewpulse.session import ensure_checkpoint_dir
 
 WORDS = 4  # 64-bit words of a fingerprint
 SPACES = "[\\x20\\x09-\\x0D]+"
-VOTES = 127  # terms counted together in counters of one byte
-BYTES = 0x0101010101010101  # the lowest bit of each byte counter
-HALVES = 0x000000FF000000FF  # the lowest byte of each 32-bit counter
+LANES = (1 << 32) | 1  # the lowest bit of two 32-bit vote counters
 DOCS_PER_GROUP = 1024
 
 
@@ -43,28 +41,18 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     """``keys`` and ``fingerprint`` (an array of four longs) of every row's whole text.
 
     ``keys`` must identify a row. A null text counts as empty; every empty text has
-    the same fingerprint. Votes are first added up over short pieces of a text, eight
-    counters to a number, so that only counters are shuffled.
+    the same fingerprint. Votes are added up inside the task that reads a text, so
+    only the counters of each row are shuffled.
     """
-    hashed = texts.select(*keys, F.posexplode(_terms(F.coalesce(F.col(text), F.lit("")))).alias("at", "term")).select(
-        *keys, F.expr(f"at div {VOTES}").alias("piece"), *[F.xxhash64("term.*", F.lit(k)).alias(f"h{k}") for k in range(WORDS)]
-    )
-    by_piece = hashed.groupBy(*keys, "piece").agg(
-        F.count("*").alias("votes"),
-        *[
-            F.sum(F.shiftrightunsigned(f"h{k}", i).bitwiseAND(F.lit(BYTES))).alias(f"b{k}_{i}")
-            for k in range(WORDS)
-            for i in range(8)
-        ],
-    )
-    votes = by_piece.groupBy(*keys).agg(
-        F.sum("votes").alias("votes"),
-        *[
-            F.sum(F.shiftrightunsigned(f"b{k}_{i % 8}", i - i % 8).bitwiseAND(F.lit(HALVES))).alias(f"s{k}_{i}")
-            for k in range(WORDS)
-            for i in range(32)
-        ],
+    hashed = texts.select(*keys, F.explode(_terms(F.coalesce(F.col(text), F.lit("")))).alias("term")).select(
+        *keys, *[F.xxhash64("term.*", F.lit(k)).alias(f"h{k}") for k in range(WORDS)]
     )
+    sums = [
+        F.sum(F.shiftrightunsigned(f"h{k}", i).bitwiseAND(F.lit(LANES))).alias(f"s{k}_{i}")
+        for k in range(WORDS)
+        for i in range(32)
+    ]
+    votes = hashed.groupBy(*keys).agg(F.count("*").alias("votes"), *sums)
     words = [_majority([F.col(f"s{k}_{i}") for i in range(32)], F.col("votes")) for k in range(WORDS)]
     return votes.select(*keys, F.array(*words).alias("fingerprint"))
 
