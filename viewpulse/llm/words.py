@@ -21,6 +21,8 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_IS_MARK = np.zeros(256, bool)
+_IS_MARK[[i for i in range(33, 127) if not chr(i).isalnum()]] = True
 
 
 class Words(NamedTuple):
@@ -68,14 +70,22 @@ def powers(n: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(p)
 
 
-def split_words(texts: list[bytes], lower: bool = False) -> Words:
-    """The words of ``texts``, with A to Z as lower case if asked for."""
+def split_words(texts: list[bytes], lower: bool = False, trim: bool = False) -> Words:
+    """The words of ``texts``; ``lower`` takes A to Z as lower case, ``trim`` takes
+    ASCII punctuation off the ends of words and drops words of nothing else."""
     data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
     if lower:
         data = _LOWER[data]
     space = _IS_SPACE[data]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     start, end = edge[::2], edge[1::2]
+    if trim:
+        lead, trail = ((start < end) & _IS_MARK[data[start]]), ((start < end) & _IS_MARK[data[end - 1]])
+        while lead.any() or trail.any():
+            start, end = start + lead, end - trail
+            end = np.maximum(start, end)
+            lead, trail = ((start < end) & _IS_MARK[data[start]]), ((start < end) & _IS_MARK[data[end - 1]])
+        start, end = start[start < end], end[start < end]
     after = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
     first = np.concatenate([[0], np.searchsorted(start, after)]).astype(np.int64)
     if not len(start):
