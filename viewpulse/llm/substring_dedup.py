@@ -132,7 +132,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     fields = "id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept string"
     result = superkmers.with_removals(docs, found).select("id", "packed", "removed").mapInPandas(keep, fields)
-    return result.select(F.expr(f"if(id = {superkmers.NO_ID + 1} - 1, null, id)").alias("doc_id"), "n_words", "n_removed", "kept_sha256", "kept")
+    return result.select(F.when(F.col("id") != F.lit(superkmers.NO_ID), F.col("id")).alias("doc_id"), "n_words", "n_removed", "kept_sha256", "kept")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
