@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from viewpulse.session import RECOMMENDED_CONF
+
 
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
@@ -23,7 +25,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
+        .config(map=RECOMMENDED_CONF)
         .config("spark.checkpoint.dir", scratch)
         .config("spark.driver.memory", "4g")
         .getOrCreate()

@@ -6,9 +6,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from viewpulse.functions.columns import int64_text, like_to_regex, matches_like
+from viewpulse.functions.columns import int64_text, like_to_regex, matches_like, parse_rfc3339, tag_tokens
+from viewpulse.ml.model import scored
 from viewpulse.operators import cleaning as C
 from viewpulse.operators import metrics as M
 from viewpulse.operators import tags as T
@@ -117,7 +119,7 @@ def test_hot_tag_files_round_trip_names_and_text(spark, scratch_dir):
 @pytest.mark.parametrize(
     "text,ok",
     [("12", True), (" 12 ", True), ("-3", True), ("+4", True), ("12.0", False), ("abc", False),
-     ("", False), (None, False), ("9223372036854775808", False)],
+     ("", False), (None, False), ("9223372036854775808", False), ("\t12", True), ("12\n", True), ("1 2", False)],
 )
 def test_counter_text_rule(spark, text, ok):
     df = spark.createDataFrame([(text,)], "t string")
@@ -175,7 +177,7 @@ def test_weighted_and_micro_scores_example(spark):
 
 
 def test_like_pattern_has_no_escape_and_matches_whole_text(spark):
-    assert like_to_regex("%&%") == "(?s)^.*\\Q&\\E.*$"
+    assert like_to_regex("%&%") == "(?s)\\A.*\\Q&\\E.*\\z"
     df = spark.createDataFrame([("A & B",), ("A_B",), ("AxB",), ("a & b",), ("A\\B",)], "category string")
     assert sorted(r.category for r in df.where(matches_like("category", "A%B")).collect()) == sorted(["A & B", "AxB", "A_B", "A\\B"])
     assert sorted(r.category for r in df.where(matches_like("category", "A_B")).collect()) == sorted(["AxB", "A_B", "A\\B"])
@@ -194,7 +196,41 @@ def test_rank_in_groups_matches_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_large_k_uses_complete_ranking(spark):
+def test_integers_end_with_the_text(spark):
+    df = spark.createDataFrame([("12\n",), ("12",)], "t string")
+    assert [r.v for r in df.select(int64_text("t").alias("v")).collect()] == [None, 12]
+
+
+def test_null_tags_leave_the_others(spark):
+    df = spark.createDataFrame([(["a", None, "b,c"],), ([None],), (None,)], "tags array<string>")
+    assert [r.t for r in df.select(tag_tokens("tags").alias("t")).collect()] == [["a", "b", "c"], [], None]
+
+
+def test_times_are_cut_to_microseconds(spark):
+    df = spark.createDataFrame([("2023-03-03T06:30:00.123456789Z",), ("2023-03-03T06:30:00.123456Z",)], "t string")
+    first, second = (r.v for r in df.select(parse_rfc3339("t").alias("v")).collect())
+    assert first == second and first is not None
+
+
+def test_like_reaches_the_last_line_break(spark):
+    df = spark.createDataFrame([("ab\n",), ("ab",)], "t string")
+    assert [r.v for r in df.select(matches_like("t", "a_").alias("v")).collect()] == [False, True]
+
+
+def test_scores_of_a_model_without_positives(spark):
+    rows = [(1, "v", Vectors.dense([1.0])), (2, "w", Vectors.dense([0.2, 0.8]))]
+    df = spark.createDataFrame(rows, ["row_no", "videoId", "probability"])
+    assert [(r.probability, r.prediction) for r in scored(df).collect()] == [(0.0, 0.0), (0.8, 1.0)]
+
+
+@pytest.mark.parametrize("k", [10, 5000])
+def test_every_k_is_cut_before_the_shuffle(spark, k):
+    df = spark.range(100_000).selectExpr("id % 3 AS g", "id AS x")
+    plan = top_k_per_group(df, ["g"], [F.col("x").desc()], k)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_large_k_keeps_that_many_rows(spark):
     rows = [("g", i) for i in range(1500)]
     df = spark.createDataFrame(rows, "g string, x int").repartition(4)
     top = top_k_per_group(df, ["g"], [F.col("x").desc()], 1200, "rank")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 COUNTERS = ["viewCount", "likeCount", "dislikeCount", "favoriteCount", "commentCount"]
 
 # An integer written in decimal with an optional sign and nothing else.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 # A JSON counter: decimal digits only, no sign, spaces or fraction.
-_UNSIGNED_DIGITS = r"^[0-9]+$"
+_UNSIGNED_DIGITS = r"\A[0-9]+\z"
 
 # RFC 3339 with optional fractional seconds and a `Z` or `+hh:mm` offset.
 RFC3339_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -48,14 +48,15 @@ def int64_text(c: str | Column, trim: bool = False) -> Column:
     """
     text = col_of(c)
     if trim:
-        text = F.trim(text)
+        text = F.regexp_replace(text, r"\A\s+|\s+\z", "")
     return F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("bigint"))
 
 
 def parse_rfc3339(c: str | Column) -> Column:
     """RFC 3339 text (with or without fractional seconds, `Z` or an offset) as a UTC
-    instant; anything unparseable gives null."""
-    return F.try_to_timestamp(col_of(c), F.lit(RFC3339_PATTERN))
+    instant, cut to microseconds; anything unparseable gives null."""
+    text = F.regexp_replace(col_of(c), r"(\.[0-9]{6})[0-9]+", "$1")
+    return F.try_to_timestamp(text, F.lit(RFC3339_PATTERN))
 
 
 def parse_utc_time(c: str | Column) -> Column:
@@ -98,7 +99,7 @@ def like_to_regex(pattern: str) -> str:
             out.append(".")
         else:
             out.append("\\Q" + ch + "\\E" if not ch.isalnum() else ch)
-    return "(?s)^" + "".join(out) + "$"
+    return "(?s)\\A" + "".join(out) + "\\z"
 
 
 def matches_like(c: str | Column, pattern: str) -> Column:
@@ -181,9 +182,10 @@ def tag_tokens(tags: str | Column) -> Column:
     """All comma-separated pieces of all elements of a tag list, as one array.
 
     Every comma splits, empty pieces are kept, text is not trimmed or folded.
-    A null list gives null and an empty list an empty array.
+    A null list gives null and an empty list an empty array; null elements give nothing.
     """
-    return F.flatten(F.transform(col_of(tags), lambda t: F.split(t, ",", -1)))
+    present = F.filter(col_of(tags), lambda t: t.isNotNull())
+    return F.flatten(F.transform(present, lambda t: F.split(t, ",", -1)))
 
 
 def md5_unit_interval(key: Column, seed: int) -> Column:

@@ -150,8 +150,9 @@ def top_features(imp: DataFrame, k: int = 20) -> DataFrame:
 
 
 def scored(predictions: DataFrame) -> DataFrame:
-    """row_no, videoId, probability of label 1 and the prediction."""
-    p1 = vector_to_array(F.col("probability"))[1]
+    """row_no, videoId, probability of label 1 and the prediction. A model that never
+    saw label 1 gives it no probability."""
+    p1 = F.coalesce(F.get(vector_to_array(F.col("probability")), F.lit(1)), F.lit(0.0))
     return predictions.select(
         "row_no",
         "videoId",

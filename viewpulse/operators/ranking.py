@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from viewpulse.session import ensure_checkpoint_dir
 
-# Catalyst adds the partial per-task limit up to this k
-# (spark.sql.optimizer.windowGroupLimitThreshold).
-WINDOW_GROUP_LIMIT_MAX_K = 1000
-
 
 def top_k_per_group(
     df: DataFrame,
@@ -32,16 +28,15 @@ def top_k_per_group(
     rank_col: str | None = None,
 ) -> DataFrame:
     """The first ``k`` rows of each group in the given order (ties by position in
-    ``order_cols``); with ``rank_col`` the 1-based position is kept as an int."""
+    ``order_cols``); with ``rank_col`` the 1-based position is kept as an int.
+
+    Each task keeps its own first ``k`` rows of a group before the shuffle, for ``k`` up
+    to ``spark.sql.optimizer.windowGroupLimitThreshold``."""
     if k < 1:
         raise ValueError("k must be positive")
     name = rank_col or "_rank"
-    if k > WINDOW_GROUP_LIMIT_MAX_K:
-        ranked = rank_in_groups(df, group_cols, order_cols, name)
-        out = ranked.where(F.col(name) <= k)
-    else:
-        window = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        out = df.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
+    window = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    out = df.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
     return out if rank_col else out.drop(name)
 
 

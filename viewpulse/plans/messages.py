@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators import messages as Ms
-from viewpulse.sources.tables import read_table, spread_for_cpu
+from viewpulse.sources.tables import read_table
 
 
 def publish_video_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,7 +31,7 @@ def publish_to_broker(messages: DataFrame, servers: str) -> None:
 
 def quarantine_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored topic message the loaders refuse, with the reason."""
-    messages = spread_for_cpu(read_table(spark, tables, "topic_messages"), "partition_no", "msg_offset")
+    messages = read_table(spark, tables, "topic_messages")
     return Ms.refused(Ms.with_parsed(messages))
 
 

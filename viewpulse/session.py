@@ -8,11 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution (partition coalescing, skew-join
-# splitting, runtime broadcast of small sides) and UTC session time.
+# splitting, runtime broadcast of small sides), leaderboards cut before the shuffle
+# also for a large k, the last of repeated JSON keys, and UTC session time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 

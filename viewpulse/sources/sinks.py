@@ -119,14 +119,19 @@ def write_together(spark: SparkSession, outputs: dict[str, tuple[DataFrame, Sequ
     """Write several single-file CSV reports so that either all appear or none.
 
     Reports are written into a staging folder beside ``path`` that is moved into
-    place with one rename after the last write succeeds.
+    place with one rename after the last write succeeds, and removed if one fails.
     """
     if path_exists(spark, path):
         raise FileExistsError(path)
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    for name, (frame, order_by) in outputs.items():
-        write_single_csv(frame, f"{staging}/{name}", order_by)
-    rename(spark, staging, path)
+    try:
+        for name, (frame, order_by) in outputs.items():
+            write_single_csv(frame, f"{staging}/{name}", order_by)
+        rename(spark, staging, path)
+    except Exception:
+        fs, made = _fs(spark, staging)
+        fs.delete(made, True)
+        raise
 
 
 # Versioned tables --------------------------------------------------------------

@@ -22,20 +22,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def spread_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work (JSON parsing).
-
-    A small table stored as one row group scans as one task, however many cores
-    there are; then hashing the rows on ``keys`` into one partition per core is
-    cheaper than parsing in one task. Large inputs already scan as many
-    partitions and are left alone, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
     """Register stored tables as temporary views named after them, so they can be
     queried with ``spark.sql``; returns the names registered."""

@@ -39,32 +39,11 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables)
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new query's streaming state: the session's shuffle
-    partitions, but at most two per core, since every micro-batch opens every state
-    partition. A restarted query keeps the number its checkpoint recorded."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
-def run_available(stream_writer, checkpoint: str, spark: SparkSession | None = None) -> StreamingQuery:
+def run_available(stream_writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now in one or more batches, then stop; a rerun
-    with the same checkpoint resumes where the last run stopped. With ``spark``,
-    the query's state is sized by ``state_partitions``."""
-    writer = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if spark is None:
-        query = writer.start()
-    else:
-        key = "spark.sql.shuffle.partitions"
-        previous = spark.conf.get(key, None)
-        spark.conf.set(key, str(state_partitions(spark)))
-        try:
-            query = writer.start()
-        finally:
-            if previous is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, previous)
+    with the same checkpoint resumes where the last run stopped. A new query's state
+    has as many partitions as the session's shuffles, and keeps that number."""
+    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
