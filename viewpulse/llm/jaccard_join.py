@@ -116,25 +116,26 @@ def verified(pairs: DataFrame, table: DataFrame, words: int, percent: int) -> Da
     return likely.select("a", "b").join(texts("a"), "a").join(texts("b"), "b").mapInPandas(decide, "a bigint, b bigint")
 
 
-def across_groups(docs: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+def across_groups(docs: DataFrame, shared: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in different groups that share a first shingle.
 
-    Documents of one group with the same size and first shingles are one cell. Cells
-    are paired and filtered, and only then expand into their members.
+    Documents of one group with the same size and first shingles, hence the same
+    ``leader``, are one cell. ``shared`` has the shingles that a leader has in common
+    with another one. Cells are paired and filtered, and only then expand into their
+    members.
     """
     placed = docs.join(grouped, docs["id"] == grouped["node"], "left").withColumn("group", F.coalesce("component", "id"))
-    cells = placed.groupBy("prefix", "group").agg(F.min("id").alias("cell"), F.first("n").alias("n"), F.first("first").alias("first"))
-    index = cells.select("cell", "group", "n", F.explode("first").alias("shingle"))
+    cells = placed.groupBy("leader", "group").agg(F.min("id").alias("cell"), F.first("n").alias("n"))
+    index = cells.join(shared.select(F.col("id").alias("leader"), "shingle"), "leader")
     mixed = index.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    shared = index.join(mixed.select("shingle"), "shingle")
-    a, b = shared.alias("a"), shared.alias("b")
+    open_index = index.join(mixed.select("shingle"), "shingle")
+    a, b = open_index.alias("a"), open_index.alias("b")
     sizes = _similar_sizes(F.col("a.n"), F.col("b.n"), percent)
-    pairs = (
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group")) & sizes)
-        .select(F.col("a.cell").alias("cell_a"), F.col("b.cell").alias("cell_b"))
-        .distinct()
-    )
-    members = placed.join(cells.select("prefix", "group", "cell"), ["prefix", "group"]).select("cell", "id")
+    apart, ends = F.col("a.group") < F.col("b.group"), [F.col("a.cell").alias("cell_a"), F.col("b.cell").alias("cell_b")]
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & sizes).select(*ends)
+    a, b = cells.alias("a"), cells.alias("b")
+    pairs = pairs.unionByName(a.join(b, (F.col("a.leader") == F.col("b.leader")) & apart).select(*ends)).distinct()
+    members = placed.join(cells.select("leader", "group", "cell"), ["leader", "group"]).select("cell", "id")
     for side in "ab":
         pairs = pairs.join(members.select(F.col("cell").alias(f"cell_{side}"), F.col("id").alias(side)), f"cell_{side}")
     return pairs.select("a", "b")
@@ -162,11 +163,12 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     members = alone.select("id", "n", "first", prefix).join(same, "prefix")
     index = members.where("id = leader").select("id", F.explode("first").alias("shingle"))
     least = index.groupBy("shingle").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    stars = index.join(least, "shingle").select(F.col("least").alias("a"), F.col("id").alias("b"))
+    shared = index.join(least, "shingle").select("id", "shingle", "least").checkpoint()
+    stars = shared.select(F.col("least").alias("a"), F.col("id").alias("b"))
     inside = members.select(F.col("leader").alias("a"), F.col("id").alias("b"))
     near = verified(stars.unionByName(inside).where("a != b").distinct(), table, words, percent)
     grouped = components(near)
-    links = verified(across_groups(alone.select("id", "n", "first", prefix), grouped, percent), table, words, percent)
+    links = verified(across_groups(members.select("id", "n", "leader"), shared, grouped, percent), table, words, percent)
     links = links.unionByName(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = components(links)
     nodes = table.select("id", "n", "content").join(contents, "content", "left")
