@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm import superkmers
-from viewpulse.llm.words import BASE, encoded, mix, pieces, powers
+from viewpulse.llm.words import BASE, BLOCK, INVERSE, digit_sums, encoded, mix, pieces, powers
 
 WINDOW = 200
 PART = 32  # bytes of a minimiser
@@ -31,12 +31,15 @@ RANK = np.uint64(21)  # bits of a rank or position in a shard
 
 def prints(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive bytes."""
-    if len(data) < length:
-        return np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(len(data), BASE), out=sums[1:])
-    count = len(data) - length + 1
-    return mix((sums[length:] - sums[:count]) * powers(count, pow(BASE, -1, 1 << 64)))
+    count = max(0, len(data) - length + 1)
+    found = np.empty(count, np.uint64)
+    block = min(BLOCK, count)
+    up, down = powers(block + length - 1, BASE), powers(block, INVERSE)
+    for at in range(0, count, BLOCK):
+        sums = digit_sums(data[at : at + block + length - 1], up)
+        n = len(sums) - length
+        found[at : at + n] = (sums[length:] - sums[:n]) * down[:n]
+    return mix(found)
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:

@@ -8,6 +8,7 @@ word hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK = 4 << 20  # bytes of text handled together; one longer text is handled alone
+BLOCK = 1 << 18  # bytes hashed together, so that 64-bit copies of the text stay small
 BASE = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(BASE, -1, 1 << 64)
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -64,7 +67,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+@lru_cache(maxsize=2)
 def powers(n: int, base: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``; shared, so not to be changed."""
     p = np.full(n, base, np.uint64)
     p[:1] = 1
     return np.multiply.accumulate(p)
@@ -88,13 +93,34 @@ def split_words(texts: list[bytes], lower: bool = False, trim: bool = False) ->
         start, end = start[start < end], end[start < end]
     after = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
     first = np.concatenate([[0], np.searchsorted(start, after)]).astype(np.int64)
-    if not len(start):
-        return Words(data, start, end, first, np.zeros(0, np.uint64))
-    # a word's hash: its bytes as digits, counted from the word's own first byte
+    return Words(data, start, end, first, _hashes(data, start, end))
+
+
+def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of every word: its bytes as digits, counted from the word's own first byte."""
+    found, at = np.empty(len(start), np.uint64), 0
+    up, down = powers(BLOCK, BASE), powers(BLOCK, INVERSE)
+    while at < len(start):
+        begin = start[at]
+        stop = max(at + 1, int(np.searchsorted(end, begin + BLOCK, "right")))
+        size = int(end[stop - 1] - begin)
+        if size > len(up):  # a single word
+            up, down = powers(size, BASE), powers(size, INVERSE)
+        sums = digit_sums(data[begin : begin + size], up)
+        low, high = start[at:stop] - begin, end[at:stop] - begin
+        found[at:stop] = (sums[high] - sums[low]) * down[low]
+        at = stop
+    return mix(found)
+
+
+def digit_sums(data: np.ndarray, up: np.ndarray) -> np.ndarray:
+    """Running sums of the bytes as digits, from 0 on."""
+    digits = data.astype(np.uint64)
+    digits += np.uint64(1)
+    digits *= up[: len(data)]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(len(data), BASE), out=sums[1:])
-    inverse = powers(len(data), pow(BASE, -1, 1 << 64))
-    return Words(data, start, end, first, mix((sums[end] - sums[start]) * inverse[start]))
+    np.cumsum(digits, out=sums[1:])
+    return sums
 
 
 def sequences(hashes: np.ndarray, n: int) -> np.ndarray:
