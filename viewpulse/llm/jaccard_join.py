@@ -28,7 +28,7 @@ from viewpulse.session import ensure_checkpoint_dir, run_folder
 
 WORDS = 4
 PERCENT = 85
-SKETCH = 512  # bits of the difference sketch
+SKETCH = 512  # bits of the difference sketch, more for documents with more shingles
 SCHEMA = pa.schema(
     [
         ("id", pa.int64()),
@@ -51,9 +51,11 @@ def first_shingles(shingles: np.ndarray, frequent: np.ndarray, percent: int) ->
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parities of the numbers of shingles in ``SKETCH`` classes. Two sketches differ in
-    at most as many bits as their sets do in shingles."""
-    odd = np.bincount((shingles % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) % 2
+    """Parities of the numbers of shingles in as many classes, rounded up to a power of
+    two, as there are shingles. Two sketches of one length differ in at most as many bits
+    as their sets do in shingles."""
+    bits = max(SKETCH, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -89,14 +91,32 @@ def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _differences(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ. One of twice the other's length is folded;
+    still longer ones aren't compared and give 0."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    length = F.least(F.size(a), F.size(b))
+    folded = lambda s: F.zip_with(F.slice(s, 1, length), F.slice(s, length + 1, length), xor)
+    a, b, longest = *(F.when(F.size(s) == length, s).otherwise(folded(s)) for s in (a, b)), F.greatest(F.size(a), F.size(b))
+    count = F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda total, x: total + F.bit_count(x))
+    return F.when(longest <= 2 * length, count).otherwise(0)
+
+
 def verified(pairs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
+    """The pairs (``a``, ``b``) whose sets are similar enough.
+
+    Pairs that sizes and sketches leave are written first, so that Spark knows how many
+    there are when it joins them with the texts; only texts of such pairs are shuffled.
+    """
     outline = lambda s: table.select(F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"sketch{s}"))
-    texts = lambda s: table.select(F.col("id").alias(s), F.col("packed").alias(f"packed{s}"))
-    differ = sum(F.bit_count(F.col("sketcha")[i].bitwiseXOR(F.col("sketchb")[i])) for i in range(SKETCH // 64))
     # sets with x shingles in common differ in na + nb - 2x; similar ones have x >= p (na + nb) / (100 + p)
-    possible = differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)
-    likely = pairs.join(outline("a"), "a").join(outline("b"), "b").where(_similar_sizes(F.col("na"), F.col("nb"), percent) & possible)
+    possible = _differences(F.col("sketcha"), F.col("sketchb")) * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)
+    likely = pairs.join(outline("a"), "a").join(outline("b"), "b").where(_similar_sizes(F.col("na"), F.col("nb"), percent)).where(possible)
+    folder = run_folder(table.sparkSession, "similar_pairs")
+    likely.select("a", "b").write.parquet(folder)
+    likely = table.sparkSession.read.parquet(folder)
+    used = table.join(likely.select(F.explode(F.array("a", "b")).alias("id")), "id", "left_semi")
+    texts = lambda s: used.select(F.col("id").alias(s), F.col("packed").alias(f"packed{s}"))
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets: dict[int, np.ndarray] = {}
@@ -113,7 +133,7 @@ def verified(pairs: DataFrame, table: DataFrame, words: int, percent: int) -> Da
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.loc[keep, ["a", "b"]]
 
-    return likely.select("a", "b").join(texts("a"), "a").join(texts("b"), "b").mapInPandas(decide, "a bigint, b bigint")
+    return likely.join(texts("a"), "a").join(texts("b"), "b").mapInPandas(decide, "a bigint, b bigint")
 
 
 def across_groups(docs: DataFrame, shared: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
@@ -155,13 +175,12 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     ensure_checkpoint_dir(spark)
     folder = run_folder(spark, "similar_groups")
     described(superkmers.keyed(docs), words, percent).write.parquet(folder)
-    table = spark.read.parquet(folder)
+    table = spark.read.parquet(folder).withColumn("prefix", F.xxhash64("n", "first"))
     contents = table.where("n > 0").groupBy("content").agg(F.min("id").alias("node"))
     alone = table.join(contents.select("content", F.col("node").alias("id")), ["content", "id"], "left_semi")
-    prefix = F.xxhash64("n", "first").alias("prefix")
-    same = alone.groupBy(prefix).agg(F.min("id").alias("leader"))
-    members = alone.select("id", "n", "first", prefix).join(same, "prefix")
-    index = members.where("id = leader").select("id", F.explode("first").alias("shingle"))
+    same = alone.groupBy("prefix").agg(F.min("id").alias("leader"))
+    members = alone.select("id", "n", "prefix").join(same, "prefix")
+    index = table.join(same.select(F.col("leader").alias("id")), "id", "left_semi").select("id", F.explode("first").alias("shingle"))
     least = index.groupBy("shingle").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     shared = index.join(least, "shingle").select("id", "shingle", "least").checkpoint()
     stars = shared.select(F.col("least").alias("a"), F.col("id").alias("b"))
