@@ -97,3 +97,18 @@ def test_no_documents(docs):
     assert substring_dedup.remove_repeats(none).count() == 0
     assert suffix_dedup.remove_repeats(none).count() == 0
     assert jaccard_join.similar_groups(none).count() == 0
+
+
+def test_sketches_never_differ_in_more_bits_than_sets(spark):
+    draw = np.random.default_rng(3)
+    pairs = []
+    for size, other in ((0, 0), (1, 3), (400, 500), (510, 514), (1000, 1030), (5000, 5000), (600, 3000)):
+        pool = draw.integers(0, 1 << 63, size + other, np.uint64)
+        for shared in (0, min(size, other) // 2, min(size, other)):
+            a, b = pool[:size], pool[size - shared : size - shared + other]
+            apart = size + other - 2 * shared
+            pairs.append((jaccard_join.sketch(a).tolist(), jaccard_join.sketch(b).tolist(), apart))
+    frame = spark.createDataFrame(pairs, "a array<bigint>, b array<bigint>, apart int")
+    found = frame.select(jaccard_join._differences(frame["a"], frame["b"]).alias("bits"), "apart").collect()
+    assert all(r.bits <= r.apart for r in found)
+    assert max(r.bits for r in found) > 2000
