@@ -28,6 +28,7 @@ from viewpulse.session import ensure_checkpoint_dir, run_folder
 
 WORDS = 4
 PERCENT = 85
+PARTS = 16  # tasks that share the copies of one text
 SKETCH = 512  # bits of the difference sketch, more for documents with more shingles
 SCHEMA = pa.schema(
     [
@@ -176,7 +177,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     folder = run_folder(spark, "similar_groups")
     described(superkmers.keyed(docs), words, percent).write.parquet(folder)
     table = spark.read.parquet(folder).withColumn("prefix", F.xxhash64("n", "first"))
-    contents = table.where("n > 0").groupBy("content").agg(F.min("id").alias("node"))
+    contents = table.where("n > 0").groupBy("content").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     alone = table.join(contents.select("content", F.col("node").alias("id")), ["content", "id"], "left_semi")
     same = alone.groupBy("prefix").agg(F.min("id").alias("leader"))
     members = alone.select("id", "n", "prefix").join(same, "prefix")
@@ -190,8 +191,10 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     links = verified(across_groups(members.select("id", "n", "leader"), shared, grouped, percent), table, words, percent)
     links = links.unionByName(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = components(links)
-    nodes = table.select("id", "n", "content").join(contents, "content", "left")
-    result = nodes.join(final, "node", "left").select("id", "n", F.coalesce("component", "node", "id").alias("component"))
+    copied = contents.where("copies > 1").select("content", "node", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    placed = table.select("id", "n", "content", F.pmod(F.hash("id"), F.lit(PARTS)).alias("part"))
+    nodes = placed.join(copied, ["content", "part"], "left").withColumn("node", F.coalesce("node", "id"))
+    result = nodes.join(final, "node", "left").select("id", "n", F.coalesce("component", "node").alias("component"))
     return result.select(_id("id").alias("doc_id"), F.col("n").alias("n_shingles"), _id("component").alias("component_id"))
 
 
