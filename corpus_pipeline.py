@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm import decontamination, jaccard_join, packing, substring_dedup, toxicity
@@ -31,19 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; other texts stay as they
     are, and a document of which nothing is left goes."""
-    changed = substring_dedup.remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("changed_id"), "kept").distinct()
-    joined = docs.join(changed, docs["doc_id"] == changed["changed_id"], "left")
-    text = F.when(F.col("changed_id").isNull(), docs["text"]).otherwise(F.col("kept"))
-    columns = [_revised(docs, c, text) for c in docs.columns]
-    return joined.where("changed_id IS NULL OR kept != ''").select(*columns)
-
-
-def _revised(docs: DataFrame, column: str, text: Column) -> Column:
-    if column == "text":
-        return text.alias("text")
-    if column == "n_chars":
-        return F.when(F.col("changed_id").isNull(), docs["n_chars"]).otherwise(F.length("kept")).alias("n_chars")
-    return docs[column]
+    kept = substring_dedup.cut_repeats(docs)
+    return kept.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars")) if "n_chars" in docs.columns else kept
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,6 +32,20 @@ def test_words_of_earlier_documents_are_removed(docs, texts):
     assert Counter(found) == Counter(expected)
 
 
+def test_texts_are_cut_and_other_columns_stay(docs):
+    kept = Counter()
+    for row in substring_dedup.remove_repeats(docs).where("n_removed > 0 AND kept != ''").collect():
+        kept[row.doc_id, row.kept] += 1
+    lost = {r.doc_id for r in substring_dedup.remove_repeats(docs).where("n_removed > 0").collect()}
+    same = Counter((r.doc_id, r.text) for r in docs.collect() if r.doc_id not in lost)
+    found = substring_dedup.cut_repeats(docs)
+    assert found.schema == docs.schema
+    rows = found.collect()
+    assert Counter((r.doc_id, r.text) for r in rows) == kept + same
+    assert {(r.score, r.component_id, r.n, r.word) for r in rows} == {(None, None, 7, "x")}
+    assert 7 in lost and 7 not in {r.doc_id for r in rows}
+
+
 def test_repeated_strings_are_removed(docs, texts):
     data = [(i, (t or "").encode()) for i, t in texts]
     count = Counter(b[k : k + 200] for _, b in data for k in range(len(b) - 199))

@@ -96,15 +96,11 @@ def _settle(group: pd.DataFrame) -> pd.DataFrame:
     return superkmers.by_document(*np.concatenate([*known, *found]).T)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept`` of every document.
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """Runs of windows that an earlier document has, as ``id``, ``mark`` and ``runs``.
 
-    A word is removed if 13 consecutive words around it also start in a document with a
-    smaller id. ``kept`` holds the other words, joined by one space. A null id comes
-    before all others; rows with equal ids don't remove words from each other. A null
-    text counts as empty, and other columns are ignored.
+    ``docs`` has the columns of ``superkmers.keyed``.
     """
-    docs = superkmers.keyed(docs)
     buckets, frequent = superkmers.bucket_count(docs), superkmers.frequent_parts(docs, _minimisers)
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,29 +108,63 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for piece in pieces(batches):
             yield pa.RecordBatch.from_pandas(_ship(piece, frequent, buckets), schema, preserve_index=False)
 
-    found = (
+    return (
         docs.mapInArrow(ship, "bucket bigint, about binary, words binary")
         .groupBy("bucket")
         .applyInPandas(_settle, "id bigint, mark bigint, runs binary")
     )
 
+
+def without_runs(text: bytes, removed: list[bytes] | None) -> tuple[int, int, bytes]:
+    """How many words a text has and loses, and the others, joined by one space."""
+    words = text.split()
+    gone = superkmers.removed_flags(removed, len(words), WINDOW)
+    kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if gone.any() else words
+    return len(words), int(gone.sum()), b" ".join(kept)
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept`` of every document.
+
+    A word is removed if 13 consecutive words around it also start in a document with a
+    smaller id. ``kept`` holds the other words, joined by one space. A null id comes
+    before all others; rows with equal ids don't remove words from each other. A null
+    text counts as empty, and other columns are ignored.
+    """
+    docs = superkmers.keyed(docs)
+
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for data, removed in zip(batch["packed"], batch["removed"], strict=True):
-                words = zstandard.decompress(data).split()
-                gone = superkmers.removed_flags(removed, len(words), WINDOW)
-                kept = b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g] if gone.any() else words)
-                rows.append((len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()))
+                n_words, n_removed, kept = without_runs(zstandard.decompress(data), removed)
+                rows.append((n_words, n_removed, hashlib.sha256(kept).hexdigest(), kept.decode()))
             out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "kept"])
             out.insert(0, "id", batch["id"].to_numpy())
             yield out
 
     fields = "id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept string"
-    result = superkmers.with_removals(docs, found).select("id", "packed", "removed").mapInPandas(keep, fields)
+    result = superkmers.with_removals(docs, find_repeats(docs)).select("id", "packed", "removed").mapInPandas(keep, fields)
     return result.select(F.when(F.col("id") != F.lit(superkmers.NO_ID), F.col("id")).alias("doc_id"), "n_words", "n_removed", "kept_sha256", "kept")
 
 
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with the words that ``remove_repeats`` keeps as the text of every document
+    that loses some. Other texts and all other columns stay as they are; a document of
+    which nothing is left goes.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
+        both = zip(texts, removed, strict=True)
+        return pd.Series([None if r is None else without_runs(t.encode(), r)[2].decode() for t, r in both], dtype=object)
+
+    found = superkmers.merged(find_repeats(superkmers.keyed(docs)))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *superkmers.keys()).join(found, ["id", "mark"], "left")
+    rows = rows.select("row", cut("row.text", "removed").alias("kept")).where("kept IS NULL OR kept != ''")
+    return rows.select(*[F.coalesce("kept", "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``remove_repeats`` over the whole documents table, without the kept texts."""
     return remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("kept")

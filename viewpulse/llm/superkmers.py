@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLACE = np.uint64((1 << 24) - 1)  # bits that hold a position, so that the leftmost of equal parts wins
@@ -48,11 +48,14 @@ def runs(flags: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
+    """The text, null as empty, and the ``keys`` of every document."""
+    return docs.select(*keys(), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def keys() -> list[Column]:
     """``id`` and ``mark`` (a hash of the text) tell documents apart, also repeated ids."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text")
-    )
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("mark")]
 
 
 def frequent_parts(docs: DataFrame, parts_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
@@ -101,8 +104,12 @@ def with_removals(docs: DataFrame, found: DataFrame) -> DataFrame:
             texts = [press.compress(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["mark"], pa.array(texts, pa.binary())], ["id", "mark", "packed"])
 
-    merged = found.groupBy("id", "mark").agg(F.collect_list("runs").alias("removed"))
-    return docs.mapInArrow(squeeze, "id bigint, mark bigint, packed binary").join(merged, ["id", "mark"], "left")
+    return docs.mapInArrow(squeeze, "id bigint, mark bigint, packed binary").join(merged(found), ["id", "mark"], "left")
+
+
+def merged(found: DataFrame) -> DataFrame:
+    """All runs found in a document, as one list ``removed``."""
+    return found.groupBy("id", "mark").agg(F.collect_list("runs").alias("removed"))
 
 
 def removed_flags(lists: list[bytes] | None, size: int, window: int) -> np.ndarray:
