@@ -79,7 +79,8 @@ def brute_force_windows(pdf: pd.DataFrame) -> set:
     return {(k[0], k[1], v[0], v[1]) for k, v in out.items()}
 
 
-def test_window_counts_stream_matches_brute_force_after_restart(spark, sf001):
+def test_window_counts_stream_matches_brute_force_after_restart(spark, sf001, monkeypatch):
+    monkeypatch.setattr(S, "OFFSETS", 7)  # many ranges of offsets in the few messages
     tables, files = split_table(spark, sf001, "topic_messages", 2, "msg_offset")
     work = tempfile.mkdtemp(prefix="viewpulse-work-")
     add_file(tables, "topic_messages", files[0], 0)

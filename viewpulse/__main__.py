@@ -4,7 +4,7 @@
         --tables s3://bucket/tables --out s3://bucket/out/top_viewed --format csv
 
 ``--list`` prints the job names. The result is written as Parquet (default), a
-single headed CSV file, or JSON Lines; the write fails if ``--out`` exists.
+folder of headed CSV files, or JSON Lines; the write fails if ``--out`` exists.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def write(df: DataFrame, out: str, fmt: str) -> None:
     if fmt == "csv":
-        sinks.write_single_csv(df, out)
+        sinks.write_csv(df, out)
     elif fmt == "json":
         sinks.write_json_lines(df, out)
     else:

@@ -6,10 +6,9 @@ description, channel title, category and publish time seen in the training rows.
 Null or unseen values encode as all zeros. The split is a seeded hash of the
 video id, so it does not depend on partitioning.
 
-Vocabularies are fitted on training rows only. They live on the driver inside the
-fitted ``StringIndexerModel``; ``max_levels`` bounds them by keeping each column's
-most frequent training values (chosen by a Spark aggregation), so the feature
-count stays bounded on very large inputs.
+Encoders and forest are fitted on at most about ``max_fit_rows`` training rows. This
+also bounds the vocabularies, which live on the driver inside the fitted
+``StringIndexerModel``, and the list of features. Every row is scored.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ class ForestSettings:
     feature_subset: str = "all"
     split_seed: int = 1
     test_share: float = 0.25
-    max_levels: int | None = None
+    max_fit_rows: int = 200_000
 
 
 # Level values carry this prefix inside the pipeline: MLlib attribute names may not
@@ -67,20 +66,11 @@ def model_frame(typed_labelled: DataFrame, split_col) -> DataFrame:
     )
 
 
-def _cap_levels(frame: DataFrame, train: DataFrame, max_levels: int) -> DataFrame:
-    """Null out values that are not among a column's ``max_levels`` most frequent
-    training values, so they encode as zeros."""
-    out = frame
-    for c in LEVEL_COLUMNS:
-        col = f"{c}_level"
-        counts = train.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-        kept = top_k_per_group(
-            counts.withColumn("_g", F.lit(c)), ["_g"], [F.col("_n").desc(), F.col(col).asc()], max_levels
-        ).select(F.col(col).alias("_keep"))
-        out = out.join(kept, out[col] == kept["_keep"], "left").withColumn(
-            col, F.when(F.col("_keep").isNotNull(), F.col(col))
-        ).drop("_keep")
-    return out
+def fitting_rows(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """About ``max_rows`` of the training rows, or all if there are fewer, chosen by a
+    seeded hash of the row."""
+    share = (max_rows << 32) // max(1, train.count())
+    return train.where(F.pmod(F.xxhash64(F.lit(seed), "videoId", "row_no"), F.lit(1 << 32)) < share)
 
 
 def build_pipeline(settings: ForestSettings) -> Pipeline:
@@ -123,11 +113,9 @@ class TrainedModel:
 
 
 def train(frame: DataFrame, settings: ForestSettings) -> TrainedModel:
-    train_rows = frame.where(F.col("split") == "train")
-    if settings.max_levels:
-        frame = _cap_levels(frame, train_rows, settings.max_levels)
-        train_rows = frame.where(F.col("split") == "train")
-    model = build_pipeline(settings).fit(train_rows)
+    rows = fitting_rows(frame.where(F.col("split") == "train"), settings.max_fit_rows, settings.split_seed).persist()
+    model = build_pipeline(settings).fit(rows)
+    rows.unpersist()
     return TrainedModel(model, frame, model.transform(frame))
 
 

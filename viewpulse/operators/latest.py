@@ -14,40 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(
+def latest_per_key(
     df: DataFrame,
     key_cols: Sequence[str],
     order_cols: Sequence[Column | str],
     value_cols: Sequence[str],
-    agg,
 ) -> DataFrame:
+    """One row per key: the values of the row greatest in ``order_cols``."""
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     packed = F.struct(
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
         *[F.col(v).alias(v) for v in value_cols],
     )
-    chosen = df.groupBy(*key_cols).agg(agg(packed).alias("_chosen"))
+    chosen = df.groupBy(*key_cols).agg(F.max(packed).alias("_chosen"))
     return chosen.select(*key_cols, *[F.col("_chosen")[v].alias(v) for v in value_cols])
 
 
-def latest_per_key(
-    df: DataFrame,
-    key_cols: Sequence[str],
-    order_cols: Sequence[Column | str],
-    value_cols: Sequence[str],
-) -> DataFrame:
-    """One row per key: the values of the row greatest in ``order_cols``."""
-    return _pick(df, key_cols, order_cols, value_cols, F.max)
-
-
-def earliest_per_key(
-    df: DataFrame,
-    key_cols: Sequence[str],
-    order_cols: Sequence[Column | str],
-    value_cols: Sequence[str],
-) -> DataFrame:
-    """One row per key: the values of the row least in ``order_cols``."""
-    return _pick(df, key_cols, order_cols, value_cols, F.min)
+def call_order() -> Column:
+    """One number that orders stored calls by fetch time, then by response id, nulls
+    lowest. Spark keeps it and numbers chosen by it (``max_by``, ``min_by``) in a hash
+    table, so the calls needn't be sorted."""
+    time = F.coalesce(F.unix_micros("fetched_at"), F.lit(-(10**17))).cast("decimal(18,0)")
+    return (time * F.lit(str(2**64)).cast("decimal(20,0)") + F.coalesce("response_id", F.lit(-(2**63)))).cast("decimal(38,0)")
 
 
 def upsert(base: DataFrame, updates: DataFrame, key_cols: Sequence[str]) -> DataFrame:

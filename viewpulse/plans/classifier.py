@@ -36,8 +36,7 @@ def fit_top_video_model(
     spark: SparkSession, tables: str, settings: Mdl.ForestSettings | None = None
 ) -> Mdl.TrainedModel:
     settings = settings or Mdl.ForestSettings()
-    frame = training_frame(spark, tables, settings).persist()
-    return Mdl.train(frame, settings)
+    return Mdl.train(training_frame(spark, tables, settings), settings)
 
 
 def fit_from_export(
@@ -45,7 +44,7 @@ def fit_from_export(
 ) -> Mdl.TrainedModel:
     """Train from the CSV export, read as text columns."""
     settings = settings or Mdl.ForestSettings()
-    return Mdl.train(frame_of(read_model_export(spark, export_csv), top, settings).persist(), settings)
+    return Mdl.train(frame_of(read_model_export(spark, export_csv), top, settings), settings)
 
 
 def run_top_video_model(
@@ -61,9 +60,7 @@ def run_top_video_model(
     reports["top_features"] = Mdl.top_features(Mdl.importances(spark, trained.model))
     for name, df in reports.items():
         sinks.write_single_csv(df, f"{out_dir}/{name}", mode="overwrite")
-    results = {name: df.collect() for name, df in reports.items()}
-    trained.frame.unpersist()
-    return results
+    return {name: df.collect() for name, df in reports.items()}
 
 
 def top_video_model(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import COUNTERS
 from viewpulse.functions.sql import naive_utc
-from viewpulse.operators.latest import earliest_per_key, latest_per_key, upsert
+from viewpulse.operators.latest import call_order, latest_per_key, upsert
 from viewpulse.operators.responses import (
     category_titles,
     complete_statistics,
@@ -59,8 +59,14 @@ def statistics_of_hits(search_responses: DataFrame, detail_responses: DataFrame)
 
 
 def normalized_statistics(search_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
-    stats = statistics_of_hits(search_responses, detail_responses)
-    return stats.where(F.col("fetched") & complete_statistics()).select("videoId", *COUNTERS)
+    newest = _newest_numbers(detail_summary(detail_responses), COUNTERS).where(complete_statistics())
+    return hit_video_ids(search_responses).join(newest, "videoId").select("videoId", *COUNTERS)
+
+
+def _newest_numbers(summary: DataFrame, columns: list[str]) -> DataFrame:
+    """Number or time ``columns`` of each video's newest call."""
+    calls = summary.select("videoId", *columns, call_order().alias("call"))
+    return calls.groupBy("videoId").agg(*[F.max_by(c, "call").alias(c) for c in columns])
 
 
 def rejected(search_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
@@ -82,9 +88,7 @@ def complete_fetches(detail_responses: DataFrame) -> DataFrame:
 
 
 def newest_complete_statistics(detail_responses: DataFrame) -> DataFrame:
-    return latest_per_key(
-        complete_fetches(detail_responses), ["videoId"], ["fetched_at", "response_id"], ["fetched_at", *COUNTERS]
-    )
+    return _newest_numbers(complete_fetches(detail_responses), ["fetched_at", *COUNTERS])
 
 
 def deduplicated_videos(videos: DataFrame) -> DataFrame:
@@ -171,25 +175,17 @@ def latest_statistics(spark: SparkSession, tables: str) -> DataFrame:
 
 def views_growth(spark: SparkSession, tables: str) -> DataFrame:
     """Views gained by each video between its first and last complete detail call."""
-    fetches = complete_fetches(_details(spark, tables))
-    order = ["fetched_at", "response_id"]
-    first = earliest_per_key(fetches, ["videoId"], order, ["fetched_at", "viewCount"]).select(
-        "videoId", F.col("fetched_at").alias("first_fetched"), F.col("viewCount").alias("first_views")
-    )
-    last = latest_per_key(fetches, ["videoId"], order, ["fetched_at", "viewCount"]).select(
-        "videoId", F.col("fetched_at").alias("last_fetched"), F.col("viewCount").alias("last_views")
+    fetches = complete_fetches(_details(spark, tables)).select(
+        "videoId", "fetched_at", "viewCount", call_order().alias("call")
     )
-    n = fetches.groupBy("videoId").agg(F.count(F.lit(1)).alias("fetches"))
-    out = n.join(first, "videoId").join(last, "videoId")
-    return out.select(
-        "videoId",
-        "fetches",
-        "first_fetched",
-        "last_fetched",
-        "first_views",
-        "last_views",
-        (F.col("last_views") - F.col("first_views")).alias("growth"),
+    out = fetches.where("videoId IS NOT NULL").groupBy("videoId").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min_by("fetched_at", "call").alias("first_fetched"),
+        F.max_by("fetched_at", "call").alias("last_fetched"),
+        F.min_by("viewCount", "call").alias("first_views"),
+        F.max_by("viewCount", "call").alias("last_views"),
     )
+    return out.withColumn("growth", F.col("last_views") - F.col("first_views"))
 
 
 def category_growth(spark: SparkSession, tables: str) -> DataFrame:

@@ -137,13 +137,15 @@ def category_averages(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_by_views(spark: SparkSession, tables: str) -> DataFrame:
     """Every joined row numbered within its category by views, with no cut."""
-    ranked = rank_in_groups(_joined(spark, tables), ["category"], by_views(), "rank")
+    rows = _joined(spark, tables).select(*LEADERBOARD_COLUMNS)
+    ranked = rank_in_groups(rows, ["category"], by_views(), "rank")
     return ranked.select("category", "rank", "videoId", "viewCount", "likeCount")
 
 
 def rank_by_likes(spark: SparkSession, tables: str) -> DataFrame:
     """Every joined row numbered within its category by likes, with no cut."""
-    ranked = rank_in_groups(_joined(spark, tables), ["category"], by_likes(), "rank")
+    rows = _joined(spark, tables).select(*LEADERBOARD_COLUMNS)
+    ranked = rank_in_groups(rows, ["category"], by_likes(), "rank")
     return ranked.select("category", "rank", "videoId", "viewCount", "likeCount")
 
 
@@ -226,14 +228,26 @@ def category_reports(spark: SparkSession, tables: str, out_dir: str | None = Non
     """Entry job: join once, write the five category reports, return their sizes.
 
     The joined view is written once to a run folder under ``spark.checkpoint.dir``
-    and every report reads it back, so the join runs once. The reports are written into a staging folder and
-    moved into ``out_dir`` together, so a failed write leaves no partial output.
+    and every report reads it back, so the join runs once; it is removed afterwards.
+    The reports are written into a staging folder and moved into ``out_dir`` together,
+    so a failed write leaves no partial output.
     """
     work = run_folder(spark, "category_reports")
     out_dir = out_dir or f"{work}/reports"
     joined_path = f"{work}/joined"
-    _joined(spark, tables).write.parquet(joined_path)
-    joined = spark.read.parquet(joined_path)
+    try:
+        _joined(spark, tables).write.parquet(joined_path)
+        _write_reports(spark, spark.read.parquet(joined_path), out_dir)
+    finally:
+        sinks.delete(spark, joined_path)
+    counts = [(name, sinks.read_csv_text(spark, f"{out_dir}/{name}").count()) for name in REPORTS]
+    return spark.createDataFrame(counts, "report string, row_count bigint")
+
+
+REPORTS = ["top_viewed", "top_liked", "top_view_totals", "trend_summary", "category_averages"]
+
+
+def _write_reports(spark: SparkSession, joined: DataFrame, out_dir: str) -> None:
     reports = {
         "top_viewed": (most_viewed(joined, 10), ["category", "videoId"]),
         "top_liked": (most_liked(joined, 10), ["category", "videoId"]),
@@ -245,8 +259,6 @@ def category_reports(spark: SparkSession, tables: str, out_dir: str | None = Non
         ),
     }
     sinks.write_together(spark, reports, out_dir)
-    counts = [(name, sinks.read_csv_text(spark, f"{out_dir}/{name}").count()) for name in reports]
-    return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
 def averages_from_joined(joined: DataFrame) -> DataFrame:

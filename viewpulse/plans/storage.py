@@ -15,11 +15,12 @@ def snapshot_table(spark: SparkSession, source: DataFrame, name: str, dest_root:
     """Validate ``source`` against the declared schema of ``name`` and write it as
     the next version under ``dest_root/name``; readers switch to the new version
     only once it has committed. Returns the version number."""
+    source = conform(source, name)
     if not null_key_rows(source, name).isEmpty():
         raise ValueError(f"{name}: rows with a null key")
     table_root = f"{dest_root.rstrip('/')}/{name}"
     version = sinks.next_version(spark, table_root)
-    sinks.write_version(conform(source, name), table_root, version)
+    sinks.write_version(source, table_root, version)
     return version
 
 

@@ -52,6 +52,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run has made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -59,6 +65,11 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a result of any size as CSV parts, each with a header."""
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
 def write_single_csv(
     df: DataFrame,
     path: str,
@@ -129,8 +140,7 @@ def write_together(spark: SparkSession, outputs: dict[str, tuple[DataFrame, Sequ
             write_single_csv(frame, f"{staging}/{name}", order_by)
         rename(spark, staging, path)
     except Exception:
-        fs, made = _fs(spark, staging)
-        fs.delete(made, True)
+        delete(spark, staging)
         raise
 
 
@@ -148,17 +158,12 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_VERSION_PREFIX}{version:012d}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in child_dirs(spark, root):
-        if name.startswith(_VERSION_PREFIX) and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[len(_VERSION_PREFIX):]))
-    return sorted(out)
-
-
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
+    """The newest committed version; older ones aren't looked at."""
+    names = [n for n in child_dirs(spark, root) if n.startswith(_VERSION_PREFIX)]
+    versions = sorted((int(n[len(_VERSION_PREFIX):]) for n in names), reverse=True)
+    wanted = (v for v in versions if before is None or v < before)
+    return next((v for v in wanted if path_exists(spark, f"{version_path(root, v)}/_SUCCESS")), None)
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:

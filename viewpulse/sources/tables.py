@@ -58,9 +58,13 @@ def read_jdbc_table(
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Cast a frame to the declared schema of ``name`` (by column name)."""
-    target = StructType.fromDDL(SCHEMAS[name])
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    """The columns of ``name`` in declared order; a missing or extra column or another
+    type is refused."""
+    declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
+    if sorted(df.dtypes) != sorted(declared.items()):
+        wrong = sorted(set(df.dtypes) ^ set(declared.items()))
+        raise ValueError(f"{name}: columns differ from the declared ones: {wrong}")
+    return df.select(*declared)
 
 
 def null_key_rows(df: DataFrame, name: str) -> DataFrame:

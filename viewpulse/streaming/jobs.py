@@ -8,13 +8,8 @@ stream is run until it has caught up, and the job returns its final table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from viewpulse.functions.columns import COUNTERS
 from viewpulse.functions.sql import naive_utc
@@ -65,10 +60,12 @@ def stream_hot_tags(
     counts = T.count_tokens(T.token_rows(stream_table(spark, tables, "video_tags", max_files_per_trigger)))
 
     def update_board(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
         prev = previous_version(spark, board_root, batch_id, board_ddl)
         kept = prev.join(changed.select("category", "tag"), ["category", "tag"], "left_anti")
         board = T.most_frequent(kept.unionByName(changed.select("category", "tag", "count")), k)
         sinks.write_version(board, board_root, batch_id)
+        changed.unpersist()
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(update_board), f"{work}/checkpoint")
     board = sinks.read_version(spark, board_root, schema=board_ddl)
@@ -84,32 +81,31 @@ LATE_US = 48 * 3_600_000_000
 WINDOW_ORIGIN_US = (6 * 60 + 30) * 60_000_000  # windows start at 06:30 UTC
 
 
-def _flag_late(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (topic, partition): mark each message late when its time is more than 48
-    hours before the newest time of any earlier offset, and count on-time and late
-    messages per day window. State is the newest time seen so far."""
-    frame = pd.concat(list(batches), ignore_index=True).sort_values("msg_offset", kind="stable")
-    ts = frame["ts_us"].to_numpy(dtype=np.int64)
-    running = np.maximum.accumulate(ts)
-    before = np.concatenate(([ts[0]], running[:-1]))
-    if state.exists:
-        prior = int(state.get[0])
-        running = np.maximum(running, prior)
-        before = np.maximum(before, prior)
-    elif len(ts):
-        before[0] = ts[0]  # the first message of a partition has nothing before it
-    late = ts < before - LATE_US
-    state.update((int(running[-1]),))
-    window = WINDOW_ORIGIN_US + ((ts - WINDOW_ORIGIN_US) // DAY_US) * DAY_US
-    out = pd.DataFrame({"window_us": window, "late": late.astype(np.int64)})
-    grouped = out.groupby("window_us", sort=False)["late"].agg(["size", "sum"]).reset_index()
-    yield pd.DataFrame(
-        {
-            "topic": key[0],
-            "window_us": grouped["window_us"].astype(np.int64),
-            "on_time": (grouped["size"] - grouped["sum"]).astype(np.int64),
-            "late": grouped["sum"].astype(np.int64),
-        }
+OFFSETS = 100_000  # messages of a topic partition that one task puts in order
+PLACE = ["topic", "partition_no"]
+
+
+def _window_counts(messages: DataFrame, newest: DataFrame) -> DataFrame:
+    """On-time and late messages per topic and day window.
+
+    A message is late when it is more than 48 hours older than the newest one with a
+    smaller offset in its topic partition. Offsets are cut into ranges: only the
+    newest time of each is carried on to the next ones, so a busy partition is spread
+    over many tasks. ``newest`` has the newest time of each partition so far.
+    """
+    ranged = messages.withColumn("range", F.floor(F.col("msg_offset") / F.lit(OFFSETS)))
+    earlier = Window.partitionBy(*PLACE).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*PLACE, "range").agg(F.max("ts_us").alias("top")).join(newest, PLACE, "left")
+    ranges = ranges.select(*PLACE, "range", F.greatest(F.max("top").over(earlier), "newest_us").alias("before_range"))
+    own = Window.partitionBy(*PLACE, "range").orderBy("msg_offset").rangeBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max("ts_us").over(own), "before_range")
+    placed = ranged.join(ranges, [*PLACE, "range"], "left").select(
+        "topic",
+        (F.col("ts_us") - F.pmod(F.col("ts_us") - F.lit(WINDOW_ORIGIN_US), F.lit(DAY_US))).alias("window_us"),
+        F.coalesce(F.col("ts_us") < before - F.lit(LATE_US), F.lit(False)).alias("is_late"),
+    )
+    return placed.groupBy("topic", "window_us").agg(
+        F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late")
     )
 
 
@@ -118,24 +114,26 @@ def stream_window_counts(
 ) -> DataFrame:
     """Messages per topic and one-day event-time window, late ones counted apart.
 
-    Lateness needs the order of offsets within a topic partition, so a stateful
-    operator per (topic, partition) keeps only the newest event time seen. Each
-    batch appends its per-window increments; the result sums them. No window state
-    is kept, so closed windows cost nothing.
+    Each batch appends its per-window increments, which the result sums, and writes
+    the newest time of every topic partition for the next batch. Batches must bring a
+    partition's offsets in order, as a broker does.
     """
     work = _work(spark, "stream_window_counts", work_dir)
-    inc_root = f"{work}/increments"
+    inc_root, newest_root = f"{work}/increments", f"{work}/newest"
     inc_ddl = "topic STRING, window_us BIGINT, on_time BIGINT, late BIGINT"
     msgs = stream_table(spark, tables, "topic_messages", max_files_per_trigger).select(
-        "topic", "partition_no", "msg_offset", F.unix_micros("ts").alias("ts_us")
-    )
-    flagged = msgs.groupBy("topic", "partition_no").applyInPandasWithState(
-        _flag_late, inc_ddl, "max_us LONG", "append", GroupStateTimeout.NoTimeout
-    )
-    run_available(
-        flagged.writeStream.outputMode("append").foreachBatch(lambda df, i: write_batch(df, inc_root, i)),
-        f"{work}/checkpoint",
+        *PLACE, "msg_offset", F.unix_micros("ts").alias("ts_us")
     )
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        newest = previous_version(spark, newest_root, batch_id, "topic STRING, partition_no INT, newest_us BIGINT")
+        write_batch(_window_counts(batch, newest), inc_root, batch_id)
+        seen = newest.unionByName(batch.select(*PLACE, F.col("ts_us").alias("newest_us")))
+        sinks.write_version(seen.groupBy(*PLACE).agg(F.max("newest_us").alias("newest_us")), newest_root, batch_id)
+        batch.unpersist()
+
+    run_available(msgs.writeStream.foreachBatch(count), f"{work}/checkpoint")
     inc = read_batches(spark, inc_root, inc_ddl)
     sums = inc.groupBy("topic", "window_us").agg(
         F.sum("on_time").cast("bigint").alias("on_time"), F.sum("late").cast("bigint").alias("late")
@@ -287,22 +285,25 @@ def load_messages(
     max_files_per_trigger: int | None = None,
     leaderboard: bool = False,
 ) -> MessageTables:
-    """Load the topic stream with two queries over the same source.
-
-    The table loader keeps accepted messages whose (topic, text) it has not seen
-    and refused messages whose (topic, partition, offset) it has not seen - Spark's
-    streaming deduplication holds those keys in the state store, so a batch costs
-    lookups for its own rows - and appends them to the video and statistics tables
-    and the quarantine.
-
-    The state loader keeps per video, in a streaming aggregation, the distinct
-    video rows and the newest statistics message (redelivered copies included, as a
-    copy can be the newest); each batch logs the state of the videos it changed and,
-    with ``leaderboard``, updates the most-viewed board from them.
-    """
+    """Load the topic stream into the tables and the per-video state, with one query
+    for each over the same source."""
     out = MessageTables(_work(spark, "load_messages", work_dir))
-    parsed = Ms.with_parsed(stream_table(spark, tables, "topic_messages", max_files_per_trigger))
+    load_tables(spark, tables, out, max_files_per_trigger)
+    load_state(spark, tables, out, max_files_per_trigger, leaderboard)
+    return out
+
 
+def load_tables(
+    spark: SparkSession, tables: str, out: MessageTables, max_files_per_trigger: int | None = None
+) -> None:
+    """Append new messages to the video and statistics tables and the quarantine.
+
+    It keeps accepted messages whose (topic, text) it has not seen and refused
+    messages whose (topic, partition, offset) it has not seen - Spark's streaming
+    deduplication holds those keys in the state store, so a batch costs lookups for
+    its own rows.
+    """
+    parsed = Ms.with_parsed(stream_table(spark, tables, "topic_messages", max_files_per_trigger))
     accepted = F.col("reason").isNull()
     position = F.concat_ws(
         "/", F.col("topic"), F.col("partition_no").cast("string"), F.col("msg_offset").cast("string")
@@ -324,6 +325,19 @@ def load_messages(
 
     run_available(records.writeStream.foreachBatch(write_tables), f"{out.checkpoint}/tables")
 
+
+def load_state(
+    spark: SparkSession,
+    tables: str,
+    out: MessageTables,
+    max_files_per_trigger: int | None = None,
+    leaderboard: bool = False,
+) -> None:
+    """Keep per video, in a streaming aggregation, the distinct video rows and the
+    newest statistics message (redelivered copies included, as a copy can be the
+    newest); each batch logs the state of the videos it changed and, with
+    ``leaderboard``, updates the most-viewed board from them."""
+    parsed = Ms.with_parsed(stream_table(spark, tables, "topic_messages", max_files_per_trigger))
     flat = Ms.message_records(parsed).where(F.col("reason").isNull())
     is_video = F.col("topic") == Ms.VIDEO_TOPIC
     row = F.when(is_video, F.struct(F.col("category"), F.sha2(F.col("value"), 256).alias("text_hash")))
@@ -338,27 +352,33 @@ def load_messages(
         changed.unpersist()
 
     run_available(state.writeStream.outputMode("update").foreachBatch(write_state), f"{out.checkpoint}/state")
-    return out
 
 
 def load_video_messages(spark: SparkSession, tables: str) -> DataFrame:
     """The video table loaded from the topic stream, free of redelivered copies."""
-    return loaded_videos(spark, load_messages(spark, tables))
+    out = MessageTables(_work(spark, "load_messages", None))
+    load_tables(spark, tables, out)
+    return loaded_videos(spark, out)
 
 
 def load_statistics_messages(spark: SparkSession, tables: str) -> DataFrame:
     """The statistics table loaded from the topic stream, one row per message text."""
-    return loaded_statistics(spark, load_messages(spark, tables))
+    out = MessageTables(_work(spark, "load_messages", None))
+    load_tables(spark, tables, out)
+    return loaded_statistics(spark, out)
 
 
 def stream_latest_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Newest counters per video, upserted batch by batch from the message stream."""
-    return newest_statistics(spark, load_messages(spark, tables))
+    out = MessageTables(_work(spark, "load_messages", None))
+    load_state(spark, tables, out)
+    return newest_statistics(spark, out)
 
 
 def stream_top_viewed(spark: SparkSession, tables: str) -> DataFrame:
     """The per-category most viewed board, updated after every message batch."""
-    out = load_messages(spark, tables, leaderboard=True)
+    out = MessageTables(_work(spark, "load_messages", None))
+    load_state(spark, tables, out, leaderboard=True)
     board = sinks.read_version(spark, out.board, schema=BOARD_DDL)
     if board is None:
         return spark.createDataFrame([], BOARD_DDL)
@@ -511,7 +531,7 @@ STREAM_WINDOW_COUNTS_SQL = """
 WITH m AS (
   SELECT topic, epoch_us(ts) AS t,
          max(epoch_us(ts)) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset
-                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
   FROM topic_messages),
 w AS (
   SELECT topic, coalesce(t < newest_before - 172800000000, false) AS late,
