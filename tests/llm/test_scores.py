@@ -67,9 +67,12 @@ def test_toxicity_of_documents_not_learned_from(spark):
     assert {r.score for r in toxicity.score(docs, labels.where("false")).collect()} == {0.0}
 
 
-def test_word_scores_and_held_out_gain(docs, texts):
+def test_word_scores_and_held_out_gain(spark, texts):
+    """Only A to Z are taken as lower case."""
+    texts = [*texts, (93, "W1 w1 THE The the"), (94, "the É é W2")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
     found = class_model.score(docs).collect()
-    split = [(i, (t or "").split() + [" end"]) for i, t in texts]
+    split = [(i, [w.decode() for w in (t or "").encode().lower().split()] + [" end"]) for i, t in texts]
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2
     count = Counter(w for i, words in split if not held(i) for w in words)
     total, kinds = count.total(), len(count)

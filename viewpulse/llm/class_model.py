@@ -79,9 +79,14 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
     return own
 
 
+def _split(piece: pa.RecordBatch) -> list[list[bytes]]:
+    """The words of every text, with A to Z in lower case."""
+    return [text.lower().split() for text in encoded(piece["text"])]
+
+
 def _coded(batches: Iterator[pa.RecordBatch], codes: dict[bytes, int], other: int) -> Iterator[tuple[list[list[bytes]], list[np.ndarray]]]:
     for piece in pieces(batches):
-        split = [t.split() for t in encoded(piece["text"])]
+        split = _split(piece)
         yield split, [np.fromiter((codes.get(w, other) for w in words), np.int64, len(words)) for words in split]
 
 
@@ -103,8 +108,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, limit=16 << 20):
             found = Counter({END: piece.num_rows})
-            for text in encoded(piece["text"]):
-                found.update(text.split())
+            for words in _split(piece):
+                found.update(words)
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
