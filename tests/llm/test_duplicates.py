@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from viewpulse.llm import jaccard_join, substring_dedup, suffix_dedup
+from viewpulse.llm import jaccard_join, substring_dedup, suffix_dedup, superkmers
 from viewpulse.llm.components import components
 
 NO_ID = -(1 << 63)
@@ -74,6 +74,16 @@ def test_windows_across_shards_are_found(monkeypatch):
     assert whole.any() and not whole.all()
 
 
+def test_minimisers_past_the_largest_position(monkeypatch):
+    monkeypatch.setattr(superkmers, "PLACE", np.uint64(255))
+    parts = np.random.default_rng(2).integers(0, 1 << 63, 700, np.uint64)
+    parts = np.concatenate([parts, parts])
+    found = superkmers.minimisers(parts, 10, np.zeros(0, np.uint64))
+    assert len(found) == len(parts) - 9
+    assert ((found >= np.arange(len(found))) & (found < np.arange(len(found)) + 10)).all()
+    assert (found[700:] == found[:691] + 700).all()
+
+
 def similar_by_hand(texts, words, percent):
     sets = {}
     for i, t in texts:

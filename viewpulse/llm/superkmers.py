@@ -25,7 +25,16 @@ NO_ID = -(1 << 63)  # stands for a null id, which so comes before all others
 
 
 def minimisers(parts: np.ndarray, span: int, frequent: np.ndarray) -> np.ndarray:
-    """The position of the smallest of every ``span`` consecutive parts."""
+    """The position of the smallest of every ``span`` consecutive parts.
+
+    Parts are handled in blocks that overlap, so that a position in a block fits ``PLACE``.
+    """
+    size = int(PLACE) + 1
+    starts = range(0, max(1, len(parts) - span + 1), size - span + 1)
+    return np.concatenate([_block_minimisers(parts[at : at + size], span, frequent) + at for at in starts])
+
+
+def _block_minimisers(parts: np.ndarray, span: int, frequent: np.ndarray) -> np.ndarray:
     late = np.zeros(len(parts), bool)
     if len(frequent):
         late = frequent[np.minimum(np.searchsorted(frequent, parts), len(frequent) - 1)] == parts
