@@ -99,7 +99,10 @@ def test_benchmark_passages(spark, docs):
     assert decontamination.contaminated(docs, spark.createDataFrame([], "item_id bigint, text string")).count() == 0
 
 
-def test_packing_keeps_every_token(docs, texts):
+def test_packing_keeps_every_token(spark, texts):
+    """The control characters are put into the texts for the test."""
+    texts = [*texts, (95, "a \x1c b\x1dc \x1e\x1f d"), (96, "\x1f"), (97, "a\x85b\xa0c\u2003d\u2028e\u3000f \x01 g")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     ids = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for _, t in texts]

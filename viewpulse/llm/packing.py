@@ -10,6 +10,7 @@ sum of squared fills grow, so that space gathers in few sequences until they are
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ GROUP = 20_000  # pieces packed together, on average
 END = 0  # the id after every document
 REMEMBERED = 1_000_000  # words whose ids a Python worker keeps
 MARK = "\x01"  # a control character with one token of its own
+SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the tokenizer
+WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
 TRIES = 64  # sequences that an exchange is tried with
 
 
@@ -131,7 +134,7 @@ class WordIds:
         yield from zip(words, (ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)), strict=True)
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
+        split = [WORD.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
         new = list(set().union(*split) - self.known.keys())
         known = self.known if len(self.known) < REMEMBERED else dict(self.known)
         for start in range(0, len(new), 10_000):
