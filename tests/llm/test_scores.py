@@ -99,6 +99,18 @@ def test_benchmark_passages(spark, docs):
     assert decontamination.contaminated(docs, spark.createDataFrame([], "item_id bigint, text string")).count() == 0
 
 
+def test_passages_at_the_least_similarity():
+    """Items of which the last words are replaced, as many as the similarity allows."""
+    words = lambda n: [f"q{draw.randrange(10**6)}" for _ in range(n)]
+    draw = random.Random(4)
+    texts = [words(n) for n in (22, 58, 103, 301) for _ in range(300)]
+    changed = [" ".join([*words(3), *t[: -((len(t) - 4) // 9)], *words(60)]).encode() for t in texts]
+    items = decontamination.prepare(list(range(len(texts))), [" ".join(t).encode() for t in texts])
+    found = decontamination.matches(changed, items)
+    assert [m[:3] for m in found] == [(i, i, 3) for i in range(len(texts))]
+    assert all(0.8 <= m[4] < 0.9 for m in found)
+
+
 def test_packing_keeps_every_token(spark, texts):
     """The control characters are put into the texts for the test."""
     texts = [*texts, (95, "a \x1c b\x1dc \x1e\x1f d"), (96, "\x1f"), (97, "a\x85b\xa0c\u2003d\u2028e\u3000f \x01 g")]

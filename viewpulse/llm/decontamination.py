@@ -1,10 +1,8 @@
 """Finds passages of evaluation benchmarks inside documents.
 
-A window as long as an item is compared with the items by SimHash. Only windows that
-share a shingle of five words with an item of their length can be similar to it, so
-only those get a fingerprint. Fingerprints are cut into blocks; one within the radius
-of an item's must come close to it in some block, so looking up the few near values of
-every block finds all items within the radius. The weighted Jaccard similarity of the
+A window as long as an item is compared with it by shingles of five words. The places
+of an item's shingles in a text tell how many of them a window shares at most, which
+leaves out only windows that can't be similar. The weighted Jaccard similarity of the
 shingles then decides.
 """
 
@@ -12,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -25,38 +22,22 @@ from viewpulse.llm.words import encoded, pieces, sequences, split_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 15
-BLOCKS = 4  # of 16 bits; some block differs in at most RADIUS // BLOCKS bits
 ITEM_BYTES = 32 << 20  # benchmark text sent to the tasks at once
-WINDOWS = 4096  # windows looked up together
 
 
 class Items(NamedTuple):
     ids: list
     length: np.ndarray  # words
     shingles: list[np.ndarray]  # sorted, with repeats
-    prints: np.ndarray
     known: np.ndarray  # every shingle of every item, sorted
     item: np.ndarray  # the item of each known shingle
     offset: np.ndarray  # its place in the item
 
 
-def fingerprint(words: np.ndarray) -> np.ndarray:
-    """SimHash of every row of word hashes."""
-    bits = np.unpackbits(np.ascontiguousarray(words).view(np.uint8).reshape(*words.shape, 8), axis=2)
-    return np.packbits(bits.sum(axis=1, dtype=np.int32) * 2 > words.shape[1], axis=1).view(np.uint64).ravel()
-
-
-def near_values() -> np.ndarray:
-    """Differences of a 16-bit block from all values that it may take."""
-    few = [sum(1 << b for b in chosen) for n in range(RADIUS // BLOCKS + 1) for chosen in combinations(range(16), n)]
-    return np.array(few, np.uint16)
-
-
 def prepare(ids: list, texts: list[bytes]) -> Items:
     """Items with words; those shorter than a shingle are compared as a whole."""
     words = split_words(texts, lower=True, trim=True)
-    kept, length, shingles, prints, parts = [], [], [], [], []
+    kept, length, shingles, parts = [], [], [], []
     for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
         if b > a:
             own = sequences(words.hash[a:b], min(SHINGLE, b - a))
@@ -64,12 +45,11 @@ def prepare(ids: list, texts: list[bytes]) -> Items:
             kept.append(ids[i])
             length.append(b - a)
             shingles.append(np.sort(own))
-            prints.append(fingerprint(words.hash[None, a:b]))
     if not kept:
-        return Items([], np.zeros(0, int), [], *[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, int)] * 2)
+        return Items([], np.zeros(0, int), [], np.zeros(0, np.uint64), *[np.zeros(0, int)] * 2)
     known, item, offset = map(np.concatenate, zip(*parts, strict=True))
     order = np.argsort(known)
-    return Items(kept, np.array(length), shingles, np.concatenate(prints), known[order], item[order], offset[order])
+    return Items(kept, np.array(length), shingles, known[order], item[order], offset[order])
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -84,30 +64,14 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(in_a, in_b).sum() / np.maximum(in_a, in_b).sum())
 
 
-def candidates(prints: np.ndarray, items: Items, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs (window, item) with fingerprints within the radius."""
-    pairs = []
-    for block in range(BLOCKS):
-        shift = np.uint64(16 * block)
-        theirs = (items.prints >> shift).astype(np.uint16)
-        order = np.argsort(theirs, kind="stable")
-        wanted = ((prints >> shift).astype(np.uint16)[:, None] ^ near).ravel()
-        low, high = np.searchsorted(theirs[order], wanted), np.searchsorted(theirs[order], wanted, "right")
-        found = np.flatnonzero(high > low)
-        count = high[found] - low[found]
-        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low[found], count)
-        pairs.append(np.repeat(found // len(near), count) * len(items.prints) + order[at])
-    pair = np.sort(np.concatenate(pairs))
-    pair = pair[np.concatenate([[True], pair[1:] != pair[:-1]])] if len(pair) else pair
-    window, item = pair // len(items.prints), pair % len(items.prints)
-    close = np.bitwise_count(prints[window] ^ items.prints[item]) <= RADIUS
-    return window[close], item[close]
-
-
-def matches(texts: list[bytes], items: Items, near: np.ndarray) -> list[tuple[int, int, int, float]]:
-    """(text, item, first word, similarity) of each passage that matches an item."""
+def matches(texts: list[bytes], items: Items) -> list[tuple[int, int, int, int, float]]:
+    """(text, item, first word, words, similarity) of each passage that matches an item.
+
+    A window that starts or ends with other words is no more similar than one moved
+    until it starts with a shingle of the item or reaches the end of the text.
+    """
     words = split_words(texts, lower=True, trim=True)
-    text_of, windows = words.text_of(), []
+    text_of, total, found = words.text_of(), len(words.hash), []
     for size in np.unique(np.minimum(items.length, SHINGLE)).tolist():
         hashes = sequences(words.hash, size)
         low = np.searchsorted(items.known, hashes)
@@ -115,41 +79,38 @@ def matches(texts: list[bytes], items: Items, near: np.ndarray) -> list[tuple[in
         high = np.searchsorted(items.known, hashes[seen], "right")
         count = high - low[seen]
         known = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low[seen], count)
-        place = np.repeat(seen, count)
-        length, text = items.length[items.item[known]], text_of[place]
-        start = np.clip(place - items.offset[known], words.first[text], np.maximum(words.first[text + 1] - length, words.first[text]))
-        windows.append(np.column_stack([length, start, text])[np.minimum(length, SHINGLE) == size])
-    windows = np.unique(np.concatenate(windows), axis=0)
-    found = []
-    for length in np.unique(windows[:, 0]):
-        alike = windows[windows[:, 0] == length]
-        for some in range(0, len(alike), WINDOWS):
-            _, start, text = alike[some : some + WINDOWS].T
-            end = np.minimum(start + length, words.first[text + 1])
-            whole = end - start == length
-            rows = words.hash[np.minimum(start[:, None] + np.arange(length), len(words.hash) - 1)]
-            for w, i in zip(*candidates(fingerprint(rows), items, near), strict=True):
-                if whole[w] and items.length[i] == length:
-                    own = np.sort(sequences(rows[w], min(SHINGLE, int(length))))
-                    if (alike_by := similarity(own, items.shingles[i])) >= SIMILARITY:
-                        found.append((int(text[w]), int(i), int(start[w] - words.first[text[w]]), alike_by))
-    kept: list[tuple[int, int, int, float]] = []
-    for text, item, start, alike_by in sorted(found, key=lambda m: (m[0], m[1], -m[3], m[2])):
-        if not any(m[:2] == (text, item) and abs(m[2] - start) < items.length[item] for m in reversed(kept[-50:])):
-            kept.append((text, item, start, alike_by))
+        place, item = np.repeat(seen, count), items.item[known]
+        begin, end = words.first[text_of[place]], words.first[text_of[place] + 1]
+        used = (np.minimum(items.length[item], SHINGLE) == size) & (place + size <= end) & (end - begin >= items.length[item])
+        place, item, begin, end, offset = place[used], item[used], begin[used], end[used], items.offset[known[used]]
+        shared = np.unique(item * total + place)  # where each item's shingles are
+        length = np.minimum(items.length[item], end - begin)
+        starts = [np.clip(at, begin, end - length) for at in (place, place - offset)]
+        windows = np.unique(np.column_stack([np.tile(item, 2), np.concatenate(starts), np.tile(length, 2)]), axis=0)
+        item, start, length = windows.T
+        own, theirs = length - size + 1, items.length[item] - size + 1
+        most = np.searchsorted(shared, item * total + start + own) - np.searchsorted(shared, item * total + start)
+        for i, at, n in windows[most / (own + theirs - most) >= SIMILARITY].tolist():
+            if (alike_by := similarity(np.sort(hashes[at : at + n - size + 1]), items.shingles[i])) >= SIMILARITY:
+                text = int(text_of[at])
+                found.append((text, i, at - int(words.first[text]), n, alike_by))
+    kept: list[tuple[int, int, int, int, float]] = []
+    for match in sorted(found, key=lambda m: (m[0], m[1], -m[4], m[2])):
+        text, item, start, length, _ = match
+        if not any(m[:2] == (text, item) and abs(m[2] - start) < length for m in reversed(kept[-50:])):
+            kept.append(match)
     return kept
 
 
 def _search(docs: DataFrame, items: Items, item_type: str) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
-    near = near_values()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             ids = piece["doc_id"].to_pylist()
             found = [
-                (ids[text], items.ids[item], start, int(items.length[item]), alike)
-                for text, item, start, alike in matches(encoded(piece["text"]), items, near)
+                (ids[text], items.ids[item], start, length, alike)
+                for text, item, start, length, alike in matches(encoded(piece["text"]), items)
             ]
             if found:
                 frame = pd.DataFrame(found, columns=["doc_id", "item_id", "first_word", "n_words", "similarity"])
