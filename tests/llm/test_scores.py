@@ -91,11 +91,13 @@ def test_benchmark_passages(spark, docs):
     words = items[2].split()
     near = " ".join([*words[:-2], "other", "words"])
     cases = [(1, f"{clean}\n{items[0].upper()}, {clean}"), (2, f"{clean} {near} {clean}"), (3, items[3]), (4, clean), (5, f"{items[1]} x {items[1]}"), (6, None)]
+    cases += [(7, " ".join(words[1:])), (8, " ".join(words[:44])), (9, " ".join(words[:45]))]
     found = decontamination.contaminated(
         spark.createDataFrame(cases, "doc_id bigint, text string"),
         spark.createDataFrame([*enumerate(items), (9, None), (10, "")], "item_id bigint, text string"),
     ).collect()
-    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(1, 0, 300), (2, 2, 300), (3, 3, 0), (5, 1, 0), (5, 1, 31)]
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(1, 0, 300), (2, 2, 300), (3, 3, 0), (5, 1, 0), (5, 1, 31), (7, 2, 0), (9, 2, 0)]
+    assert {r.doc_id: r.n_words for r in found if r.item_id == 2} == {2: 55, 7: 54, 9: 45}
     assert decontamination.contaminated(docs, spark.createDataFrame([], "item_id bigint, text string")).count() == 0
 
 

@@ -1,9 +1,9 @@
 """Finds passages of evaluation benchmarks inside documents.
 
-A window as long as an item is compared with it by shingles of five words. The places
-of an item's shingles in a text tell how many of them a window shares at most, which
-leaves out only windows that can't be similar. The weighted Jaccard similarity of the
-shingles then decides.
+A window as long as an item, or a whole text that is shorter, is compared with it by
+shingles of five words. The places of an item's shingles in a text tell how many of them
+a window shares at most, which leaves out only windows that can't be similar. The
+weighted Jaccard similarity of the shingles then decides.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def matches(texts: list[bytes], items: Items) -> list[tuple[int, int, int, int,
         known = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low[seen], count)
         place, item = np.repeat(seen, count), items.item[known]
         begin, end = words.first[text_of[place]], words.first[text_of[place] + 1]
-        used = (np.minimum(items.length[item], SHINGLE) == size) & (place + size <= end) & (end - begin >= items.length[item])
+        used = (np.minimum(items.length[item], SHINGLE) == size) & (place + size <= end)
         place, item, begin, end, offset = place[used], item[used], begin[used], end[used], items.offset[known[used]]
         shared = np.unique(item * total + place)  # where each item's shingles are
         length = np.minimum(items.length[item], end - begin)
@@ -126,7 +126,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity`` of every
     passage that matches a benchmark item.
 
-    Case and punctuation at the ends of words don't count. Overlapping matches of one
+    Case and punctuation at the ends of words don't count. A document shorter than an
+    item is compared as a whole. Overlapping matches of one
     item give the most similar one. Null and empty texts match nothing, repeated rows
     give repeated matches, and other columns are ignored. The items are sent to the
     tasks; a benchmark with more than ``ITEM_BYTES`` of text goes in several parts.
