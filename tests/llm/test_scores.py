@@ -13,6 +13,7 @@ import numpy as np
 from tokenizers import Tokenizer, models
 
 from viewpulse.llm import class_model, decontamination, html_text, packing, simhash, token_counts, toxicity
+from viewpulse.llm.words import split_words
 
 
 def test_edited_forms_and_equal_fingerprints(docs, texts):
@@ -83,6 +84,24 @@ def test_word_scores_and_held_out_gain(spark, texts):
     assert class_model.score(docs.where("false")).count() == 0
 
 
+def test_every_word_has_a_class(spark, monkeypatch):
+    """Texts in which words of two kinds take turns; most words are rarer than those counted as neighbours."""
+    monkeypatch.setattr(class_model, "CORE", 20)
+    monkeypatch.setattr(class_model, "NEIGHBOURS", 100)
+    draw = random.Random(6)
+    kinds = [[f"{kind}{i}" for i in range(400)] for kind in "ab"]
+    often = [1 / (i + 1) for i in range(400)]
+    rows = [(" ".join(draw.choices(kinds[i % 2], often)[0] for i in range(40)),) for _ in range(600)]
+    docs = spark.createDataFrame(rows, "text string")
+    counts = class_model.word_counts(docs)
+    found = {r["word"]: r["class"] for r in class_model.learn_classes(docs, counts, 4).collect()}
+    assert found.keys() == {r["word"] for r in counts.collect()} and len(found) > 700
+    names = sorted({w for (text,) in rows for w in text.split()})
+    hashes = split_words([" ".join(names).encode()]).hash.view(np.int64).tolist()
+    own = Counter((found[h], name[0]) for h, name in zip(hashes, names, strict=True))
+    assert sum(max(own[c, "a"], own[c, "b"]) for c in range(4)) > 0.95 * len(names)
+
+
 def test_benchmark_passages(spark, docs):
     """The benchmark items are made up for the test."""
     draw = random.Random(8)

@@ -1,35 +1,38 @@
 """Scores texts with a class-based n-gram language model.
 
-Exchange clustering assigns the most frequent words to classes so that neighbouring
-classes tell as much as possible about each other. Further frequent words join the
-class that suits their neighbours best, and all others share one open class. A word's
-probability is that of its class after the two classes before it, times that of the
-word within its class. Class transitions are smoothed by those with a shorter history.
+Every word of the training texts has a class, and neighbouring classes tell as much as
+possible about each other. Exchange clustering finds the classes of the most frequent
+words. All words are then dealt to tasks, where each takes the class that suits its
+neighbours best, and are dealt again with the new classes. A word's probability is that
+of its class after the two classes before it, times that of the word within its class.
+Class transitions are smoothed by those with a shorter history.
+
+Words are told apart by 64-bit hashes. The number of classes is the cube root of the
+number of words, so the table of three successive classes grows as the vocabulary does.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.words import encoded, pieces
+from viewpulse.llm import superkmers
+from viewpulse.llm.words import Words, encoded, pieces, split_words
 from viewpulse.session import ensure_checkpoint_dir
 
-CORE = 2_000  # most frequent words, clustered by exchange
-CLASSED = 100_000  # most frequent words with a class; the rest are open
-CLASSES = 48
+CORE = 2_000  # most frequent words, whose exchange begins the clustering
+NEIGHBOURS = 100_000  # most frequent words, whose classes tell about the words beside them
 ROUNDS = 4  # exchange passes over the core words
+DEALS = 2  # times that every word takes a class
 SMOOTHING = 20.0  # weight of the shorter history, in tokens
-END = b" end"  # no word holds a space
-OPEN, STOP, START = CLASSES, CLASSES + 1, CLASSES + 2  # classes of open words, of the end and of what is before a text
-WIDTH = CLASSES + 3
+TOGETHER = 4096  # words that take a class together
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -41,7 +44,7 @@ def _plogp(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
+def exchange(pairs: np.ndarray, classes: int, rounds: int = ROUNDS) -> np.ndarray:
     """A class for each word, from the counts of word pairs, by moving one word at a time
     to the class where the likelihood of the class pairs is greatest."""
     n = len(pairs)
@@ -79,174 +82,276 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
     return own
 
 
-def _split(piece: pa.RecordBatch) -> list[list[bytes]]:
-    """The words of every text, with A to Z in lower case."""
-    return [text.lower().split() for text in encoded(piece["text"])]
+def _words(piece: pa.RecordBatch) -> Words:
+    """The words of all texts, with A to Z in lower case."""
+    return split_words(encoded(piece["text"]), lower=True)
 
 
-def _coded(batches: Iterator[pa.RecordBatch], codes: dict[bytes, int], other: int) -> Iterator[tuple[list[list[bytes]], list[np.ndarray]]]:
-    for piece in pieces(batches):
-        split = _split(piece)
-        yield split, [np.fromiter((codes.get(w, other) for w in words), np.int64, len(words)) for words in split]
+def _looked_up(hashes: np.ndarray, known: np.ndarray, values: np.ndarray, other: int) -> np.ndarray:
+    """The value of each hash by the sorted ``known`` ones."""
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, values[at], other)
 
 
-def _summed(docs: DataFrame, keys_of) -> DataFrame:
-    """How often each key occurs in the arrays that ``keys_of`` makes of batches."""
+def in_a_row(codes: np.ndarray, first: np.ndarray, classes: int) -> np.ndarray:
+    """The classes of all texts, each text after two starts and before its end.
+
+    After the classes of words come the numbers for a word without one, for an end and
+    for a start.
+    """
+    texts = np.arange(len(first) - 1)
+    row = np.full(len(codes) + 3 * len(texts), classes + 2)
+    row[np.arange(len(codes)) + 3 * np.repeat(texts, np.diff(first)) + 2] = codes
+    row[first[1:] + 3 * texts + 2] = classes + 1
+    return row
+
+
+def histories(row: np.ndarray, classes: int) -> np.ndarray:
+    """For every token and end, one number for its class and the two before."""
+    width = classes + 3
+    return ((row[:-2] * width + row[1:-1]) * width + row[2:])[row[2:] != classes + 2]
+
+
+def _summed(docs: DataFrame, keys_of) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in the arrays that ``keys_of`` makes of batches, and how often each occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys in keys_of(batches):
-            keys = np.sort(keys)
-            at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else keys
-            yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(np.diff(np.append(at, len(keys))))], ["key", "n"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(keys, return_counts=True))], ["key", "n"])
 
-    return docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    found = docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    return found["key"].to_numpy(), found["n"].to_numpy()
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (its bytes) and ``n`` over all texts; every text ends with ``END``."""
+    """``word`` (its hash) and ``n`` over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=16 << 20):
-            found = Counter({END: piece.num_rows})
-            for words in _split(piece):
-                found.update(words)
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+        for piece in pieces(batches):
+            words, n = np.unique(_words(piece).hash, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    return docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_classes(training: DataFrame, words: list[bytes]) -> np.ndarray:
-    """The class of each of ``words``, which are in descending order of frequency."""
-    core = {w: i for i, w in enumerate(words[:CORE])}
+def core_classes(training: DataFrame, core: np.ndarray, classes: int) -> np.ndarray:
+    """The class of each of the sorted ``core`` words by exchange."""
+    size = len(core)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for _, texts in _coded(batches, core, -1):
-            yield np.concatenate([(t[:-1] * CORE + t[1:])[(t[:-1] >= 0) & (t[1:] >= 0)] for t in texts])
-
-    found = _summed(training, neighbours).toPandas()  # at most CORE * CORE rows
-    pairs = np.zeros((len(core), len(core)))
-    pairs[found["key"] // CORE, found["key"] % CORE] = found["n"]
-    core_classes = exchange(pairs)
-    rest, size = {w: i for i, w in enumerate(words)}, len(core)
-
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for _, texts in _coded(batches, rest, -1):
-            keys = []
-            for t in texts:
-                for word, near, side in ((t[:-1], t[1:], 0), (t[1:], t[:-1], 1)):
-                    used = (word >= size) & (near >= 0) & (near < size)
-                    keys.append((word[used] * 2 + side) * CLASSES + core_classes[near[used]])
-            yield np.concatenate(keys) if keys else np.zeros(0, np.int64)
-
-    between = np.zeros((CLASSES, CLASSES)) + 0.5
-    np.add.at(between, (np.repeat(core_classes, size), np.tile(core_classes, size)), pairs.ravel())
-    fit = np.concatenate([np.log(between / between.sum(1, keepdims=True)).T, np.log(between / between.sum(0)).reshape(CLASSES, CLASSES)])
-
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = [np.asarray(n, float) @ fit[np.asarray(k)] for k, n in zip(batch["keys"], batch["counts"], strict=True)]
-            yield pd.DataFrame({"word": batch["word"], "class": [int(np.argmax(s)) for s in scores]})
+        for piece in pieces(batches):
+            words = _words(piece)
+            codes, text = _looked_up(words.hash, core, np.arange(size), -1), words.text_of()
+            yield (codes[:-1] * size + codes[1:])[(codes[:-1] >= 0) & (codes[1:] >= 0) & (text[:-1] == text[1:])]
 
-    near = _summed(training, contexts).select(F.expr(f"key div {2 * CLASSES}").alias("word"), (F.col("key") % (2 * CLASSES)).alias("k"), "n")
-    lists = near.groupBy("word").agg(F.collect_list(F.struct("k", "n")).alias("all")).select("word", F.col("all.k").alias("keys"), F.col("all.n").alias("counts"))
-    chosen = lists.mapInPandas(choose, "word bigint, class bigint").toPandas()
-    classes = np.full(len(words), OPEN)
-    classes[:size] = core_classes
-    classes[chosen["word"].to_numpy(np.int64)] = chosen["class"]
-    return classes
+    keys, n = _summed(training.select("text"), neighbours)  # at most CORE * CORE
+    pairs = np.zeros((size, size))
+    pairs[keys // size, keys % size] = n
+    return exchange(pairs, classes)
 
 
-def transitions(training: DataFrame, codes: dict[bytes, int]) -> np.ndarray:
-    """Log10 probability of a class after two others, [first, second, class]."""
+def deal(training: DataFrame, known: np.ndarray, class_of: np.ndarray, classes: int, buckets: int) -> DataFrame:
+    """``word`` and ``class`` of every word: the class that suits its neighbours best.
 
-    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for _, texts in _coded(batches, codes, OPEN):
-            yield np.concatenate([_histories(t) for t in texts])
+    ``known`` are sorted words that have a class already. Other neighbours count too, as
+    words without a class, so every word has neighbours.
+    """
+    width = classes + 3
 
-    found = _summed(training, triples).toPandas()  # at most WIDTH ** 3 rows
-    counts = np.zeros(WIDTH**3)
-    counts[found["key"].to_numpy(np.int64)] = found["n"]
-    three = counts.reshape(WIDTH, WIDTH, WIDTH)
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for piece in pieces(batches):
+            words = _words(piece)
+            row = in_a_row(_looked_up(words.hash, known, class_of, classes), words.first, classes)
+            yield (row[:-1] * width + row[1:])[row[1:] != classes + 2]
+
+    keys, n = _summed(training.select("text"), pairs)
+    between = np.full(width * width, 0.5)
+    between[keys] += n
+    between = between.reshape(width, width)
+    after, before = between[:classes], between[:, :classes]
+    fit = np.concatenate([np.log(after / after.sum(1, keepdims=True)).T, np.log(before / before.sum(0))])
+
+    def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            words = _words(piece)
+            if not len(words.hash):
+                continue
+            row = in_a_row(_looked_up(words.hash, known, class_of, classes), words.first, classes)
+            at = np.flatnonzero(row <= classes)
+            kinds, own = np.unique(words.hash, return_inverse=True)
+            bucket = (kinds % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            own = place[own] * 2 * width
+            keys, n = np.unique(np.concatenate([own + row[at + 1], own + width + row[at - 1]]), return_counts=True)
+            kinds, bucket = kinds[order].view(np.int64), bucket[order]
+            cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
+            ends = np.searchsorted(keys, cuts * 2 * width)
+            rows = [
+                (int(bucket[a]), superkmers.packed(kinds[a:b]), superkmers.packed(np.diff(keys[c:d], prepend=a * 2 * width), n[c:d]))
+                for a, b, c, d in zip(cuts[:-1].tolist(), cuts[1:].tolist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True)
+            ]
+            numbers, names, near = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(names, pa.binary()), pa.array(near, pa.binary())], ["bucket", "words", "near"])
+
+    def choose(group: pd.DataFrame) -> pd.DataFrame:
+        names = [superkmers.unpacked(w, 1)[:, 0] for w in group["words"]]
+        near = [superkmers.unpacked(k, 2) for k in group["near"]]
+        kinds, place = np.unique(np.concatenate(names), return_inverse=True)
+        begin = np.cumsum([0, *map(len, names)])
+        keys = np.concatenate([np.cumsum(k[:, 0]) + b * 2 * width for k, b in zip(near, begin[:-1].tolist(), strict=True)])
+        keys, n = place[keys // (2 * width)] * 2 * width + keys % (2 * width), np.concatenate([k[:, 1] for k in near])
+        order = np.argsort(keys)
+        keys, n, best = keys[order], n[order], []
+        for at in range(0, len(kinds), TOGETHER):
+            size = min(TOGETHER, len(kinds) - at)
+            low, high = np.searchsorted(keys, [at * 2 * width, (at + size) * 2 * width])
+            counts = np.bincount(keys[low:high] - at * 2 * width, n[low:high], size * 2 * width)
+            best.append(np.argmax(counts.reshape(size, 2 * width) @ fit, axis=1))
+        return pd.DataFrame({"word": kinds, "class": np.concatenate(best)})
+
+    sent = training.select("text").mapInArrow(ship, "bucket bigint, words binary, near binary")
+    return sent.groupBy("bucket").applyInPandas(choose, "word bigint, class bigint")
+
+
+def learn_classes(training: DataFrame, counts: DataFrame, classes: int) -> DataFrame:
+    """``counts`` with the ``class`` of every word."""
+
+    def frequent(table: DataFrame, n: int, *columns: str) -> list[np.ndarray]:
+        top = table.orderBy(F.desc("n"), "word").limit(n).select("word", *columns).toArrow()
+        found = [top[c].to_numpy() for c in top.column_names]
+        words = found[0].view(np.uint64)
+        order = np.argsort(words)
+        return [words[order], *[f[order] for f in found[1:]]]
+
+    (known,) = frequent(counts, CORE)
+    if not len(known):
+        return counts.withColumn("class", F.lit(0).cast("long"))
+    class_of, buckets = core_classes(training, known, classes), superkmers.bucket_count(training)
+    for _ in range(DEALS):
+        table = counts.join(deal(training, known, class_of, classes, buckets), "word").checkpoint()
+        known, class_of = frequent(table, NEIGHBOURS, "class")
+    return table
+
+
+def transitions(keys: np.ndarray, n: np.ndarray, classes: int, unseen: float) -> np.ndarray:
+    """Log10 probability of a class after two others, by the numbers of ``histories``.
+    A word not seen in training has the probability ``unseen`` everywhere."""
+    width = classes + 3
+    counts = np.zeros(width**3)
+    counts[keys] = n
+    three = counts.reshape(width, width, width)
+    three[:, :, classes] = 0
     two, one = three.sum(0), three.sum((0, 1))
-    p = (one + 1.0) * (np.arange(WIDTH) != START)
+    p = (one + 1.0) * ((np.arange(width) != classes) & (np.arange(width) != classes + 2))
     p = p / p.sum()
     p = (two + SMOOTHING * p) / (two.sum(1, keepdims=True) + SMOOTHING)
-    p = (three + SMOOTHING * p) / (three.sum(2, keepdims=True) + SMOOTHING)
-    return np.log10(np.maximum(p, 1e-300))
+    p = (three + SMOOTHING * p) / (three.sum(2, keepdims=True) + SMOOTHING) * (1 - unseen)
+    p[:, :, classes] = unseen
+    return np.log10(np.maximum(p, 1e-300)).ravel()
 
 
-def _histories(classes: np.ndarray) -> np.ndarray:
-    """For every token of a text and its end, one number for its class and the two before."""
-    padded = np.concatenate([[START, START], classes, [STOP]])
-    return (padded[:-2] * WIDTH + padded[1:-1]) * WIDTH + padded[2:]
+def with_word_table(docs: DataFrame, table: DataFrame) -> DataFrame:
+    """Pieces of ``docs`` with what ``table`` has on their words.
+
+    Returns the lists ``doc_id`` and ``held_out``, ``first`` (each text's first word),
+    ``own`` (the place of every word among the piece's distinct words) and, for those
+    found in the table, the lists ``place``, ``n`` and ``class``. A distinct word is sent
+    once for each piece.
+    """
+    kind = dict(docs.dtypes)["doc_id"]
+    names = ["piece", "word", "place", "doc_id", "held_out", "first", "own"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for piece in pieces(batches):
+            words = _words(piece)
+            kinds, own = np.unique(words.hash, return_inverse=True)
+            lists = [_as_list(piece["doc_id"]), _as_list(piece["held_out"])]
+            data = [pa.array([superkmers.packed(words.first)]), pa.array([zstandard.compress(own.astype(np.int32).tobytes(), 1)])]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([number]), pa.array([-1]), *lists, *data], names)
+            empty = [pa.nulls(len(kinds), column.type) for column in (*lists, *data)]
+            numbers = pa.array(np.full(len(kinds), number))
+            yield pa.RecordBatch.from_arrays([numbers, pa.array(kinds.view(np.int64)), pa.array(np.arange(len(kinds))), *empty], names)
+            number += 1
+
+    fields = f"piece bigint, word bigint, place bigint, doc_id array<{kind}>, held_out array<boolean>, first binary, own binary"
+    found = F.when((F.col("place") >= 0) & F.col("n").isNotNull(), F.struct("place", "n", "class"))
+    whole = [F.first(c, ignorenulls=True).alias(c) for c in names[3:]]
+    joined = docs.mapInArrow(cut, fields).join(table, "word", "left").groupBy("piece").agg(*whole, F.collect_list(found).alias("all"))
+    return joined.select(*names[3:], "all.place", "all.n", "all.class")
+
+
+def _as_list(values: pa.Array | np.ndarray) -> pa.Array:
+    """One row that holds all values."""
+    values = pa.array(values) if isinstance(values, np.ndarray) else values
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def score(docs: DataFrame) -> DataFrame:
     """Log10 probability of every whole text by the model and by single words.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
-    ``base_score`` and ``score``. A text's end counts as a token; a null text is just
-    its end. Repeated rows are learned from and scored each; a null id is never held
-    out. Other columns are ignored.
+    ``base_score`` and ``score``. Words are compared with A to Z in lower case. A text's
+    end counts as a token; a null text is just its end. Repeated rows are learned from
+    and scored each; a null id is never held out. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "text")
     training = docs.where(~F.col("held_out"))
-    counts = word_counts(training).checkpoint()
+    counts, ends = word_counts(training).checkpoint(), training.count()
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(CLASSED).collect()
-    words, number = [bytes(r.word) for r in top], np.array([r.n for r in top], float)
-    classes = learn_classes(training, words) if words else np.zeros(0, int)
-    number, words = number[classes != OPEN], [w for w, c in zip(words, classes, strict=True) if c != OPEN]
-    classes = classes[classes != OPEN]
-    table = transitions(training, dict(zip(words, classes.tolist(), strict=True))).ravel()
-    in_class = np.bincount(classes, number, minlength=WIDTH)
-    ends = training.count()
-    open_total = total - number.sum() - ends + kinds - len(words) - (ends > 0) + 1
-    codes = {w: i for i, w in enumerate(words)}
-    # one entry more for open words, whose own counts are added by a join
-    class_of = np.append(classes, OPEN)
-    within = np.append(np.log10(number / in_class[classes]), 0.0)
-    base = np.append(np.log10((number + 1) / (total + kinds + 1)), 0.0)
-    end_base = np.log10((ends + 1) / (total + kinds + 1))
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        names = ["row", "doc_id", "held_out", "word", "times", "n_tokens", "n_known", "base", "score"]
-        for piece in pieces(batches):
-            split, coded = next(_coded(iter([piece]), codes, len(codes)))
-            rows = np.arange(row, row + piece.num_rows)
-            row += piece.num_rows
-            known = np.array([int((c < len(codes)).sum()) + (ends > 0) for c in coded])
-            own_base = np.array([base[c].sum() + end_base for c in coded])
-            own = np.array([within[c].sum() + table[_histories(class_of[c])].sum() for c in coded])
-            n = np.array([len(c) + 1 for c in coded])
-            label = pa.array([b" %d" % r for r in rows.tolist()], pa.binary())
-            zero = np.zeros(len(rows), np.int64)
-            columns = [pa.array(rows), piece["doc_id"], piece["held_out"], label, pa.array(zero), *map(pa.array, (n, known, own_base, own))]
-            yield pa.RecordBatch.from_arrays(columns, names)
-            rare = [Counter([w for w, c in zip(ws, cs.tolist(), strict=True) if c == len(codes)]) for ws, cs in zip(split, coded, strict=True)]
-            at = np.repeat(np.arange(len(rare)), [len(r) for r in rare])
-            zero, none = np.zeros(len(at), np.int64), np.zeros(len(at))
-            times = np.array([t for r in rare for t in r.values()], np.int64)
-            columns = [piece["doc_id"].take(pa.array(at)), piece["held_out"].take(pa.array(at)), pa.array([w for r in rare for w in r], pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[at]), *columns, *map(pa.array, (times, zero, zero, none, none))], names)
+    total, kinds = total + ends, kinds + (ends > 0)
+    classes = max(2, round(kinds ** (1 / 3)))
+    table = learn_classes(training, counts, classes)
+    in_class = np.ones(classes + 1)
+    for row in table.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        in_class[row["class"]] = row["n"]
+    everything = total + kinds + 1
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                first = superkmers.unpacked(batch["first"][i].as_py(), 1)[:, 0]
+                own = np.frombuffer(zstandard.decompress(batch["own"][i].as_py()), np.int32)
+                place, found, chosen = (batch[c][i].values.to_numpy() for c in ("place", "n", "class"))
+                n, class_of = np.zeros(own.max(initial=-1) + 1), np.full(own.max(initial=-1) + 1, classes)
+                n[place], class_of[place] = found, chosen
+                texts = len(first) - 1
+                text = np.repeat(np.arange(texts), np.diff(first))
+                within = np.log10(np.where(n > 0, n, 1) / np.where(n > 0, in_class[class_of], 1))
+                sums = [np.bincount(text, values[own], texts) for values in (n > 0, np.log10((n + 1) / everything), within)]
+                known, base = sums[0].astype(np.int64) + (ends > 0), sums[1] + np.log10((ends + 1) / everything)
+                lists = [batch["doc_id"][i].values, batch["held_out"][i].values, np.diff(first) + 1, known, base, sums[2]]
+                row = superkmers.packed(in_a_row(class_of[own], first, classes))
+                yield pa.RecordBatch.from_arrays([*map(_as_list, lists), pa.array([row])], [*names, "row"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    fields = f"row bigint, doc_id {kind}, held_out boolean, word binary, times bigint, n_tokens bigint, n_known bigint, base double, score double"
-    joined = docs.mapInArrow(parts, fields).join(counts, "word", "left")
-    seen = F.coalesce("n", F.lit(0)) + 1
-    return (
-        joined.groupBy("row", "doc_id", "held_out")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-            F.lit(int(total)).alias("train_tokens"),
-            F.sum(F.col("base") + F.col("times") * F.log10(seen / F.lit(float(total + kinds + 1)))).alias("base_score"),
-            F.sum(F.col("score") + F.col("times") * F.log10(seen / F.lit(float(open_total)))).alias("score"),
-        )
-        .drop("row")
-    )
+    types = {"doc_id": kind, "held_out": "boolean", "n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+    names = list(types)
+    fields = ", ".join(f"{name} array<{of}>" for name, of in types.items())
+    coded = with_word_table(docs, table).mapInArrow(measure, f"{fields}, row binary").checkpoint()
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for held_out, n, row in zip(batch["held_out"], batch["n_tokens"], batch["row"], strict=True):
+                used = ~np.repeat(held_out.values.to_numpy(zero_copy_only=False), n.values.to_numpy())
+                yield histories(superkmers.unpacked(row.as_py(), 1)[:, 0], classes)[used]
+
+    model = transitions(*_summed(coded, learned), classes, 1 / everything)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                columns = [batch[name][i].values for name in names]
+                n = columns[2].to_numpy()
+                steps = model[histories(superkmers.unpacked(batch["row"][i].as_py(), 1)[:, 0], classes)]
+                columns[-1] = pa.array(columns[-1].to_numpy() + np.bincount(np.repeat(np.arange(len(n)), n), steps, len(n)))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    result = coded.mapInArrow(finish, ", ".join(f"{name} {of}" for name, of in types.items()))
+    return result.select(*names[:4], F.lit(int(total)).alias("train_tokens"), *names[4:])
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
