@@ -8,14 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from data_folder import data_root
 from viewpulse.session import RECOMMENDED_CONF
 
 
-def data_root() -> str:
-    """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="viewpulse-test-")

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from viewpulse.functions.columns import json_counter, json_object, json_string
 from viewpulse.functions.json_split import split_objects
 from viewpulse.operators import messages as Ms
