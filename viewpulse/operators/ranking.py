@@ -45,8 +45,10 @@ def rank_in_groups(
     group_cols: Sequence[str],
     order_cols: Sequence[Column],
     rank_col: str = "rank",
+    rank_type: str = "int",
 ) -> DataFrame:
     """Number every row 1..n within its group in the given order, without a cut.
+    Groups of more than two billion rows need a ``bigint`` rank.
 
     1. Sort by (group, order) with range partitioning; sampled boundaries split a
        large group over many partitions.
@@ -79,6 +81,6 @@ def rank_in_groups(
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_seg_{g}"))
     joined = placed.join(segments, cond, "inner")
-    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast(rank_type)
     drop = ["_part", "_pos", "_seg_part", "_first", "_before"] + [f"_seg_{g}" for g in group_cols]
     return joined.withColumn(rank_col, rank).drop(*drop)
