@@ -1,4 +1,4 @@
-"""The joined view of video records and counter snapshots."""
+"""The joined view of video records and counter snapshots, and joins on uneven keys."""
 
 from __future__ import annotations
 
@@ -44,3 +44,22 @@ def label_membership(
     members = members.withColumn("_hit", F.lit(True))
     joined = rows.join(members, rows[key] == members["_member"], "left")
     return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_member", "_hit")
+
+
+BROADCAST_KEYS = 10_000
+
+
+def join_by_frequency(rows: DataFrame, table: DataFrame, key: str, frequency: str, most: int = BROADCAST_KEYS) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has one row for each ``key`` and in
+    ``frequency`` how many rows have it.
+
+    A key that more than one row in ``most`` has is one of at most ``most`` such keys.
+    Their part of the table is broadcast, so their rows stay where they are; only rows of
+    the other keys are shuffled, and none of those fills a task.
+    """
+    total = rows.count()
+    frequent = F.col(frequency) * most > total
+    often, seldom = table.where(frequent), table.where(~frequent)
+    there = rows.join(F.broadcast(often), key)
+    others = rows.join(F.broadcast(often.select(key)), key, "left_anti").join(seldom, key)
+    return there.unionByName(others)
