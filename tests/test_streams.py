@@ -95,6 +95,21 @@ def test_window_counts_stream_matches_brute_force_after_restart(spark, sf001, mo
         assert (r.window_end - r.window_start).total_seconds() == 86400
 
 
+def test_window_counts_do_not_depend_on_arrival(spark, sf001, monkeypatch):
+    monkeypatch.setattr(S, "OFFSETS", 50)
+    tables, files = split_table(spark, sf001, "topic_messages", 5, "msg_offset")
+    work = tempfile.mkdtemp(prefix="viewpulse-work-")
+    waiting = []
+    for i in (3, 0, 4, 2, 1):
+        add_file(tables, "topic_messages", files[i], i)
+        got = S.stream_window_counts(spark, tables, work_dir=work)
+        waiting.append(S.WindowTables(work).waiting.read(spark).count())
+    pdf = read_table(spark, sf001, "topic_messages").toPandas()
+    pdf["ts"] = pd.to_datetime(pdf["ts"]).dt.tz_localize(None) if pdf["ts"].dt.tz is not None else pdf["ts"]
+    assert {(r.topic, r.window_start, r.on_time, r.late) for r in got.collect()} == brute_force_windows(pdf)
+    assert waiting[0] > 0 and waiting[-1] == 0
+
+
 def test_message_loaders_survive_restart(spark, sf001):
     tables, files = split_table(spark, sf001, "topic_messages", 3, "msg_offset")
     work = tempfile.mkdtemp(prefix="viewpulse-work-")
@@ -111,7 +126,7 @@ def test_message_loaders_survive_restart(spark, sf001):
     same_rows(S.loaded_statistics(spark, out), Ms.distinct_values(stats, ["videoId", *COUNTERS]))
     newest = latest_per_key(stats, ["videoId"], ["ts", "partition_no", "msg_offset"], ["ts", *COUNTERS])
     same_rows(S.newest_statistics(spark, out), newest)
-    board = S.sinks.read_version(spark, out.board)
+    board = out.board.read(spark)
     joined = videos.select("videoId", "category").join(newest.drop("ts"), "videoId")
     same_rows(board, reports.most_viewed(joined, 10))
     same_rows(S.quarantined(spark, out), Ms.refused(parsed))
@@ -139,12 +154,32 @@ def test_board_recomputes_a_category_when_counters_fall(spark, scratch_dir):
         add_file(tables, "topic_messages", os.path.join(scratch_dir, f"p{i}", src), i)
     work = tempfile.mkdtemp(prefix="viewpulse-work-")
     out = S.load_messages(spark, tables, work_dir=work, max_files_per_trigger=1, leaderboard=True)
-    first_board = {r.videoId for r in S.sinks.read_version(spark, out.board, 0).collect()}
+    first_board = {r.videoId for r in out.board.read(spark, before=1).collect()}
     assert "v00" not in first_board and "v10" in first_board
-    board = {(r.videoId, r.viewCount) for r in S.sinks.read_version(spark, out.board).collect()}
+    board = {(r.videoId, r.viewCount) for r in out.board.read(spark).collect()}
     assert board == {(v, 10 + i) for i, v in enumerate(ids[:10])}
 
 
+def test_board_of_videos_without_a_category(spark, scratch_dir):
+    # made-up videos: the leader of twelve falls to one view in the second batch
+    ids = [f"v{i:02d}" for i in range(12)]
+    out = S.MessageTables(scratch_dir)
+    state = lambda changed: spark.createDataFrame(
+        [(v, [(None, v)], (None, 0, 0, n, 1, 0, 0, 0)) for v, n in changed], S.STATE_DDL
+    )
+    for batch, changed in enumerate([[(v, 10 + i) for i, v in enumerate(ids)], [("v11", 1)]]):
+        out.state.write(state(changed), batch)
+        S._refresh_board(spark, out, state(changed), batch)
+    assert {(r.videoId, r.viewCount) for r in out.board.read(spark).collect()} == {(v, 10 + i) for i, v in enumerate(ids) if 1 <= i <= 10}
+
+
+def test_repeated_json_keys_in_a_session_without_settings(spark):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    rows = [("videos_topic", 0, 0, '{"videoId": "a", "title": "x", "title": "y"}')]
+    messages = spark.createDataFrame(rows, "topic string, partition_no int, msg_offset bigint, value string").withColumn("ts", F.current_timestamp())
+    assert [(r.videoId, r.title) for r in Ms.video_records(Ms.with_parsed(messages)).collect()] == [("a", "y")]
+
+
 def test_category_counts_stream(spark, sf001):
     got = S.stream_category_counts(spark, sf001)
     videos = Ms.video_records(Ms.with_parsed(read_table(spark, sf001, "topic_messages")))

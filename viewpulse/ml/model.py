@@ -6,13 +6,14 @@ description, channel title, category and publish time seen in the training rows.
 Null or unseen values encode as all zeros. The split is a seeded hash of the
 video id, so it does not depend on partitioning.
 
-Encoders and forest are fitted on at most about ``max_fit_rows`` training rows. This
-also bounds the vocabularies, which live on the driver inside the fitted
+Encoders and forest are fitted on at most about ``max_fit_rows`` training rows, dealt and
+sorted by their content, so that the same rows always give the same forest. This also bounds the vocabularies, which live on the driver inside the fitted
 ``StringIndexerModel``, and the list of features. Every row is scored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +28,7 @@ from viewpulse.operators import metrics as M
 from viewpulse.operators.ranking import top_k_per_group
 
 NUMERIC_FEATURES = ["likeCount", "dislikeCount", "favoriteCount", "commentCount"]
+FIT_PARTITIONS = 16
 LEVEL_COLUMNS = ["title", "description", "channelTitle", "category", "publishedAt"]
 
 
@@ -52,15 +54,22 @@ def _level(value) -> F.Column:
     return F.concat(F.lit(LEVEL_PREFIX), value)
 
 
+def feature_columns() -> list[F.Column]:
+    """What the pipeline reads: the counters as doubles and the text levels."""
+    return [
+        *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
+        *[_level(F.col(c)).alias(f"{c}_level") for c in LEVEL_COLUMNS if c != "publishedAt"],
+        _level(utc_plain_text(F.col("publishedAt"))).alias("publishedAt_level"),
+    ]
+
+
 def model_frame(typed_labelled: DataFrame, split_col) -> DataFrame:
     """Typed, labelled rows prepared for the pipeline: text levels, numeric
     features, a double label and the split side."""
     return typed_labelled.select(
         "row_no",
         "videoId",
-        *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
-        *[_level(F.col(c)).alias(f"{c}_level") for c in LEVEL_COLUMNS if c != "publishedAt"],
-        _level(utc_plain_text(F.col("publishedAt"))).alias("publishedAt_level"),
+        *feature_columns(),
         F.col("top_view").cast("double").alias("label"),
         split_col.alias("split"),
     )
@@ -68,9 +77,14 @@ def model_frame(typed_labelled: DataFrame, split_col) -> DataFrame:
 
 def fitting_rows(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """About ``max_rows`` of the training rows, or all if there are fewer, chosen by a
-    seeded hash of the row."""
+    seeded hash of the row.
+
+    A forest draws its samples by partition and position, so each row gets a place that
+    depends on its content only.
+    """
     share = (max_rows << 32) // max(1, train.count())
-    return train.where(F.pmod(F.xxhash64(F.lit(seed), "videoId", "row_no"), F.lit(1 << 32)) < share)
+    chosen = train.where(F.pmod(F.xxhash64(F.lit(seed), "videoId", "row_no"), F.lit(1 << 32)) < share)
+    return chosen.repartition(FIT_PARTITIONS, "videoId").sortWithinPartitions(*chosen.columns)
 
 
 def build_pipeline(settings: ForestSettings) -> Pipeline:
@@ -112,11 +126,12 @@ class TrainedModel:
     predictions: DataFrame
 
 
-def train(frame: DataFrame, settings: ForestSettings) -> TrainedModel:
+def fit(frame: DataFrame, settings: ForestSettings) -> PipelineModel:
+    """Encoders and forest, fitted on the training rows of ``frame``."""
     rows = fitting_rows(frame.where(F.col("split") == "train"), settings.max_fit_rows, settings.split_seed).persist()
     model = build_pipeline(settings).fit(rows)
     rows.unpersist()
-    return TrainedModel(model, frame, model.transform(frame))
+    return model
 
 
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -137,13 +152,12 @@ def top_features(imp: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("rank", "feature", "importance", (F.col("importance") * 100).alias("importance_pct"))
 
 
-def scored(predictions: DataFrame) -> DataFrame:
-    """row_no, videoId, probability of label 1 and the prediction. A model that never
+def scored(predictions: DataFrame, keys: Sequence[str] = ("row_no", "videoId")) -> DataFrame:
+    """The ``keys``, the probability of label 1 and the prediction. A model that never
     saw label 1 gives it no probability."""
     p1 = F.coalesce(F.get(vector_to_array(F.col("probability")), F.lit(1)), F.lit(0.0))
     return predictions.select(
-        "row_no",
-        "videoId",
+        *keys,
         p1.alias("probability"),
         F.when(p1 > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
     )

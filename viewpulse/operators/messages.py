@@ -24,6 +24,7 @@ from viewpulse.functions.columns import (
     with_computed_once,
 )
 from viewpulse.schemas import VIDEO_COLUMNS
+from viewpulse.session import accept_repeated_json_keys
 
 VIDEO_TOPIC = "videos_topic"
 STATISTICS_TOPIC = "statistics_topic"
@@ -36,6 +37,7 @@ def with_parsed(messages: DataFrame) -> DataFrame:
     """Messages with ``f`` (the object's members as variants, read in one pass),
     ``vid`` (a string videoId or null), the five counters ``_<name>`` and
     ``reason``, why a loader refuses the message (null when accepted)."""
+    accept_repeated_json_keys(messages.sparkSession)
     obj = json_object(F.col("value"))
     parsed = with_computed_once(messages, {"is_object": obj.isNotNull(), "f": json_fields(obj, MESSAGE_FIELDS)})
     fields = {"vid": variant_string(F.col("f.videoId"))}

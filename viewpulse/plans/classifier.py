@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from viewpulse.ml import model as Mdl
 from viewpulse.operators import cleaning as C
 from viewpulse.plans.modeling import labelled, split_side
 from viewpulse.schemas import SCHEMAS
-from viewpulse.session import run_folder
+from viewpulse.session import checkpoint_root, run_folder
 from viewpulse.sources import sinks
 from viewpulse.sources.tables import read_table
 
@@ -32,11 +34,37 @@ def training_frame(spark: SparkSession, tables: str, settings: Mdl.ForestSetting
     return frame_of(read_table(spark, tables, "model_rows"), read_table(spark, tables, "top_videos"), settings)
 
 
+def model_key(frame: DataFrame, settings: Mdl.ForestSettings) -> str:
+    """A name that the same rows and settings always give, and others don't."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), *frame.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    content = frame.agg(F.count("*"), *sums).first()
+    return hashlib.sha256(repr((tuple(map(str, content)), settings)).encode()).hexdigest()[:32]
+
+
+def saved_model(spark: SparkSession, frame: DataFrame, settings: Mdl.ForestSettings) -> PipelineModel:
+    """The model of these rows and settings from the shared folder. The first job that
+    wants it fits and saves it; it appears there whole."""
+    path = f"{checkpoint_root(spark)}/top_video_models/{model_key(frame, settings)}"
+    if not sinks.path_exists(spark, path):
+        fitted = run_folder(spark, "top_video_model")
+        Mdl.fit(frame, settings).write().save(fitted)
+        try:
+            sinks.rename(spark, fitted, path)
+        except FileExistsError:  # another job has just saved the same model
+            sinks.delete(spark, fitted)
+    return PipelineModel.load(path)
+
+
+def trained(spark: SparkSession, frame: DataFrame, settings: Mdl.ForestSettings) -> Mdl.TrainedModel:
+    model = saved_model(spark, frame, settings)
+    return Mdl.TrainedModel(model, frame, model.transform(frame))
+
+
 def fit_top_video_model(
     spark: SparkSession, tables: str, settings: Mdl.ForestSettings | None = None
 ) -> Mdl.TrainedModel:
     settings = settings or Mdl.ForestSettings()
-    return Mdl.train(training_frame(spark, tables, settings), settings)
+    return trained(spark, training_frame(spark, tables, settings), settings)
 
 
 def fit_from_export(
@@ -44,7 +72,7 @@ def fit_from_export(
 ) -> Mdl.TrainedModel:
     """Train from the CSV export, read as text columns."""
     settings = settings or Mdl.ForestSettings()
-    return Mdl.train(frame_of(read_model_export(spark, export_csv), top, settings), settings)
+    return trained(spark, frame_of(read_model_export(spark, export_csv), top, settings), settings)
 
 
 def run_top_video_model(
@@ -52,12 +80,12 @@ def run_top_video_model(
 ) -> dict:
     """Train, save the model (with its vocabularies) and write the reports:
     predictions, accuracy, micro and weighted scores and the 20 top features."""
-    trained = fit_top_video_model(spark, tables, settings)
-    trained.model.write().overwrite().save(f"{out_dir}/model")
-    preds = trained.predictions.select("row_no", "split", "label", "prediction")
+    result = fit_top_video_model(spark, tables, settings)
+    result.model.write().overwrite().save(f"{out_dir}/model")
+    preds = result.predictions.select("row_no", "split", "label", "prediction")
     preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    reports = Mdl.evaluation(trained.predictions)
-    reports["top_features"] = Mdl.top_features(Mdl.importances(spark, trained.model))
+    reports = Mdl.evaluation(result.predictions)
+    reports["top_features"] = Mdl.top_features(Mdl.importances(spark, result.model))
     for name, df in reports.items():
         sinks.write_single_csv(df, f"{out_dir}/{name}", mode="overwrite")
     return {name: df.collect() for name, df in reports.items()}
@@ -65,24 +93,18 @@ def run_top_video_model(
 
 def top_video_model(spark: SparkSession, tables: str) -> DataFrame:
     """Train and evaluate the forest; one row per clean row with its split, label
-    and prediction. The fitted model is saved in the run folder."""
-    out_dir = run_folder(spark, "top_video_model")
-    trained = fit_top_video_model(spark, tables)
-    trained.model.write().save(f"{out_dir}/model")
-    return trained.predictions.select("row_no", "split", "label", "prediction")
+    and prediction. The fitted model is saved for all jobs that use it."""
+    return fit_top_video_model(spark, tables).predictions.select("row_no", "split", "label", "prediction")
 
 
 def score_videos(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
     """Apply a saved model to every clean row: probability of label 1 and prediction.
 
-    Without ``model_path`` the model is trained and saved first, then loaded back,
-    so scoring always goes through the saved form."""
+    Without ``model_path`` it is the model that ``top_video_model`` saves for these tables."""
     settings = Mdl.ForestSettings()
-    if model_path is None:
-        model_path = run_folder(spark, "top_video_model") + "/model"
-        fit_top_video_model(spark, tables, settings).model.write().save(model_path)
-    model = PipelineModel.load(model_path)
-    return Mdl.scored(model.transform(training_frame(spark, tables, settings)))
+    frame = training_frame(spark, tables, settings)
+    model = PipelineModel.load(model_path) if model_path else saved_model(spark, frame, settings)
+    return Mdl.scored(model.transform(frame))
 
 
 def feature_importances(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,8 +120,7 @@ def top_features(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
 def model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy per split and micro / weighted scores of the trained forest, as rows
     of (measure, value)."""
-    trained = fit_top_video_model(spark, tables)
-    ev = Mdl.evaluation(trained.predictions)
+    ev = Mdl.evaluation(fit_top_video_model(spark, tables).predictions)
     acc = ev["accuracy"].select(
         F.concat(F.lit("accuracy_pct_"), "split").alias("measure"), F.col("accuracy_pct").alias("value")
     )

@@ -30,6 +30,12 @@ def build_session(app_name: str = "viewpulse", master: str | None = None, **conf
     return builder.getOrCreate()
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of repeated keys count in JSON that jobs parse from now on. By default
+    Spark refuses such objects, though they are valid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the checkpoint folder
     already set on the context).

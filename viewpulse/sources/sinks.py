@@ -48,6 +48,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, d = _fs(spark, dst)
     if fs.exists(d):
         raise FileExistsError(dst)
+    fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
@@ -158,14 +159,23 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_VERSION_PREFIX}{version:012d}"
 
 
+def _numbers(spark: SparkSession, root: str) -> list[int]:
+    names = [n for n in child_dirs(spark, root) if n.startswith(_VERSION_PREFIX)]
+    return sorted(int(n[len(_VERSION_PREFIX):]) for n in names)
+
+
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """The newest committed version; older ones aren't looked at."""
-    names = [n for n in child_dirs(spark, root) if n.startswith(_VERSION_PREFIX)]
-    versions = sorted((int(n[len(_VERSION_PREFIX):]) for n in names), reverse=True)
-    wanted = (v for v in versions if before is None or v < before)
+    wanted = (v for v in reversed(_numbers(spark, root)) if before is None or v < before)
     return next((v for v in wanted if path_exists(spark, f"{version_path(root, v)}/_SUCCESS")), None)
 
 
+def committed_versions(spark: SparkSession, root: str, first: int, before: int | None = None) -> list[str]:
+    """Paths of the committed versions from ``first`` on."""
+    wanted = [v for v in _numbers(spark, root) if v >= first and (before is None or v < before)]
+    return [path for path in (version_path(root, v) for v in wanted) if path_exists(spark, f"{path}/_SUCCESS")]
+
+
 def write_version(df: DataFrame, root: str, version: int) -> str:
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)

@@ -9,7 +9,6 @@ sinks are idempotent and, with the query checkpoint, effectively exactly-once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewpulse.schemas import SCHEMAS
@@ -57,21 +56,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """All committed batch folders of ``root`` (only those before ``before`` when
-    given), with the batch number as column ``batch``; empty when none exist."""
-    full = f"{schema}, {_BATCH} BIGINT"
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of all batch folders of ``root``; empty when none exist."""
     if not sinks.path_exists(spark, root):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", root).parquet(root)
-    if before is not None:
-        df = df.where(F.col(_BATCH) < before)
-    return df
-
-
-def previous_version(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """The newest committed version written by an earlier batch, or an empty table."""
-    version = sinks.latest_version(spark, root, before=batch_id)
-    if version is None:
         return spark.createDataFrame([], schema)
-    return sinks.read_version(spark, root, version, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)

@@ -15,7 +15,6 @@ from viewpulse.functions.columns import COUNTERS
 from viewpulse.functions.sql import naive_utc
 from viewpulse.operators import messages as Ms
 from viewpulse.operators import tags as T
-from viewpulse.operators.latest import latest_per_key
 from viewpulse.operators.responses import detail_summary, video_hits
 from viewpulse.plans.ingest import NORMALIZE_VIDEOS_SQL, videos_from_search
 from viewpulse.plans.messages import STATISTICS_MESSAGE_ROWS_SQL, VIDEO_MESSAGE_ROWS_SQL
@@ -24,13 +23,8 @@ from viewpulse.plans.tags import HOT_TAGS_SQL
 from viewpulse.schemas import SCHEMAS, VIDEO_COLUMNS
 from viewpulse.session import run_folder
 from viewpulse.sources import sinks
-from viewpulse.streaming.common import (
-    previous_version,
-    read_batches,
-    run_available,
-    stream_table,
-    write_batch,
-)
+from viewpulse.streaming.common import read_batches, run_available, stream_table, write_batch
+from viewpulse.streaming.keyed import KeyedTable, ReplacedTable
 
 VIDEO_DDL = SCHEMAS["videos"]
 STATS_DDL = "videoId STRING, " + ", ".join(f"{c} BIGINT" for c in COUNTERS)
@@ -55,23 +49,17 @@ def stream_hot_tags(
     touches O(k x categories + changes) rows, never the whole count table.
     """
     work = _work(spark, "stream_hot_tags", work_dir)
-    board_root = f"{work}/board"
-    board_ddl = "category STRING, tag STRING, count BIGINT"
+    board = ReplacedTable(f"{work}/board", "category STRING, tag STRING, count BIGINT")
     counts = T.count_tokens(T.token_rows(stream_table(spark, tables, "video_tags", max_files_per_trigger)))
 
     def update_board(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
-        prev = previous_version(spark, board_root, batch_id, board_ddl)
-        kept = prev.join(changed.select("category", "tag"), ["category", "tag"], "left_anti")
-        board = T.most_frequent(kept.unionByName(changed.select("category", "tag", "count")), k)
-        sinks.write_version(board, board_root, batch_id)
+        kept = board.read(spark, before=batch_id).join(changed.select("category", "tag"), ["category", "tag"], "left_anti")
+        board.write(T.most_frequent(kept.unionByName(changed.select("category", "tag", "count")), k), batch_id)
         changed.unpersist()
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(update_board), f"{work}/checkpoint")
-    board = sinks.read_version(spark, board_root, schema=board_ddl)
-    if board is None:
-        board = spark.createDataFrame([], board_ddl)
-    return board.select("category", F.col("count").alias("Count"), F.col("tag").alias("TopTags"))
+    return board.read(spark).select("category", F.col("count").alias("Count"), F.col("tag").alias("TopTags"))
 
 
 # Message windows ----------------------------------------------------------------
@@ -82,6 +70,7 @@ WINDOW_ORIGIN_US = (6 * 60 + 30) * 60_000_000  # windows start at 06:30 UTC
 
 
 OFFSETS = 100_000  # messages of a topic partition that one task puts in order
+DISORDER = 10_000_000  # how many offsets after its place a message can still arrive
 PLACE = ["topic", "partition_no"]
 
 
@@ -109,36 +98,83 @@ def _window_counts(messages: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
+def _settled_offsets(messages: DataFrame, settled: DataFrame) -> DataFrame:
+    """Per topic partition ``settled_to``: all messages up to this offset have arrived.
+
+    ``settled`` has the offsets reached before. Gaps are looked for in ranges of offsets,
+    so a busy partition is spread over many tasks. Offsets that are ``DISORDER`` behind
+    the newest aren't waited for.
+    """
+    reached = F.coalesce("settled_to", F.lit(-1)).alias("done")
+    offsets = messages.select(*PLACE, "msg_offset").distinct().join(settled, PLACE, "left").select(*PLACE, "msg_offset", reached)
+    offsets = offsets.where("msg_offset > done").withColumn("range", F.floor(F.col("msg_offset") / F.lit(OFFSETS)))
+    in_range = Window.partitionBy(*PLACE, "range").orderBy("msg_offset")
+    begin = F.greatest(F.col("done") + 1, F.col("range") * OFFSETS)
+    gapless = F.col("msg_offset") == begin + F.row_number().over(in_range) - 1
+    ranges = offsets.withColumn("gapless", gapless).groupBy(*PLACE, "done", "range").agg(
+        F.max(F.when(F.col("gapless"), F.col("msg_offset"))).alias("last"), F.max("msg_offset").alias("top")
+    )
+    by_range = Window.partitionBy(*PLACE).orderBy("range")
+    whole = F.coalesce(F.col("last") == (F.col("range") + 1) * OFFSETS - 1, F.lit(False))
+    earlier = F.coalesce(F.min(whole).over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    next_one = F.col("range") == F.floor((F.col("done") + 1) / F.lit(OFFSETS)) + F.row_number().over(by_range) - 1
+    last = ranges.withColumn("in_line", earlier & next_one).groupBy(*PLACE, "done").agg(
+        F.max(F.when(F.col("in_line"), F.col("last"))).alias("last"), F.max("top").alias("top")
+    )
+    return last.select(*PLACE, F.greatest("done", "last", F.col("top") - DISORDER).alias("settled_to"))
+
+
+class WindowTables:
+    """What the window counts keep: sums of settled messages, how far each topic partition
+    is settled and its newest time there, and the messages beyond."""
+
+    def __init__(self, work: str):
+        self.counts = ReplacedTable(f"{work}/counts", "topic STRING, window_us BIGINT, on_time BIGINT, late BIGINT")
+        self.settled = ReplacedTable(f"{work}/settled", "topic STRING, partition_no INT, settled_to BIGINT, newest_us BIGINT")
+        self.waiting = ReplacedTable(f"{work}/waiting", "topic STRING, partition_no INT, msg_offset BIGINT, ts_us BIGINT")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("topic", "window_us").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))
+
+
 def stream_window_counts(
     spark: SparkSession, tables: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Messages per topic and one-day event-time window, late ones counted apart.
 
-    Each batch appends its per-window increments, which the result sums, and writes
-    the newest time of every topic partition for the next batch. Batches must bring a
-    partition's offsets in order, as a broker does.
+    Whether a message is late depends on all smaller offsets, which may arrive after it.
+    So a message waits until those are there; then it is added to its window's sum, and
+    only the newest time of its topic partition is kept. The result counts waiting
+    messages by what is known. It doesn't depend on the order in which files arrive, if
+    none comes ``DISORDER`` offsets late.
     """
     work = _work(spark, "stream_window_counts", work_dir)
-    inc_root, newest_root = f"{work}/increments", f"{work}/newest"
-    inc_ddl = "topic STRING, window_us BIGINT, on_time BIGINT, late BIGINT"
+    kept = WindowTables(work)
     msgs = stream_table(spark, tables, "topic_messages", max_files_per_trigger).select(
         *PLACE, "msg_offset", F.unix_micros("ts").alias("ts_us")
     )
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        newest = previous_version(spark, newest_root, batch_id, "topic STRING, partition_no INT, newest_us BIGINT")
-        write_batch(_window_counts(batch, newest), inc_root, batch_id)
-        seen = newest.unionByName(batch.select(*PLACE, F.col("ts_us").alias("newest_us")))
-        sinks.write_version(seen.groupBy(*PLACE).agg(F.max("newest_us").alias("newest_us")), newest_root, batch_id)
-        batch.unpersist()
+        rows = kept.waiting.read(spark, before=batch_id).unionByName(batch).persist()
+        before = kept.settled.read(spark, before=batch_id)
+        reached = _settled_offsets(rows, before).persist()
+        placed = rows.join(reached, PLACE, "left").withColumn("is_done", F.coalesce(F.col("msg_offset") <= F.col("settled_to"), F.lit(True)))
+        done = placed.where("is_done").select(*PLACE, "msg_offset", "ts_us")
+        newest = before.select(*PLACE, "newest_us")
+        kept.counts.write(_summed(kept.counts.read(spark, before=batch_id).unionByName(_window_counts(done, newest))), batch_id)
+        times = before.unionByName(reached.withColumn("newest_us", F.lit(None).cast("bigint"))).unionByName(
+            done.select(*PLACE, F.lit(None).cast("bigint").alias("settled_to"), F.col("ts_us").alias("newest_us"))
+        )
+        sums = times.groupBy(*PLACE).agg(F.max("settled_to").alias("settled_to"), F.max("newest_us").alias("newest_us"))
+        kept.settled.write(sums, batch_id)
+        kept.waiting.write(placed.where("NOT is_done").select(*PLACE, "msg_offset", "ts_us"), batch_id)
+        rows.unpersist()
+        reached.unpersist()
 
     run_available(msgs.writeStream.foreachBatch(count), f"{work}/checkpoint")
-    inc = read_batches(spark, inc_root, inc_ddl)
-    sums = inc.groupBy("topic", "window_us").agg(
-        F.sum("on_time").cast("bigint").alias("on_time"), F.sum("late").cast("bigint").alias("late")
-    )
-    return sums.select(
+    waiting = _window_counts(kept.waiting.read(spark), kept.settled.read(spark).select(*PLACE, "newest_us"))
+    return _summed(kept.counts.read(spark).unionByName(waiting)).select(
         "topic",
         F.timestamp_micros("window_us").alias("window_start"),
         F.timestamp_micros(F.col("window_us") + DAY_US).alias("window_end"),
@@ -156,19 +192,17 @@ def stream_category_counts(
     """Distinct videos and messages per category from the video message stream.
 
     A streaming aggregation keeps the running message count per (category,
-    videoId); each batch appends the pairs it changed. The result takes the newest
-    count of every pair, so a restart neither loses nor double counts."""
+    videoId); each batch updates the pairs it changed in a keyed table, so a restart
+    neither loses nor double counts."""
     work = _work(spark, "stream_category_counts", work_dir)
-    pairs_root = f"{work}/pairs"
+    table = KeyedTable(f"{work}/pairs", "category STRING, videoId STRING, messages BIGINT", ["category", "videoId"])
     videos = Ms.video_records(Ms.with_parsed(stream_table(spark, tables, "topic_messages", max_files_per_trigger)))
     pairs = videos.groupBy("category", "videoId").agg(F.count(F.lit(1)).alias("messages"))
     run_available(
-        pairs.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, pairs_root, i)),
+        pairs.writeStream.outputMode("update").foreachBatch(table.write),
         f"{work}/checkpoint",
     )
-    logged = read_batches(spark, pairs_root, "category STRING, videoId STRING, messages BIGINT")
-    newest = logged.groupBy("category", "videoId").agg(F.max("messages").alias("messages"))
-    return newest.groupBy("category").agg(
+    return table.read(spark).groupBy("category").agg(
         F.count(F.lit(1)).alias("videos"), F.sum("messages").cast("bigint").alias("messages")
     )
 
@@ -179,15 +213,15 @@ def stream_category_counts(
 class MessageTables:
     """The folders a message-loading job writes: videos and statistics (one row per
     distinct message text), the quarantine of refused messages, the per-video state
-    log and the most-viewed board."""
+    and the most-viewed board."""
 
     def __init__(self, work: str):
         self.work = work
         self.videos = f"{work}/videos"
         self.statistics = f"{work}/statistics"
         self.quarantine = f"{work}/quarantine"
-        self.state = f"{work}/video_state"
-        self.board = f"{work}/top_viewed"
+        self.state = KeyedTable(f"{work}/video_state", STATE_DDL, ["videoId"])
+        self.board = ReplacedTable(f"{work}/top_viewed", BOARD_DDL)
         self.checkpoint = f"{work}/checkpoint"
 
 
@@ -211,19 +245,13 @@ def loaded_statistics(spark: SparkSession, out: MessageTables) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, out: MessageTables) -> DataFrame:
-    return read_batches(spark, out.quarantine, QUARANTINE_DDL).drop("batch")
-
+    return read_batches(spark, out.quarantine, QUARANTINE_DDL)
 
-def video_state(spark: SparkSession, out: MessageTables, before: int | None = None) -> DataFrame:
-    """Each video's current state: its newest state row over the batch log."""
-    log = read_batches(spark, out.state, STATE_DDL, before)
-    return latest_per_key(log, ["videoId"], ["batch"], ["rows", "latest"])
 
-
-def newest_statistics(spark: SparkSession, out: MessageTables, before: int | None = None) -> DataFrame:
+def newest_statistics(spark: SparkSession, out: MessageTables) -> DataFrame:
     """The keyed statistics table: per videoId the newest statistics message (time,
     partition, offset); a late message never replaces a newer one."""
-    state = video_state(spark, out, before).where(F.col("latest").isNotNull())
+    state = out.state.read(spark).where(F.col("latest").isNotNull())
     return state.select("videoId", *[F.col(f"latest.{c}").alias(c) for c in ["ts", *COUNTERS]])
 
 
@@ -254,27 +282,29 @@ def _refresh_board(
     in a category where a board member's counters fell, which is recomputed from
     the whole state.
     """
-    prev = previous_version(spark, out.board, batch_id, BOARD_DDL)
+    prev = out.board.read(spark, before=batch_id)
     ids = changed.select("videoId")
     candidates = _joined_rows(changed)
     kept = prev.join(ids, "videoId", "left_anti")
     old = prev.join(ids, "videoId", "left_semi").select("videoId", "category", _rank_key().alias("old_key"))
     new = candidates.select("videoId", "category", _rank_key().alias("new_key")).distinct()
+    same_row = (F.col("o.videoId") == F.col("n.videoId")) & F.col("o.category").eqNullSafe(F.col("n.category"))
     fell = (
-        old.join(new, ["videoId", "category"], "left")
+        old.alias("o").join(new.alias("n"), same_row, "left")
         .where(F.col("new_key").isNull() | (F.col("new_key") < F.col("old_key")))
-        .select("category")
+        .select(F.col("o.category").alias("fallen"))
         .distinct()
         .persist()
     )
+    in_fallen = F.col("category").eqNullSafe(F.col("fallen"))
     merged = kept.unionByName(candidates)
     if fell.isEmpty():
         board = most_viewed(merged, k)
     else:
-        full = _joined_rows(video_state(spark, out, before=batch_id + 1))
-        recomputed = most_viewed(full.join(fell, "category", "left_semi"), k)
-        board = most_viewed(merged.join(fell, "category", "left_anti"), k).unionByName(recomputed)
-    sinks.write_version(board.select("videoId", "category", "viewCount", "likeCount"), out.board, batch_id)
+        full = _joined_rows(out.state.read(spark, before=batch_id + 1))
+        recomputed = most_viewed(full.join(fell, in_fallen, "left_semi"), k)
+        board = most_viewed(merged.join(fell, in_fallen, "left_anti"), k).unionByName(recomputed)
+    out.board.write(board.select("videoId", "category", "viewCount", "likeCount"), batch_id)
     fell.unpersist()
 
 
@@ -335,7 +365,7 @@ def load_state(
 ) -> None:
     """Keep per video, in a streaming aggregation, the distinct video rows and the
     newest statistics message (redelivered copies included, as a copy can be the
-    newest); each batch logs the state of the videos it changed and, with
+    newest); each batch writes the state of the videos it changed and, with
     ``leaderboard``, updates the most-viewed board from them."""
     parsed = Ms.with_parsed(stream_table(spark, tables, "topic_messages", max_files_per_trigger))
     flat = Ms.message_records(parsed).where(F.col("reason").isNull())
@@ -346,7 +376,7 @@ def load_state(
 
     def write_state(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
-        write_batch(changed, out.state, batch_id)
+        out.state.write(changed, batch_id)
         if leaderboard:
             _refresh_board(spark, out, changed, batch_id)
         changed.unpersist()
@@ -379,29 +409,26 @@ def stream_top_viewed(spark: SparkSession, tables: str) -> DataFrame:
     """The per-category most viewed board, updated after every message batch."""
     out = MessageTables(_work(spark, "load_messages", None))
     load_state(spark, tables, out, leaderboard=True)
-    board = sinks.read_version(spark, out.board, schema=BOARD_DDL)
-    if board is None:
-        return spark.createDataFrame([], BOARD_DDL)
-    return board.select(*LEADERBOARD_COLUMNS)
+    return out.board.read(spark).select(*LEADERBOARD_COLUMNS)
 
 
 # Response ingestion ----------------------------------------------------------------
 
 
 class IngestTables:
-    """The folders an ingest job writes: the video table (file sink) and the keyed
-    logs of statistics and tag rows."""
+    """What an ingest job writes: the video table (file sink) and the keyed tables of
+    statistics and tag rows."""
 
     def __init__(self, work: str):
         self.work = work
         self.videos = f"{work}/videos"
-        self.statistics = f"{work}/statistics_log"
-        self.tags = f"{work}/tags_log"
+        self.statistics = KeyedTable(f"{work}/statistics", _STATS_ROW_DDL, ["videoId"])
+        self.tags = KeyedTable(f"{work}/tags", _TAGS_ROW_DDL, ["videoId"])
         self.checkpoint = f"{work}/checkpoint"
 
 
-_STATS_LOG_DDL = "videoId STRING, present BOOLEAN, " + ", ".join(f"{c} BIGINT" for c in COUNTERS)
-_TAGS_LOG_DDL = "videoId STRING, present BOOLEAN, categories ARRAY<STRING>, tags ARRAY<STRING>"
+_STATS_ROW_DDL = "videoId STRING, present BOOLEAN, " + ", ".join(f"{c} BIGINT" for c in COUNTERS)
+_TAGS_ROW_DDL = "videoId STRING, present BOOLEAN, categories ARRAY<STRING>, tags ARRAY<STRING>"
 
 
 def _video_state(search: DataFrame, details: DataFrame) -> DataFrame:
@@ -462,8 +489,8 @@ def ingest_responses_stream(
     def write_changes(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         stats, tags = _state_changes(changed)
-        write_batch(stats, out.statistics, batch_id)
-        write_batch(tags, out.tags, batch_id)
+        out.statistics.write(stats, batch_id)
+        out.tags.write(tags, batch_id)
         changed.unpersist()
 
     state = _video_state(search, details)
@@ -479,10 +506,7 @@ def ingested_tables(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
         videos = spark.read.schema(VIDEO_DDL).parquet(out.videos).select(*VIDEO_COLUMNS)
     else:
         videos = spark.createDataFrame([], VIDEO_DDL)
-    stats_log = read_batches(spark, out.statistics, _STATS_LOG_DDL)
-    stats = latest_per_key(stats_log, ["videoId"], ["batch"], ["present", *COUNTERS])
-    tags_log = read_batches(spark, out.tags, _TAGS_LOG_DDL)
-    tags = latest_per_key(tags_log, ["videoId"], ["batch"], ["present", "categories", "tags"])
+    stats, tags = out.statistics.read(spark), out.tags.read(spark)
     return {
         "videos": videos,
         "statistics": stats.where("present").select("videoId", *COUNTERS),
