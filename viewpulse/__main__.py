@@ -14,12 +14,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.plans import classifier, crawl, ingest, messages, modeling, reports, storage, tags
+from viewpulse.plans import (
+    classifier,
+    crawl,
+    ingest,
+    messages,
+    modeling,
+    publishing,
+    reports,
+    storage,
+    tags,
+    trends,
+    validation,
+)
 from viewpulse.session import build_session
 from viewpulse.sources import sinks
 from viewpulse.streaming import jobs as streams
+from viewpulse.streaming import scores
 
-JOB_MODULES = [reports, tags, ingest, crawl, modeling, classifier, messages, storage, streams]
+JOB_MODULES = [reports, tags, ingest, crawl, modeling, classifier, messages, storage, trends, validation, publishing, streams, scores]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

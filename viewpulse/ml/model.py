@@ -87,10 +87,11 @@ def fitting_rows(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
     return chosen.repartition(FIT_PARTITIONS, "videoId").sortWithinPartitions(*chosen.columns)
 
 
-def build_pipeline(settings: ForestSettings) -> Pipeline:
-    level_cols = [f"{c}_level" for c in LEVEL_COLUMNS]
-    index_cols = [f"{c}_idx" for c in LEVEL_COLUMNS]
-    onehot_cols = [f"{c}_vec" for c in LEVEL_COLUMNS]
+def build_pipeline(settings: ForestSettings, encoded: Sequence[str] = tuple(LEVEL_COLUMNS)) -> Pipeline:
+    """``encoded`` are the text columns that have values to encode; there must be one."""
+    level_cols = [f"{c}_level" for c in encoded]
+    index_cols = [f"{c}_idx" for c in encoded]
+    onehot_cols = [f"{c}_vec" for c in encoded]
     indexer = StringIndexer(
         inputCols=level_cols, outputCols=index_cols, stringOrderType="alphabetAsc", handleInvalid="keep"
     )
@@ -114,8 +115,8 @@ def feature_names(model: PipelineModel) -> list[str]:
     each column's levels in index order (the unknown slot is dropped)."""
     indexer = model.stages[0]
     names = list(NUMERIC_FEATURES)
-    for c, labels in zip(LEVEL_COLUMNS, indexer.labelsArray):
-        names.extend(f"{c}_dum_{v[len(LEVEL_PREFIX):]}" for v in labels)
+    for c, labels in zip(indexer.getInputCols(), indexer.labelsArray):
+        names.extend(f"{c.removesuffix('_level')}_dum_{v[len(LEVEL_PREFIX):]}" for v in labels)
     return names
 
 
@@ -129,11 +130,18 @@ class TrainedModel:
 def fit(frame: DataFrame, settings: ForestSettings) -> PipelineModel:
     """Encoders and forest, fitted on the training rows of ``frame``."""
     rows = fitting_rows(frame.where(F.col("split") == "train"), settings.max_fit_rows, settings.split_seed).persist()
-    model = build_pipeline(settings).fit(rows)
+    filled = rows.agg(*[F.count(f"{c}_level").alias(c) for c in LEVEL_COLUMNS]).first()
+    model = build_pipeline(settings, [c for c in LEVEL_COLUMNS if filled[c]]).fit(rows)
     rows.unpersist()
     return model
 
 
+def train(frame: DataFrame, settings: ForestSettings) -> TrainedModel:
+    """Fit and predict, without saving the model."""
+    model = fit(frame, settings)
+    return TrainedModel(model, frame, model.transform(frame))
+
+
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """(feature, importance) for every feature, names attached before any sort."""
     forest = model.stages[-1]

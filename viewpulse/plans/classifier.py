@@ -8,9 +8,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.functions.columns import COUNTERS
 from viewpulse.ml import model as Mdl
 from viewpulse.operators import cleaning as C
+from viewpulse.operators.joins import label_membership, video_stats
+from viewpulse.plans.ingest import deduplicated_videos, reduced_statistics
 from viewpulse.plans.modeling import labelled, split_side
+from viewpulse.plans.reports import most_viewed
 from viewpulse.schemas import SCHEMAS
 from viewpulse.session import checkpoint_root, run_folder
 from viewpulse.sources import sinks
@@ -132,3 +136,49 @@ def model_scores(spark: SparkSession, tables: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Training on the current crawl ------------------------------------------------------
+
+
+def crawl_training_rows(videos: DataFrame, statistics: DataFrame, top: DataFrame) -> DataFrame:
+    """One row per video and keyword with the video's highest counters, if none of the five
+    is null, and whether it is on the ``top`` list."""
+    rows = deduplicated_videos(videos).join(reduced_statistics(statistics), "videoId").dropna(subset=COUNTERS)
+    return label_membership(rows, top, "videoId", "top_view")
+
+
+def crawl_frame(training_rows: DataFrame, settings: Mdl.ForestSettings) -> DataFrame:
+    """Training rows as the pipeline reads them, with their keyword."""
+    rows = training_rows.withColumn("row_no", F.xxhash64("category"))
+    return rows.select(
+        "row_no",
+        "videoId",
+        "category",
+        *Mdl.feature_columns(),
+        F.col("top_view").cast("double").alias("label"),
+        split_side(settings.split_seed, settings.test_share).alias("split"),
+    )
+
+
+def retrain_from_crawl(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Train the top-video forest on the current crawl tables and predict every row.
+
+    The top list is made anew: the ten most viewed videos of each category. ``out_dir``
+    gets that list, the training table as CSV, the fitted model with its
+    vocabularies, accuracy in percent for training and test rows, and the 20 most
+    important features.
+    """
+    out_dir = out_dir or run_folder(spark, "retrain_from_crawl")
+    settings = Mdl.ForestSettings()
+    videos, statistics = read_table(spark, tables, "videos"), read_table(spark, tables, "video_statistics")
+    most_viewed(video_stats(videos, statistics)).write.parquet(f"{out_dir}/top_list")
+    top = spark.read.parquet(f"{out_dir}/top_list")
+    crawl_training_rows(videos, statistics, top).write.parquet(f"{out_dir}/training_rows")
+    training_rows = spark.read.parquet(f"{out_dir}/training_rows")
+    sinks.write_csv(training_rows, f"{out_dir}/training_table")
+    result = trained(spark, crawl_frame(training_rows, settings), settings)
+    result.model.write().save(f"{out_dir}/model")
+    sinks.write_single_csv(Mdl.evaluation(result.predictions)["accuracy"], f"{out_dir}/accuracy")
+    sinks.write_single_csv(Mdl.top_features(Mdl.importances(spark, result.model)), f"{out_dir}/top_features")
+    return result.predictions.select("videoId", "category", "split", "label", "prediction")

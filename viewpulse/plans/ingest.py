@@ -69,19 +69,32 @@ def _newest_numbers(summary: DataFrame, columns: list[str]) -> DataFrame:
     return calls.groupBy("videoId").agg(*[F.max_by(c, "call").alias(c) for c in columns])
 
 
-def rejected(search_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
-    stats = statistics_of_hits(search_responses, detail_responses)
+def complete_rows(hit_details: DataFrame) -> DataFrame:
+    """The statistics table from the rows of ``statistics_of_hits``."""
+    return hit_details.where(complete_statistics()).select("videoId", *COUNTERS)
+
+
+def rejected_rows(hit_details: DataFrame) -> DataFrame:
+    """Why hit videos have no complete statistics, from the rows of ``statistics_of_hits``."""
     reason = F.when(F.col("fetched").isNull(), F.lit("no_detail")).otherwise(statistics_problem())
-    return stats.select("videoId", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return hit_details.select("videoId", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def normalized_tags(search_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
+def rejected(search_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    return rejected_rows(statistics_of_hits(search_responses, detail_responses))
+
+
+def tag_rows(search_responses: DataFrame, details: DataFrame) -> DataFrame:
+    """Tags of (video, keyword) hits whose newest details are complete."""
     pairs = video_hits(search_responses).select(F.col("item.id.videoId").alias("videoId"), "category").distinct()
-    latest = latest_details(detail_responses)
-    usable = latest.where(complete_statistics() & F.col("tags").isNotNull()).select("videoId", "tags")
+    usable = details.where(complete_statistics() & F.col("tags").isNotNull()).select("videoId", "tags")
     return pairs.join(usable, "videoId", "inner").select("videoId", "category", "tags")
 
 
+def normalized_tags(search_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    return tag_rows(search_responses, latest_details(detail_responses))
+
+
 def complete_fetches(detail_responses: DataFrame) -> DataFrame:
     """Detail calls whose first item has five integer counters."""
     return detail_summary(detail_responses).where(complete_statistics())

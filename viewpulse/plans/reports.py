@@ -237,7 +237,7 @@ def category_reports(spark: SparkSession, tables: str, out_dir: str | None = Non
     joined_path = f"{work}/joined"
     try:
         _joined(spark, tables).write.parquet(joined_path)
-        _write_reports(spark, spark.read.parquet(joined_path), out_dir)
+        write_reports(spark, spark.read.parquet(joined_path), out_dir)
     finally:
         sinks.delete(spark, joined_path)
     counts = [(name, sinks.read_csv_text(spark, f"{out_dir}/{name}").count()) for name in REPORTS]
@@ -247,7 +247,8 @@ def category_reports(spark: SparkSession, tables: str, out_dir: str | None = Non
 REPORTS = ["top_viewed", "top_liked", "top_view_totals", "trend_summary", "category_averages"]
 
 
-def _write_reports(spark: SparkSession, joined: DataFrame, out_dir: str) -> None:
+def write_reports(spark: SparkSession, joined: DataFrame, out_dir: str) -> None:
+    """Write the five category reports of a joined view, all or none."""
     reports = {
         "top_viewed": (most_viewed(joined, 10), ["category", "videoId"]),
         "top_liked": (most_liked(joined, 10), ["category", "videoId"]),
