@@ -132,6 +132,13 @@ def test_passages_at_the_least_similarity():
     assert all(0.8 <= m[4] < 0.9 for m in found)
 
 
+def test_an_item_that_repeats_in_one_text():
+    item = " ".join(f"w{i}" for i in range(55)).encode()
+    items = decontamination.prepare([1], [item])
+    found = decontamination.matches([b" ".join([item] * 60)], items)
+    assert [m[2] for m in sorted(found)] == [55 * i for i in range(60)]
+
+
 def test_packing_keeps_every_token(spark, texts):
     """The control characters are put into the texts for the test."""
     texts = [*texts, (95, "a \x1c b\x1dc \x1e\x1f d"), (96, "\x1f"), (97, "a\x85b\xa0c\u2003d\u2028e\u3000f \x01 g")]
@@ -160,6 +167,14 @@ def test_local_search_empties_bins():
     assert all(sizes[b].sum() <= 10 for b in bins)
 
 
+def test_local_search_considers_every_bin():
+    sizes = np.random.default_rng(3).integers(500, 1000, 3000)
+    bins = packing.improve(packing.best_fit(sizes, 2048), sizes, 2048)
+    assert sorted(i for b in bins for i in b) == list(range(3000))
+    assert max(sizes[b].sum() for b in bins) <= 2048
+    assert len(bins) <= 1172  # trying every exchange one by one ends with as many
+
+
 def test_token_counts_equal_a_unigram_tokenizer(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = token_counts.load_pieces(path)
@@ -182,3 +197,16 @@ def test_main_text_of_a_page(spark):
     found = html_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     text = "Big & small First paragraph, long enough to be read. End."
     assert [r.text for r in found] == [text, text, "", "", ""] and found[0].n_chars == len(text)
+
+
+def test_pages_with_unusual_markup():
+    text = "A long enough paragraph that tells what the page is about, with several words. " * 3
+    article = f"<article><h1>Title</h1><p>{text}</p></article>"
+    expected = f"Title {text.strip()}"
+    for layout in ("layout with-sidebar", "no-sidebar", "nav-open"):
+        comments = "<div class='comments'><article><p>A reader's answer to this.</p></article></div>"
+        page = f"<body><nav>Home</nav><div class='{layout}'>{article}{comments}</div></body>"
+        assert html_text.main_text(page) == expected
+    for odd in ("<![foo[", "<![ x]>", "<![CDATA[ x ]]>", "<!x [ ]>", "<![if IE]>", "<!", "<![endif]-->"):
+        assert "Title" in html_text.main_text(f"{article}{odd}")
+        html_text.main_text(f"{odd}{article}")

@@ -351,7 +351,7 @@ def score(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     result = coded.mapInArrow(finish, ", ".join(f"{name} {of}" for name, of in types.items()))
-    return result.select(*names[:4], F.lit(int(total)).alias("train_tokens"), *names[4:])
+    return result.select(*names[:4], F.lit(int(total)).cast("bigint").alias("train_tokens"), *names[4:])
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ weighted Jaccard similarity of the shingles then decides.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -95,9 +96,13 @@ def matches(texts: list[bytes], items: Items) -> list[tuple[int, int, int, int,
                 text = int(text_of[at])
                 found.append((text, i, at - int(words.first[text]), n, alike_by))
     kept: list[tuple[int, int, int, int, float]] = []
+    taken: dict[tuple[int, int], list[int]] = {}  # sorted starts; an item's matches in one text are equally long
     for match in sorted(found, key=lambda m: (m[0], m[1], -m[4], m[2])):
         text, item, start, length, _ = match
-        if not any(m[:2] == (text, item) and abs(m[2] - start) < length for m in reversed(kept[-50:])):
+        starts = taken.setdefault((text, item), [])
+        at = bisect_left(starts, start)
+        if all(abs(other - start) >= length for other in starts[max(0, at - 1) : at + 1]):
+            starts.insert(at, start)
             kept.append(match)
     return kept
 

@@ -43,20 +43,21 @@ WHITE = re.compile(r"\s+")
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, is droppable, enclosing article) for each block of a page."""
+    """Collects (text, tags, marked elements around it, enclosing article) for each block
+    of a page that isn't in an element to drop."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, int]] = []
-        self.open: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.open: list[tuple[str, bool, bool]] = []
         self.text: list[str] = []
-        self.tags = self.dropped = self.articles = self.article = 0
+        self.tags = self.dropped = self.marked = self.articles = 0
         self.inside: list[int] = []
 
     def end_line(self) -> None:
         text = WHITE.sub(" ", "".join(self.text)).strip()
-        if text:
-            self.lines.append((text, max(1, self.tags), self.dropped > 0, self.inside[-1] if self.inside else 0))
+        if text and not self.dropped:
+            self.lines.append((text, max(1, self.tags), self.marked, self.inside[-1] if self.inside else 0))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -70,9 +71,10 @@ class _Lines(HTMLParser):
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         drop = tag in DROPPED or hidden or (tag == "header" and not self.inside)
-        drop = drop or (tag not in ("html", "body", *WHOLE) and bool(MARKS.search(named)))
-        self.open.append((tag, drop))
+        marked = tag not in ("html", "body", *WHOLE) and bool(MARKS.search(named))
+        self.open.append((tag, drop, marked))
         self.dropped += drop
+        self.marked += marked
         if tag in WHOLE and not self.dropped:
             self.articles += 1
             self.inside.append(self.articles)
@@ -82,10 +84,11 @@ class _Lines(HTMLParser):
 
     def close_from(self, depth: int) -> None:
         """Close the open elements from ``depth`` on."""
-        for tag, drop in reversed(self.open[depth:]):
+        for tag, drop, marked in reversed(self.open[depth:]):
             if tag in WHOLE and not self.dropped and self.inside:
                 self.inside.pop()
             self.dropped -= drop
+            self.marked -= marked
         del self.open[depth:]
 
     def handle_endtag(self, tag: str) -> None:
@@ -99,6 +102,10 @@ class _Lines(HTMLParser):
             if self.open[depth][0] in WHOLE and tag not in ("body", "html"):
                 break  # a stray end tag doesn't end the article around it
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """HTML has no marked sections; what looks like one is a comment."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_data(self, data: str) -> None:
         self.text.append(data)
 
@@ -118,9 +125,11 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = [line for line in parser.lines if not line[2]]
-    if not lines:
+    if not parser.lines:
         return ""
+    # a mark around all of a page's text is that of a layout, such as "with-sidebar"
+    least = min(line[2] for line in parser.lines)
+    lines = [line for line in parser.lines if line[2] == least]
     ratio = np.array([len(text) / tags for text, tags, _, _ in lines])
     smoothed = smooth(ratio)
     content = smoothed >= min(smoothed.std(), smoothed.max())

@@ -1,7 +1,8 @@
 """Groups of documents linked by the Jaccard similarity of their word shingles.
 
 Two sets that are similar enough share one of their first shingles in a common order,
-their prefixes. Documents with equal sets are one from the start, and those with the
+their prefixes. Shingles that are frequent in the corpus come last, so that a passage which
+many documents share doesn't make them candidates. Documents with equal sets are one from the start, and those with the
 same size and prefix stand in the index once. Candidates are each entry with the least
 one that shares a shingle. What those links connect is one group from then on, and only
 entries of different groups are compared further, then expanded into their members.
@@ -12,7 +13,9 @@ texts decide.
 from __future__ import annotations
 
 import hashlib
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +31,9 @@ from viewpulse.session import ensure_checkpoint_dir, run_folder
 
 WORDS = 4
 PERCENT = 85
+FREQUENT = 200_000  # most shingles that are put last
+REPEATED = 3  # documents among those counted together that make a shingle frequent
+COUNTED = 1_000_000  # shingles counted together
 PARTS = 16  # tasks that share the copies of one text
 SKETCH = 512  # bits of the difference sketch, more for documents with more shingles
 SCHEMA = pa.schema(
@@ -36,6 +42,7 @@ SCHEMA = pa.schema(
         ("n", pa.int64()),
         ("content", pa.binary()),
         ("sketch", pa.list_(pa.int64())),
+        ("short", pa.list_(pa.int64())),
         ("first", pa.list_(pa.int64())),
         ("packed", pa.binary()),
     ]
@@ -60,31 +67,46 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def shortened(bits: np.ndarray) -> np.ndarray:
+    """A sketch folded to ``SKETCH`` bits; two of them differ in no more bits than before."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, SKETCH // 64))
+
+
 def _shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[np.ndarray]:
+    """The shingles of all documents, ``COUNTED`` or a few more at a time."""
+    found, n = [], 0
     for piece in pieces(batches):
-        yield np.concatenate(shingle_sets(split_words(encoded(piece["text"]), lower=True), words))
+        found.append(np.concatenate(shingle_sets(split_words(encoded(piece["text"]), lower=True), words)))
+        n += len(found[-1])
+        if n >= COUNTED:
+            yield np.concatenate(found)
+            found, n = [], 0
+    if found:
+        yield np.concatenate(found)
 
 
 def described(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Size, content hash, sketch, first shingles and compressed text of every document."""
-    frequent = superkmers.frequent_parts(docs, lambda batches: _shingles(batches, words))
+    frequent = superkmers.frequent_parts(docs, lambda batches: _shingles(batches, words), FREQUENT, REPEATED)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=1)
         for piece in pieces(batches):
             texts = encoded(piece["text"])
             sets = shingle_sets(split_words(texts, lower=True), words)
+            sketches = [sketch(s) for s in sets]
             columns = [
                 piece["id"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
+                pa.array(sketches, pa.list_(pa.int64())),
+                pa.array(map(shortened, sketches), pa.list_(pa.int64())),
                 pa.array([first_shingles(s, frequent, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 pa.array([press.compress(t) for t in texts], pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, schema=SCHEMA)
 
-    fields = "id bigint, n bigint, content binary, sketch array<bigint>, first array<bigint>, packed binary"
+    fields = "id bigint, n bigint, content binary, sketch array<bigint>, short array<bigint>, first array<bigint>, packed binary"
     return docs.select("id", "text").mapInArrow(describe, fields)
 
 
@@ -103,6 +125,13 @@ def _differences(a: Column, b: Column) -> Column:
     return F.when(longest <= 2 * length, count).otherwise(0)
 
 
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and short sketches of two rows leave it open that their sets are similar."""
+    differ = [F.bit_count(F.get(F.col(f"{a}.short"), i).bitwiseXOR(F.get(F.col(f"{b}.short"), i))) for i in range(SKETCH // 64)]
+    n = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return _similar_sizes(*n, percent) & (reduce(operator.add, differ) * (100 + percent) <= (n[0] + n[1]) * (100 - percent))
+
+
 def verified(pairs: DataFrame, table: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough.
 
@@ -141,22 +170,23 @@ def across_groups(docs: DataFrame, shared: DataFrame, grouped: DataFrame, percen
     """Pairs of documents in different groups that share a first shingle.
 
     Documents of one group with the same size and first shingles, hence the same
-    ``leader``, are one cell. ``shared`` has the shingles that a leader has in common
-    with another one. Cells are paired and filtered, and only then expand into their
-    members.
+    ``leader``, and the same short sketch are one cell. ``shared`` has the shingles that a
+    leader has in common with another one. Cells are compared by size and sketch where
+    they meet; only those that may be similar leave as pairs and expand into their members.
     """
     placed = docs.join(grouped, docs["id"] == grouped["node"], "left").withColumn("group", F.coalesce("component", "id"))
-    cells = placed.groupBy("leader", "group").agg(F.min("id").alias("cell"), F.first("n").alias("n"))
+    same = ["leader", "group", "short"]
+    cells = placed.groupBy(*same).agg(F.min("id").alias("cell"), F.first("n").alias("n"))
     index = cells.join(shared.select(F.col("id").alias("leader"), "shingle"), "leader")
     mixed = index.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_index = index.join(mixed.select("shingle"), "shingle")
+    apart = (F.col("a.group") < F.col("b.group")) & _may_be_similar("a", "b", percent)
+    ends = [F.col("a.cell").alias("cell_a"), F.col("b.cell").alias("cell_b")]
     a, b = open_index.alias("a"), open_index.alias("b")
-    sizes = _similar_sizes(F.col("a.n"), F.col("b.n"), percent)
-    apart, ends = F.col("a.group") < F.col("b.group"), [F.col("a.cell").alias("cell_a"), F.col("b.cell").alias("cell_b")]
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & sizes).select(*ends)
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart).select(*ends)
     a, b = cells.alias("a"), cells.alias("b")
     pairs = pairs.unionByName(a.join(b, (F.col("a.leader") == F.col("b.leader")) & apart).select(*ends)).distinct()
-    members = placed.join(cells.select("leader", "group", "cell"), ["leader", "group"]).select("cell", "id")
+    members = placed.join(cells.select(*same, "cell"), same).select("cell", "id")
     for side in "ab":
         pairs = pairs.join(members.select(F.col("cell").alias(f"cell_{side}"), F.col("id").alias(side)), f"cell_{side}")
     return pairs.select("a", "b")
@@ -169,7 +199,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     they have together. ``component_id`` is the smallest id that links lead to. Case
     of A to Z doesn't count. A document with fewer words than a shingle has its whole
     sequence as one; one without words, or a null text, is linked with nothing. Rows
-    with equal ids count as one document; a null id comes before all others. Other
+    with equal ids are compared by their own texts; a null id comes before all others. Other
     columns are ignored.
     """
     spark = docs.sparkSession
@@ -180,7 +210,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     contents = table.where("n > 0").groupBy("content").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     alone = table.join(contents.select("content", F.col("node").alias("id")), ["content", "id"], "left_semi")
     same = alone.groupBy("prefix").agg(F.min("id").alias("leader"))
-    members = alone.select("id", "n", "prefix").join(same, "prefix")
+    members = alone.select("id", "n", "short", "prefix").join(same, "prefix")
     index = table.join(same.select(F.col("leader").alias("id")), "id", "left_semi").select("id", F.explode("first").alias("shingle"))
     least = index.groupBy("shingle").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     shared = index.join(least, "shingle").select("id", "shingle", "least").checkpoint()
@@ -188,7 +218,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     inside = members.select(F.col("leader").alias("a"), F.col("id").alias("b"))
     near = verified(stars.unionByName(inside).where("a != b").distinct(), table, words, percent)
     grouped = components(near)
-    links = verified(across_groups(members.select("id", "n", "leader"), shared, grouped, percent), table, words, percent)
+    links = verified(across_groups(members.select("id", "n", "short", "leader"), shared, grouped, percent), table, words, percent)
     links = links.unionByName(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = components(links)
     copied = contents.where("copies > 1").select("content", "node", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))

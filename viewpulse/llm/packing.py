@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -22,16 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.words import encoded, pieces
+from viewpulse.llm.words import pieces
 
 CAPACITY = 2048
 GROUP = 20_000  # pieces packed together, on average
 END = 0  # the id after every document
-REMEMBERED = 1_000_000  # words whose ids a Python worker keeps
+REMEMBERED = 200_000  # words whose ids a Python worker keeps, some 40 MB
 MARK = "\x01"  # a control character with one token of its own
-SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the tokenizer
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the tokenizer
 WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
-TRIES = 64  # sequences that an exchange is tried with
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
@@ -52,49 +52,82 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+class Takers:
+    """Bins that can take more, found by a size that they hold and their free room.
+
+    Size 0 stands for taking something without giving anything back.
+    """
+
+    def __init__(self, capacity: int) -> None:
+        self.holding: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]  # (room, bin), sorted
+        self.reach = np.full(capacity + 1, -1)  # the most that can be exchanged for each size
+
+    def change(self, b: int, room: int, held: set[int], enter: bool) -> None:
+        """Let a bin in or take it out."""
+        for size in (0, *held):
+            known = self.holding[size]
+            if enter:
+                insort(known, (room, b))
+            else:
+                del known[bisect_left(known, (room, b))]
+            self.reach[size] = size + known[-1][0] if known else -1
+
+    def best(self, sums: np.ndarray) -> tuple[int, int]:
+        """Which of the sorted ``sums`` to exchange for which size, to gain most; (0, 0) for none."""
+        at = np.searchsorted(sums, self.reach, "right") - 1
+        gain = np.where(at >= 0, sums[at], 0) - np.arange(len(self.reach))
+        size = int(np.argmax(gain))
+        return (int(sums[at[size]]), size) if gain[size] > 0 else (0, 0)
+
+    def fullest(self, size: int, gain: int) -> int:
+        """The fullest bin that holds ``size`` and has room for ``gain``."""
+        known = self.holding[size]
+        return known[bisect_left(known, (gain, -1))][1]
+
+
 def improve(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[list[int]]:
     """Empty underfull bins by moves and exchanges that increase the squared fill.
 
-    A receiving bin must be at least as full as the giving one, and gains what the
-    other loses; so every step increases the sum of squares, and the search ends.
+    The emptiest bin gives first, and only fuller ones take; they gain what it loses, so
+    every step increases the sum of squares, and the search ends. All exchanges of one or
+    two documents for one or none are considered, in passes over the bins until none is
+    possible, or there are as few bins as their contents can fill.
     """
-    size = sizes.tolist()
+    size, least = sizes.tolist(), -(-int(sizes.sum()) // capacity)
+    changed = True
+    while changed and len(bins) > least:
+        changed = _give(bins, size, capacity, len(bins) - least)
+        bins = [b for b in bins if b]
+    return bins
+
+
+def _give(bins: list[list[int]], size: list[int], capacity: int, spare: int) -> bool:
+    """Let each bin give what it can, until ``spare`` of them are empty."""
     fill = [sum(size[i] for i in b) for b in bins]
-    open_bins = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=lambda b: fill[b])
-    for giver in open_bins:
-        changed = True
-        while changed and bins[giver]:
-            changed = False
-            takers = [b for b in open_bins if b != giver and fill[b] >= fill[giver] and bins[b] and fill[b] < capacity]
-            for taker in takers[-TRIES:][::-1]:
-                gain = _exchange(bins[giver], bins[taker], size, capacity - fill[taker])
-                if gain:
-                    fill[giver] -= gain
-                    fill[taker] += gain
-                    changed = True
-                    break
-    return [b for b in bins if b]
-
-
-def _exchange(giver: list[int], taker: list[int], size: list[int], room: int) -> int:
-    """Fill ``taker`` as far as one step can; returns by how much."""
-    best, out, back = 0, (), ()
-    for a, i in enumerate(giver):
-        if best < size[i] <= room:
-            best, out, back = size[i], (i,), ()
-        for j in taker:
-            if best < size[i] - size[j] <= room:
-                best, out, back = size[i] - size[j], (i,), (j,)
-            for k in giver[a + 1 :]:
-                if best < size[i] + size[k] - size[j] <= room:
-                    best, out, back = size[i] + size[k] - size[j], (i, k), (j,)
-    for i in out:
-        giver.remove(i)
-        taker.append(i)
-    for j in back:
-        taker.remove(j)
-        giver.append(j)
-    return best
+    takers, changed = Takers(capacity), False
+    held = lambda b: {size[i] for i in bins[b]}
+    for b, full in enumerate(fill):
+        takers.change(b, capacity - full, held(b), enter=True)
+    for giver in sorted(range(len(bins)), key=lambda b: fill[b]):
+        takers.change(giver, capacity - fill[giver], held(giver), enter=False)
+        while bins[giver]:
+            of_sum = {size[i] + size[k]: (i, k) for i, k in combinations(bins[giver], 2)} | {size[i]: (i,) for i in bins[giver]}
+            given, back = takers.best(np.array(sorted(of_sum)))
+            if not given:
+                break
+            taker = takers.fullest(back, given - back)
+            takers.change(taker, capacity - fill[taker], held(taker), enter=False)
+            returned = [next(j for j in bins[taker] if size[j] == back)] if back else []
+            bins[taker] = [j for j in bins[taker] if j not in returned] + list(of_sum[given])
+            bins[giver] = [i for i in bins[giver] if i not in of_sum[given]] + returned
+            fill[taker] += given - back
+            fill[giver] -= given - back
+            takers.change(taker, capacity - fill[taker], held(taker), enter=True)
+            changed = True
+        spare -= not bins[giver]
+        if spare <= 0:
+            break
+    return changed
 
 
 def pack(sizes: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
@@ -134,12 +167,12 @@ class WordIds:
         yield from zip(words, (ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)), strict=True)
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        split = [WORD.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
+        split = [WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split() for text in texts]
         new = list(set().union(*split) - self.known.keys())
         known = self.known if len(self.known) < REMEMBERED else dict(self.known)
         for start in range(0, len(new), 10_000):
             known.update(self.encode(new[start : start + 10_000]))
-        return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -161,7 +194,7 @@ def tokenized(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Dat
         words = word_ids(definition)
         for batch in pieces(batches):
             rows = []
-            for doc, ids in enumerate(words.ids([t.decode() for t in encoded(batch["text"])])):
+            for doc, ids in enumerate(words.ids([t or "" for t in batch["text"].to_pylist()])):
                 ids = np.append(ids, np.uint32(END)).astype("<u4")
                 for n, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]

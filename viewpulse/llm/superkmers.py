@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 PLACE = np.uint64((1 << 24) - 1)  # bits that hold a position, so that the leftmost of equal parts wins
 FREQUENT = 10_000  # most parts that are put last
 SHARE = 20_000  # a part is frequent from this fraction of a task's minimisers on
-BUCKET_BYTES = 4 << 20  # text for each bucket
+BUCKET_BYTES = 2 << 20  # text for each bucket
 NO_ID = -(1 << 63)  # stands for a null id, which so comes before all others
 
 
@@ -67,11 +67,17 @@ def keys() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("mark")]
 
 
-def frequent_parts(docs: DataFrame, parts_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
-    """Sorted hashes of the most frequent minimisers of the corpus.
+def frequent_parts(
+    docs: DataFrame,
+    parts_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+    most: int = FREQUENT,
+    least: int | None = None,
+) -> np.ndarray:
+    """Sorted hashes of the most frequent parts of the corpus, at most ``most``.
 
-    A part that is frequent in the corpus is so in some task. Each task reports those,
-    at most ``SHARE`` for each piece of text, and the greatest sums are kept.
+    A part that is frequent in the corpus is so in some piece of text. Each task reports
+    those that a piece has ``least`` times, or else at most ``SHARE`` for each piece, and
+    the greatest sums are kept.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,12 +85,12 @@ def frequent_parts(docs: DataFrame, parts_of: Callable[[Iterator[pa.RecordBatch]
             found = np.sort(found)
             at = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else found.astype(int)
             n = np.diff(np.append(at, len(found)))
-            often = n >= max(8, len(found) // SHARE)
+            often = n >= (least or max(8, len(found) // SHARE))
             yield pa.RecordBatch.from_arrays([pa.array(found[at][often].view(np.int64)), pa.array(n[often])], ["part", "n"])
 
     counted = docs.select("text").mapInArrow(count, "part bigint, n bigint").groupBy("part").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "part").limit(FREQUENT).collect()
-    return np.sort(np.array([r.part for r in rows], np.int64).view(np.uint64))
+    rows = counted.orderBy(F.desc("n"), "part").limit(most).toArrow()
+    return np.sort(rows["part"].to_numpy().view(np.uint64))
 
 
 def packed(*arrays: np.ndarray) -> bytes:

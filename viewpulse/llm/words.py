@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK = 4 << 20  # bytes of text handled together; one longer text is handled alone
+CHUNK = 2 << 20  # bytes of text handled together; one longer text is handled alone
 BLOCK = 1 << 18  # bytes hashed together, so that 64-bit copies of the text stay small
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
