@@ -1,4 +1,4 @@
-"""What is rising: boards made from the history of detail fetches."""
+"""What is rising, and where: boards made from the history of detail fetches."""
 
 from __future__ import annotations
 
@@ -48,7 +48,33 @@ def daily_trending(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return trending(read_table(spark, tables, "detail_responses"), read_table(spark, tables, "videos"), k)
 
 
-# SQL stating what the job returns, for DuckDB over views named after the tables.
+def regional_views(detail_responses: DataFrame, detail_regions: DataFrame) -> DataFrame:
+    """Per region and video the views of the newest complete fetch made from the region.
+    Fetches of an unknown region are left out."""
+    regions = detail_regions.where("region IS NOT NULL").select("response_id", "region")
+    fetches = complete_fetches(detail_responses).where("videoId IS NOT NULL")
+    fetches = fetches.select("response_id", "videoId", "viewCount", call_order().alias("call"))
+    return fetches.join(regions, "response_id").groupBy("region", "videoId").agg(F.max_by("viewCount", "call").alias("viewCount"))
+
+
+def boards_by_region(detail_responses: DataFrame, detail_regions: DataFrame, videos: DataFrame, k: int = 10) -> DataFrame:
+    """Per region and category the ``k`` most viewed videos, and in how many regions each
+    of them is on the category's board."""
+    categories = videos.select("videoId", "category").where("category IS NOT NULL").distinct()
+    rows = regional_views(detail_responses, detail_regions).join(categories, "videoId")
+    top = top_k_per_group(rows, ["region", "category"], [F.desc("viewCount"), F.asc("videoId")], k, "rank")
+    regions = F.count("*").over(Window.partitionBy("category", "videoId")).alias("regions")
+    return top.select("region", "category", "rank", "videoId", "viewCount", regions)
+
+
+def region_leaderboards(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Regional boards: for every region and category, the k most viewed videos as last
+    fetched from there, with the number of regions that share each of them."""
+    names = ["detail_responses", "detail_regions", "videos"]
+    return boards_by_region(*[read_table(spark, tables, name) for name in names], k)
+
+
+# SQL stating what the jobs return, for DuckDB over views named after the tables.
 _COUNTS_SQL = " AND ".join(
     f"regexp_full_match(items[1].statistics.{c}, '[+-]?[0-9]+') AND TRY_CAST(items[1].statistics.{c} AS BIGINT) IS NOT NULL"
     for c in ("viewCount", "likeCount", "dislikeCount", "favoriteCount", "commentCount")
@@ -69,3 +95,18 @@ SELECT make_timestamp(day * {DAY_MICROS} + {DAY_START_MICROS}) AS day_start, cat
        views AS viewCount, gained AS views_per_day
 FROM r WHERE rank <= 10
 """
+
+REGION_LEADERBOARDS_SQL = f"""
+WITH f AS (
+  SELECT region, videoId, CAST(items[1].statistics.viewCount AS BIGINT) AS views,
+         row_number() OVER (PARTITION BY region, videoId ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM detail_responses JOIN detail_regions USING (response_id)
+  WHERE region IS NOT NULL AND len(items) > 0 AND {_COUNTS_SQL}),
+c AS (SELECT DISTINCT videoId, category FROM videos WHERE category IS NOT NULL),
+r AS (SELECT region, category, videoId, views,
+             row_number() OVER (PARTITION BY region, category ORDER BY views DESC, videoId) AS rank
+      FROM f JOIN c USING (videoId) WHERE rn = 1)
+SELECT region, category, rank, videoId, views AS viewCount,
+       count(*) OVER (PARTITION BY category, videoId) AS regions
+FROM r WHERE rank <= 10
+"""

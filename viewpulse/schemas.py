@@ -36,6 +36,7 @@ SCHEMAS: dict[str, str] = {
         "statistics: STRUCT<viewCount: STRING, likeCount: STRING, dislikeCount: STRING, "
         "favoriteCount: STRING, commentCount: STRING>>>"
     ),
+    "detail_regions": "response_id BIGINT, region STRING",
     "topic_messages": (
         "topic STRING, partition_no INT, msg_offset BIGINT, ts TIMESTAMP, value STRING"
     ),
