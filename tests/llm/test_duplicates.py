@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import zstandard
 
 from viewpulse.llm import jaccard_join, substring_dedup, suffix_dedup, superkmers
 from viewpulse.llm.components import components
@@ -74,6 +77,22 @@ def test_windows_across_shards_are_found(monkeypatch):
     assert whole.any() and not whole.all()
 
 
+def test_long_runs_of_one_byte(spark, monkeypatch):
+    """A long run travels as a few strings, and also repeats itself if no other text has it."""
+    monkeypatch.setattr(suffix_dedup, "LONGEST", 1000)
+    other = "".join(random.Random(4).choices("bcdefgh", k=900))
+    texts = ["x" + "a" * 5000 + other, "ab" * 150, "c" * 200, "d" * 201, other[:500]]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    count = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    for row in suffix_dedup.remove_repeats(docs).collect():
+        text = texts[row.doc_id]
+        gone = {j for i in range(len(text) - 199) if count[text[i : i + 200]] > 1 for j in range(i, i + 200)}
+        assert row.kept.decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+    piece = pa.RecordBatch.from_pydict({"text": ["a" * 300_000], "id": [1], "mark": [2]})
+    sent = suffix_dedup._ship(piece, np.zeros(0, np.uint64), 1)["strings"].dropna()
+    assert sum(len(zstandard.decompress(s)) for s in sent) < 10_000
+
+
 def test_minimisers_past_the_largest_position(monkeypatch):
     monkeypatch.setattr(superkmers, "PLACE", np.uint64(255))
     parts = np.random.default_rng(2).integers(0, 1 << 63, 700, np.uint64)

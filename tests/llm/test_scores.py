@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from viewpulse.llm import class_model, decontamination, html_text, packing, simhash, token_counts, toxicity
@@ -28,6 +29,14 @@ def test_edited_forms_and_equal_fingerprints(docs, texts):
     assert simhash.edited_fingerprints(docs.where("false")).count() == 0
 
 
+def test_one_far_id_leaves_the_parts_small(spark):
+    ids = spark.range(20_000).union(spark.createDataFrame([(10**15,), (-(10**14),)], "id bigint"))
+    found = simhash.with_following(ids.select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text")))
+    assert found.groupBy("part").count().agg(F.max("count")).first()[0] < 3 * simhash.DOCS_PER_GROUP
+    wrong = found.where("next_text != CASE doc_id WHEN 1000000000000000 THEN '-100000000000000' WHEN -100000000000000 THEN '0' WHEN 19999 THEN '1000000000000000' ELSE string(doc_id + 1) END")
+    assert found.count() == 20_002 and wrong.count() == 0
+
+
 def test_all_fingerprints_within_the_radius(spark):
     draw = random.Random(3)
     base = [draw.getrandbits(256) for _ in range(5)]

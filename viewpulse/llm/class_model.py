@@ -33,6 +33,7 @@ ROUNDS = 4  # exchange passes over the core words
 DEALS = 2  # times that every word takes a class
 SMOOTHING = 20.0  # weight of the shorter history, in tokens
 TOGETHER = 4096  # words that take a class together
+GROUP = 8 << 20  # bytes of text whose words are counted together before they are shuffled
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -87,6 +88,38 @@ def _words(piece: pa.RecordBatch) -> Words:
     return split_words(encoded(piece["text"]), lower=True)
 
 
+def _grouped(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple[np.ndarray, np.ndarray, list[pa.Array]]]:
+    """For about ``GROUP`` bytes of text at a time: the hashes of all words, each text's
+    first word (and one more entry for the end), and the texts' ``columns``."""
+    held, size = [], 0
+
+    def joined() -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+        hashes, firsts, values = zip(*held, strict=True)
+        begin = np.cumsum([0, *map(len, hashes)])
+        first = np.concatenate([*[f[:-1] + b for f, b in zip(firsts, begin[:-1], strict=True)], begin[-1:]])
+        return np.concatenate(hashes), first, [pa.concat_arrays(c) for c in zip(*values, strict=True)]
+
+    for piece in pieces(batches):
+        words = _words(piece)
+        # copies, as a part of a batch would keep all of its texts
+        held.append((words.hash, words.first, [piece[c].take(pa.array(range(piece.num_rows))) for c in columns]))
+        size += len(words.data)
+        if size >= GROUP:
+            yield joined()
+            held, size = [], 0
+    if held:
+        yield joined()
+
+
+def _as_bytes(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, the lowest byte of all of them first."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _as_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<i4")[:, 0]
+
+
 def _looked_up(hashes: np.ndarray, known: np.ndarray, values: np.ndarray, other: int) -> np.ndarray:
     """The value of each hash by the sorted ``known`` ones."""
     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
@@ -172,13 +205,12 @@ def deal(training: DataFrame, known: np.ndarray, class_of: np.ndarray, classes:
     fit = np.concatenate([np.log(after / after.sum(1, keepdims=True)).T, np.log(before / before.sum(0))])
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            words = _words(piece)
-            if not len(words.hash):
+        for hashes, first, _ in _grouped(batches):
+            if not len(hashes):
                 continue
-            row = in_a_row(_looked_up(words.hash, known, class_of, classes), words.first, classes)
+            row = in_a_row(_looked_up(hashes, known, class_of, classes), first, classes)
             at = np.flatnonzero(row <= classes)
-            kinds, own = np.unique(words.hash, return_inverse=True)
+            kinds, own = np.unique(hashes, return_inverse=True)
             bucket = (kinds % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             place = np.empty(len(order), np.int64)
@@ -215,16 +247,17 @@ def deal(training: DataFrame, known: np.ndarray, class_of: np.ndarray, classes:
     return sent.groupBy("bucket").applyInPandas(choose, "word bigint, class bigint")
 
 
-def learn_classes(training: DataFrame, counts: DataFrame, classes: int) -> DataFrame:
-    """``counts`` with the ``class`` of every word."""
+def frequent(table: DataFrame, n: int, *columns: str) -> list[np.ndarray]:
+    """The ``n`` most frequent words, sorted by hash, and their ``columns``."""
+    top = table.orderBy(F.desc("n"), "word").limit(n).select("word", *columns).toArrow()
+    found = [top[c].to_numpy() for c in top.column_names]
+    words = found[0].view(np.uint64)
+    order = np.argsort(words)
+    return [words[order], *[f[order] for f in found[1:]]]
 
-    def frequent(table: DataFrame, n: int, *columns: str) -> list[np.ndarray]:
-        top = table.orderBy(F.desc("n"), "word").limit(n).select("word", *columns).toArrow()
-        found = [top[c].to_numpy() for c in top.column_names]
-        words = found[0].view(np.uint64)
-        order = np.argsort(words)
-        return [words[order], *[f[order] for f in found[1:]]]
 
+def learn_classes(training: DataFrame, counts: DataFrame, classes: int) -> DataFrame:
+    """``counts`` with the ``class`` of every word."""
     (known,) = frequent(counts, CORE)
     if not len(known):
         return counts.withColumn("class", F.lit(0).cast("long"))
@@ -252,28 +285,31 @@ def transitions(keys: np.ndarray, n: np.ndarray, classes: int, unseen: float) ->
     return np.log10(np.maximum(p, 1e-300)).ravel()
 
 
-def with_word_table(docs: DataFrame, table: DataFrame) -> DataFrame:
-    """Pieces of ``docs`` with what ``table`` has on their words.
+def with_word_table(docs: DataFrame, table: DataFrame, known: np.ndarray) -> DataFrame:
+    """Groups of ``docs`` with what ``table`` has on their rarer words.
 
-    Returns the lists ``doc_id`` and ``held_out``, ``first`` (each text's first word),
-    ``own`` (the place of every word among the piece's distinct words) and, for those
-    found in the table, the lists ``place``, ``n`` and ``class``. A distinct word is sent
-    once for each piece.
+    Returns the lists ``doc_id`` and ``held_out``, ``first`` (each text's first word) and
+    ``own`` (a number for every word). The sorted ``known`` words have their place there
+    as number. The other words of a group are numbered after them, and each is sent to
+    the table once. For those found in it there are the lists ``place`` (the number),
+    ``n`` and ``class``.
     """
     kind = dict(docs.dtypes)["doc_id"]
     names = ["piece", "word", "place", "doc_id", "held_out", "first", "own"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for piece in pieces(batches):
-            words = _words(piece)
-            kinds, own = np.unique(words.hash, return_inverse=True)
-            lists = [_as_list(piece["doc_id"]), _as_list(piece["held_out"])]
-            data = [pa.array([superkmers.packed(words.first)]), pa.array([zstandard.compress(own.astype(np.int32).tobytes(), 1)])]
+        for hashes, first, about in _grouped(batches, "doc_id", "held_out"):
+            kinds, own = np.unique(hashes, return_inverse=True)
+            place = _looked_up(kinds, known, np.arange(len(known)), -1) if len(known) else np.full(len(kinds), -1)
+            rare = np.flatnonzero(place < 0)
+            place[rare] = len(known) + np.arange(len(rare))
+            lists = [*map(_as_list, about)]
+            data = [pa.array([superkmers.packed(first)]), pa.array([_as_bytes(place[own])])]
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([number]), pa.array([-1]), *lists, *data], names)
-            empty = [pa.nulls(len(kinds), column.type) for column in (*lists, *data)]
-            numbers = pa.array(np.full(len(kinds), number))
-            yield pa.RecordBatch.from_arrays([numbers, pa.array(kinds.view(np.int64)), pa.array(np.arange(len(kinds))), *empty], names)
+            empty = [pa.nulls(len(rare), column.type) for column in (*lists, *data)]
+            numbers = pa.array(np.full(len(rare), number))
+            yield pa.RecordBatch.from_arrays([numbers, pa.array(kinds[rare].view(np.int64)), pa.array(place[rare]), *empty], names)
             number += 1
 
     fields = f"piece bigint, word bigint, place bigint, doc_id array<{kind}>, held_out array<boolean>, first binary, own binary"
@@ -309,14 +345,17 @@ def score(docs: DataFrame) -> DataFrame:
     for row in table.groupBy("class").agg(F.sum("n").alias("n")).collect():
         in_class[row["class"]] = row["n"]
     everything = total + kinds + 1
+    common, *about_common = frequent(table, NEIGHBOURS, "n", "class")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 first = superkmers.unpacked(batch["first"][i].as_py(), 1)[:, 0]
-                own = np.frombuffer(zstandard.decompress(batch["own"][i].as_py()), np.int32)
+                own = _as_numbers(batch["own"][i].as_py())
                 place, found, chosen = (batch[c][i].values.to_numpy() for c in ("place", "n", "class"))
-                n, class_of = np.zeros(own.max(initial=-1) + 1), np.full(own.max(initial=-1) + 1, classes)
+                size = max(len(common), own.max(initial=-1) + 1)
+                n, class_of = np.zeros(size), np.full(size, classes)
+                n[: len(common)], class_of[: len(common)] = about_common
                 n[place], class_of[place] = found, chosen
                 texts = len(first) - 1
                 text = np.repeat(np.arange(texts), np.diff(first))
@@ -331,7 +370,7 @@ def score(docs: DataFrame) -> DataFrame:
     types = {"doc_id": kind, "held_out": "boolean", "n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
     names = list(types)
     fields = ", ".join(f"{name} array<{of}>" for name, of in types.items())
-    coded = with_word_table(docs, table).mapInArrow(measure, f"{fields}, row binary").checkpoint()
+    coded = with_word_table(docs, table, common).mapInArrow(measure, f"{fields}, row binary").checkpoint()
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:

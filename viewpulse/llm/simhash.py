@@ -106,13 +106,14 @@ def with_following(docs: DataFrame) -> DataFrame:
 
     Returns ``part``, ``place`` (together they identify a row), ``next_part``,
     ``next_place``, ``doc_id``, ``text`` and ``next_text``. Documents are dealt to
-    parts of about a thousand neighbours; only the last document of a part looks
+    parts of about a thousand neighbours where ids lie closest, and fewer elsewhere; only the last document of a part looks
     for its successor in another part. A null id comes before all others, equal ids
     are ordered by text, and a null text counts as empty.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * DOCS_PER_GROUP // max(count, 1))
+    cuts, count = docs.agg(F.percentile_approx("doc_id", [i / 100 for i in range(101)]), F.count("doc_id")).first()
+    gaps = [b - a for a, b in zip(cuts or [], (cuts or [])[1:], strict=False) if b > a]
+    width = max(1, min(gaps, default=0) * 100 * DOCS_PER_GROUP // max(count, 1))
     parted = docs.withColumn("part", F.coalesce(F.floor(F.col("doc_id").cast("double") / width), F.lit(-(1 << 62))))
     order = Window.partitionBy("part").orderBy("doc_id", "text")
     placed = parted.select(

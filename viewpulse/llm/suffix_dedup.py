@@ -25,7 +25,8 @@ WINDOW = 200
 PART = 32  # bytes of a minimiser
 SPAN = WINDOW - PART + 1
 PIECE = 2 << 20  # bytes of text handled together
-SHARD = 1 << 20  # bytes of a suffix array; one string may exceed it
+SHARD = 1 << 20  # bytes of a suffix array, which the last string may exceed
+LONGEST = 1 << 16  # windows of one string
 RANK = np.uint64(21)  # bits of a rank or position in a shard
 
 
@@ -78,7 +79,7 @@ def repeated(strings: list[bytes], weight: np.ndarray, length: int = WINDOW) ->
     begin, count = np.cumsum(size) - size, size - length + 1
     at = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
     data = np.frombuffer(b"".join(strings), np.uint8)
-    rank = suffix_ranks(data, length)[at] if len(data) < 1 << 21 else np.unique(prints(data, length)[at], return_inverse=True)[1]
+    rank = suffix_ranks(data, length)[at]
     return np.bincount(rank, np.repeat(weight, count))[rank] > 1
 
 
@@ -103,8 +104,17 @@ def _minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield parts[at[np.concatenate([[True], at[1:] != at[:-1]])]]
 
 
+def in_strings(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of windows, cut so that none has more than ``LONGEST``."""
+    count = -(-(end - start) // LONGEST)
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    start = np.repeat(start, count) + within * LONGEST
+    return start, np.minimum(start + LONGEST, np.repeat(end, count))
+
+
 def _ship(piece: pa.RecordBatch, frequent: np.ndarray, buckets: int) -> pd.DataFrame:
-    """A piece's strings by bucket. Strings that repeat within the piece are sent once,
+    """A piece's strings by bucket. A string goes on while its windows' minimisers are
+    equal, so a long run of one byte is one string and not one for each byte. Strings that repeat within the piece are sent once,
     and their windows reported as found."""
     texts, ids, marks = encoded(piece["text"]), piece["id"].to_numpy(), piece["mark"].to_numpy()
     data, size = b"".join(texts), np.array([len(t) for t in texts])
@@ -114,14 +124,15 @@ def _ship(piece: pa.RecordBatch, frequent: np.ndarray, buckets: int) -> pd.DataF
     begin = np.cumsum(size) - size
     text = np.repeat(np.arange(len(texts)), size)
     place = superkmers.minimisers(parts, SPAN, frequent)
-    whole = text[: len(place)] == text[WINDOW - 1 :]
-    start, end = superkmers.runs(whole, place)
+    shared = parts[place]
+    start, end = in_strings(*superkmers.runs(text[: len(shared)] == text[WINDOW - 1 :], shared))
     strings = [data[a:b] for a, b in zip(start.tolist(), (end + WINDOW - 1).tolist(), strict=True)]
     seen: dict[bytes, int] = {}
     first = np.array([seen.setdefault(s, i) for i, s in enumerate(strings)], np.int64)
     often = np.bincount(first, minlength=len(first)) > 1
     doc = text[start]
-    about = np.column_stack([ids[doc], marks[doc], start - begin[doc], end - start, parts[place[start]].view(np.int64), often.astype(int)])
+    alone = place[start] == place[end - 1]  # windows around one place differ from each other
+    about = np.column_stack([ids[doc], marks[doc], start - begin[doc], end - start, shared[start].view(np.int64), often, alone])
     rows, again = [], often[first] if len(first) else often
     if again.any():
         rows.append((int(parts[0] % np.uint64(buckets)), superkmers.packed(*about[again].T), None))
@@ -138,8 +149,8 @@ def _ship(piece: pa.RecordBatch, frequent: np.ndarray, buckets: int) -> pd.DataF
 
 def _settle(group: pd.DataFrame) -> pd.DataFrame:
     sent = group["strings"].notna()
-    found = [superkmers.unpacked(a, 6)[:, :4] for a in group["about"][~sent]]
-    abouts = [superkmers.unpacked(a, 6) for a in group["about"][sent]]
+    found = [superkmers.unpacked(a, 7)[:, :4] for a in group["about"][~sent]]
+    abouts = [superkmers.unpacked(a, 7) for a in group["about"][sent]]
     if abouts:
         about = np.concatenate(abouts)
         source = np.repeat(np.arange(len(abouts)), [len(a) for a in abouts])
@@ -147,7 +158,8 @@ def _settle(group: pd.DataFrame) -> pd.DataFrame:
         order = np.argsort(about[:, 4], kind="stable")
         part = about[order, 4]
         new = np.concatenate([[True], part[1:] != part[:-1]])
-        order, new = order[~(new & np.append(new[1:], True))], new[~(new & np.append(new[1:], True))]
+        needed = ~(new & np.append(new[1:], True) & (about[order, 6] == 1))
+        order, new = order[needed], new[needed]
         wanted, data = set(source[order].tolist()), {}
         for i, packed in enumerate(group["strings"][sent]):
             if i in wanted:

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.session import ensure_checkpoint_dir
 
-MAX_ROWS = 20_000  # labelled documents of each class used to fit the model
-MAX_TERMS = 20_000  # lexicon entries, the strongest first
+MAX_ROWS = 20_000  # labelled documents of each class used to fit the model; bounds the lexicon too
 MIN_DOCS = 4  # different places in toxic documents that must hold a term, and
 MIN_SHARE = 0.01  # as many as this share of the toxic documents
 MIN_ODDS = 4.0  # least log odds of a term in toxic against other documents
@@ -227,17 +226,15 @@ def learn_lexicon(rows: DataFrame) -> tuple[list[tuple[str, bool, float]], froze
         .where(strong & (F.col("words") >= MIN_DOCS))
         .select("text", F.lit(True).alias("stem"), odds.alias("odds"))
     )
-    found = terms.unionByName(stems).orderBy(F.desc("odds"), "text", "stem").limit(MAX_TERMS).collect()
-    entries = without_covered([(r.text, r.stem, r.odds) for r in found])
+    entries = without_covered([(r.text, r.stem, r.odds) for r in terms.unionByName(stems).collect()])
 
     def ordinary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = Lexicon(entries, frozenset())
         for batch in batches:
             yield batch[[lexicon.weight(word) > 0 for word in batch["word"]]]
 
-    usual = counts.where((F.col("good") > 0) & (odds < MIN_ODDS) & (F.length("word") >= FUZZY_FROM)).select("word", "good")
-    alike = usual.mapInPandas(ordinary, "word string, good bigint").orderBy(F.desc("good"), "word").limit(MAX_TERMS)
-    return entries, frozenset(r.word for r in alike.collect())
+    usual = counts.where((F.col("good") > 0) & (odds < MIN_ODDS) & (F.length("word") >= FUZZY_FROM)).select("word")
+    return entries, frozenset(r.word for r in usual.mapInPandas(ordinary, "word string").collect())
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
