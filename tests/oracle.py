@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "category_responses", "search_responses", "detail_responses", "topic_messages",
+    "category_responses", "search_responses", "detail_responses",
+    "detail_regions", "topic_messages",
     "videos", "video_statistics", "video_tags", "tag_lines", "model_rows",
     "top_videos", "backfill_ids",
 ]
