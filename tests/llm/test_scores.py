@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
@@ -77,8 +78,11 @@ def test_toxicity_of_documents_not_learned_from(spark):
     assert {r.score for r in toxicity.score(docs, labels.where("false")).collect()} == {0.0}
 
 
-def test_word_scores_and_held_out_gain(spark, texts):
-    """Only A to Z are taken as lower case."""
+@pytest.mark.parametrize("common", [100_000, 3])
+def test_word_scores_and_held_out_gain(spark, texts, monkeypatch, common):
+    """Only A to Z are taken as lower case. Words are known by being common, or looked up."""
+    monkeypatch.setattr(class_model, "NEIGHBOURS", common)
+    monkeypatch.setattr(class_model, "TABLE_PART", 10)
     texts = [*texts, (93, "W1 w1 THE The the"), (94, "the É é W2")]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
     found = class_model.score(docs).collect()

@@ -33,6 +33,7 @@ ROUNDS = 4  # exchange passes over the core words
 DEALS = 2  # times that every word takes a class
 SMOOTHING = 20.0  # weight of the shorter history, in tokens
 TOGETHER = 4096  # words that take a class together
+TABLE_PART = 20_000  # words of the word table that are looked up together
 GROUP = 8 << 20  # bytes of text whose words are counted together before they are shuffled
 
 
@@ -285,17 +286,18 @@ def transitions(keys: np.ndarray, n: np.ndarray, classes: int, unseen: float) ->
     return np.log10(np.maximum(p, 1e-300)).ravel()
 
 
-def with_word_table(docs: DataFrame, table: DataFrame, known: np.ndarray) -> DataFrame:
+def with_word_table(docs: DataFrame, table: DataFrame, known: np.ndarray, buckets: int) -> DataFrame:
     """Groups of ``docs`` with what ``table`` has on their rarer words.
 
     Returns the lists ``doc_id`` and ``held_out``, ``first`` (each text's first word) and
     ``own`` (a number for every word). The sorted ``known`` words have their place there
-    as number. The other words of a group are numbered after them, and each is sent to
-    the table once. For those found in it there are the lists ``place`` (the number),
-    ``n`` and ``class``.
+    as number. The other words of a group are numbered after them. They meet the table in
+    ``buckets``, and come back as the lists ``begin`` (a first number) and ``found`` (the
+    packed count and class of the words from that number on; a count of 0 if not found).
     """
     kind = dict(docs.dtypes)["doc_id"]
-    names = ["piece", "word", "place", "doc_id", "held_out", "first", "own"]
+    whole = {"doc_id": f"array<{kind}>", "held_out": "array<boolean>", "first": "binary", "own": "binary"}
+    names = ["bucket", "piece", "begin", "found", *whole]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -303,20 +305,35 @@ def with_word_table(docs: DataFrame, table: DataFrame, known: np.ndarray) -> Dat
             kinds, own = np.unique(hashes, return_inverse=True)
             place = _looked_up(kinds, known, np.arange(len(known)), -1) if len(known) else np.full(len(kinds), -1)
             rare = np.flatnonzero(place < 0)
+            bucket = kinds[rare].view(np.int64) % buckets
+            order = np.argsort(bucket, kind="stable")
+            rare, bucket = rare[order], bucket[order]
             place[rare] = len(known) + np.arange(len(rare))
-            lists = [*map(_as_list, about)]
-            data = [pa.array([superkmers.packed(first)]), pa.array([_as_bytes(place[own])])]
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([number]), pa.array([-1]), *lists, *data], names)
-            empty = [pa.nulls(len(rare), column.type) for column in (*lists, *data)]
-            numbers = pa.array(np.full(len(rare), number))
-            yield pa.RecordBatch.from_arrays([numbers, pa.array(kinds[rare].view(np.int64)), pa.array(place[rare]), *empty], names)
+            data = [*map(_as_list, about), pa.array([superkmers.packed(first)]), pa.array([_as_bytes(place[own])])]
+            yield pa.RecordBatch.from_arrays([pa.array([number % buckets]), pa.array([number]), pa.array([-1]), pa.nulls(1, pa.binary()), *data], names)
+            cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))[: len(rare) + 1]
+            words = pa.array([kinds[rare[a:b]].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)], pa.binary())
+            asked = [pa.array(bucket[cuts[:-1]]), pa.array(np.full(len(words), number)), pa.array(cuts[:-1] + len(known)), words]
+            yield pa.RecordBatch.from_arrays([*asked, *[pa.nulls(len(words), column.type) for column in data]], names)
             number += 1
 
-    fields = f"piece bigint, word bigint, place bigint, doc_id array<{kind}>, held_out array<boolean>, first binary, own binary"
-    found = F.when((F.col("place") >= 0) & F.col("n").isNotNull(), F.struct("place", "n", "class"))
-    whole = [F.first(c, ignorenulls=True).alias(c) for c in names[3:]]
-    joined = docs.mapInArrow(cut, fields).join(table, "word", "left").groupBy("piece").agg(*whole, F.collect_list(found).alias("all"))
-    return joined.select(*names[3:], "all.place", "all.n", "all.class")
+    def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+        words = part["word"].to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        words, values = words[order], [part[c].to_numpy()[order] for c in ("n", "class")]
+        found = []
+        for data in asked["found"].to_pylist():
+            hashes = np.frombuffer(data or b"", np.uint64)
+            about = [_looked_up(hashes, words, v, 0) if len(words) else np.zeros(len(hashes), np.int64) for v in values]
+            found.append(None if data is None else superkmers.packed(*about))
+        return asked.set_column(asked.column_names.index("found"), "found", pa.array(found, pa.binary())).drop_columns("bucket")
+
+    fields = ", ".join(f"{name} {of}" for name, of in {"piece": "bigint", "begin": "bigint", "found": "binary", **whole}.items())
+    parts = table.select(F.pmod("word", F.lit(buckets)).cast("bigint").alias("bucket"), "word", "n", "class").groupBy("bucket")
+    answered = docs.mapInArrow(cut, f"bucket bigint, {fields}").groupBy("bucket").cogroup(parts).applyInArrow(answer, fields)
+    words = F.collect_list(F.when(F.col("found").isNotNull(), F.struct("begin", "found"))).alias("words")
+    grouped = answered.groupBy("piece").agg(*[F.first(c, ignorenulls=True).alias(c) for c in whole], words)
+    return grouped.select(*whole, "words.begin", "words.found")
 
 
 def _as_list(values: pa.Array | np.ndarray) -> pa.Array:
@@ -352,11 +369,13 @@ def score(docs: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 first = superkmers.unpacked(batch["first"][i].as_py(), 1)[:, 0]
                 own = _as_numbers(batch["own"][i].as_py())
-                place, found, chosen = (batch[c][i].values.to_numpy() for c in ("place", "n", "class"))
                 size = max(len(common), own.max(initial=-1) + 1)
-                n, class_of = np.zeros(size), np.full(size, classes)
+                n, class_of = np.zeros(size), np.full(size, classes, np.int64)
                 n[: len(common)], class_of[: len(common)] = about_common
-                n[place], class_of[place] = found, chosen
+                for begin, data in zip(batch["begin"][i].as_py(), batch["found"][i].as_py(), strict=True):
+                    found = superkmers.unpacked(data, 2)
+                    n[begin : begin + len(found)], class_of[begin : begin + len(found)] = found.T
+                class_of[n == 0] = classes
                 texts = len(first) - 1
                 text = np.repeat(np.arange(texts), np.diff(first))
                 within = np.log10(np.where(n > 0, n, 1) / np.where(n > 0, in_class[class_of], 1))
@@ -370,7 +389,7 @@ def score(docs: DataFrame) -> DataFrame:
     types = {"doc_id": kind, "held_out": "boolean", "n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
     names = list(types)
     fields = ", ".join(f"{name} array<{of}>" for name, of in types.items())
-    coded = with_word_table(docs, table, common).mapInArrow(measure, f"{fields}, row binary").checkpoint()
+    coded = with_word_table(docs, table, common, kinds // TABLE_PART + 1).mapInArrow(measure, f"{fields}, row binary").checkpoint()
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
