@@ -12,7 +12,7 @@ from viewpulse.ml import model as Mdl
 from viewpulse.ml import wide_forest
 from viewpulse.plans import classifier, modeling
 
-WIDE = Mdl.ForestSettings(max_cells=0)
+WIDE = Mdl.ForestSettings(max_cells=0, num_trees=4)
 LEVELS = [f"{c}_level" for c in Mdl.LEVEL_COLUMNS]
 
 
