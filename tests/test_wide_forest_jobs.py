@@ -20,3 +20,8 @@ def test_every_clean_row_is_predicted(spark, sf0001):
     found = {r.row_no: r.prediction for r in classifier.top_video_model(spark, sf0001).collect()}
     assert found.keys() == {r.row_no for r in modeling.coerce_model_types(spark, sf0001).collect()}
     assert set(found.values()) <= {0.0, 1.0}
+
+
+def test_scores_are_those_of_the_model(spark, sf0001):
+    scored = {r.row_no: (r.prediction, float(r.probability > 0.5)) for r in classifier.score_videos(spark, sf0001).collect()}
+    assert scored == {r.row_no: (r.prediction,) * 2 for r in classifier.top_video_model(spark, sf0001).collect()}
