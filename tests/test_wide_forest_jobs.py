@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 
 import pytest
+from pyspark.sql import functions as F
 
 from viewpulse.ml import model as Mdl
 from viewpulse.plans import classifier, modeling
@@ -25,3 +26,9 @@ def test_every_clean_row_is_predicted(spark, sf0001):
 def test_scores_are_those_of_the_model(spark, sf0001):
     scored = {r.row_no: (r.prediction, float(r.probability > 0.5)) for r in classifier.score_videos(spark, sf0001).collect()}
     assert scored == {r.row_no: (r.prediction,) * 2 for r in classifier.top_video_model(spark, sf0001).collect()}
+
+
+def test_accuracy_is_that_of_the_predictions(spark, sf0001):
+    found = {r.measure: r.value for r in classifier.model_scores(spark, sf0001).collect()}
+    right = classifier.top_video_model(spark, sf0001).groupBy("split").agg(F.avg((F.col("label") == F.col("prediction")).cast("int")).alias("share"))
+    assert {f"accuracy_pct_{r.split}": pytest.approx(100 * r.share) for r in right.collect()}.items() <= found.items()
