@@ -32,3 +32,8 @@ def test_accuracy_is_that_of_the_predictions(spark, sf0001):
     found = {r.measure: r.value for r in classifier.model_scores(spark, sf0001).collect()}
     right = classifier.top_video_model(spark, sf0001).groupBy("split").agg(F.avg((F.col("label") == F.col("prediction")).cast("int")).alias("share"))
     assert {f"accuracy_pct_{r.split}": pytest.approx(100 * r.share) for r in right.collect()}.items() <= found.items()
+
+
+def test_top_features_are_the_most_important(spark, sf0001):
+    every = sorted((-r.importance, r.feature) for r in classifier.feature_importances(spark, sf0001).collect())
+    assert [(-r.importance, r.feature) for r in classifier.top_features(spark, sf0001).collect()] == every[:20]
