@@ -34,6 +34,12 @@ def test_accuracy_is_that_of_the_predictions(spark, sf0001):
     assert {f"accuracy_pct_{r.split}": pytest.approx(100 * r.share) for r in right.collect()}.items() <= found.items()
 
 
+def test_a_crawl_is_learnt(spark, sf0001, scratch_dir):
+    rows = classifier.retrain_from_crawl(spark, sf0001, f"{scratch_dir}/out")
+    assert rows.count() == spark.read.parquet(f"{scratch_dir}/out/training_rows").count() > 0
+    assert spark.read.parquet(f"{scratch_dir}/out/model/stages/*/levels").where("column = 'title_level'").count() > 0
+
+
 def test_top_features_are_the_most_important(spark, sf0001):
     every = sorted((-r.importance, r.feature) for r in classifier.feature_importances(spark, sf0001).collect())
     assert [(-r.importance, r.feature) for r in classifier.top_features(spark, sf0001).collect()] == every[:20]
