@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.ml import model as Mdl
 from viewpulse.plans import classifier, modeling
+from viewpulse.streaming import scores
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +35,12 @@ def test_accuracy_is_that_of_the_predictions(spark, sf0001):
     assert {f"accuracy_pct_{r.split}": pytest.approx(100 * r.share) for r in right.collect()}.items() <= found.items()
 
 
+def test_messages_are_scored(spark, sf0001):
+    rows = scores.stream_score_videos(spark, sf0001).collect()
+    assert rows and len({(r.videoId, r.category) for r in rows}) == len(rows)
+    assert all(r.prediction == float(r.probability > 0.5) for r in rows)
+
+
 def test_a_crawl_is_learnt(spark, sf0001, scratch_dir):
     rows = classifier.retrain_from_crawl(spark, sf0001, f"{scratch_dir}/out")
     assert rows.count() == spark.read.parquet(f"{scratch_dir}/out/training_rows").count() > 0
