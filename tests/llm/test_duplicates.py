@@ -65,6 +65,15 @@ def test_repeated_strings_are_removed(docs, texts):
     assert Counter(found) == Counter(expected)
 
 
+def test_suffix_ranks_are_places_in_sorted_order():
+    draw = np.random.default_rng(5)
+    for n, length, letters in ((40, 7, 1), (300, 2, 2), (300, 3, 4), (1000, 200, 2)):
+        data = draw.integers(0, letters, n).astype(np.uint8)
+        suffixes = [data[i : i + length].tobytes() for i in range(n)]
+        ordered = sorted(suffixes)
+        assert suffix_dedup.suffix_ranks(data, length).tolist() == [ordered.index(s) for s in suffixes]
+
+
 def test_windows_across_shards_are_found(monkeypatch):
     draw = np.random.default_rng(1)
     shared = draw.integers(0, 4, 260, np.uint8).tobytes()

@@ -27,6 +27,7 @@ SPAN = WINDOW - PART + 1
 PIECE = 2 << 20  # bytes of text handled together
 SHARD = 1 << 20  # bytes of a suffix array, which the last string may exceed
 LONGEST = 1 << 16  # windows of one string
+FIRST = 5  # bytes that the first sort compares: with their number and a position they fill 64 bits
 RANK = np.uint64(21)  # bits of a rank or position in a shard
 
 
@@ -47,16 +48,21 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """The place of every suffix when sorted by its first ``length`` bytes; tied ones
     have the place of the first."""
     n = len(data)
-    padded = np.append(data, np.uint8(0)).astype(np.uint64)
-    key = (padded[:-1] << np.uint64(8) | padded[1:]) << RANK | np.arange(n, dtype=np.uint64)
-    rank, depth = np.zeros(n, np.uint64), 2
+    first = depth = min(FIRST, length)
+    padded, place = np.append(data, np.zeros(depth, np.uint8)).astype(np.uint64), np.arange(n, dtype=np.uint64)
+    key = np.zeros(n, np.uint64)
+    for i in range(depth):
+        key = key << np.uint64(8) | padded[i : i + n]
+    # a suffix that ends earlier comes before one that goes on with zeros
+    key = (key << np.uint64(3) | np.minimum(np.uint64(n) - place, np.uint64(depth))) << RANK | place
+    rank = np.zeros(n, np.uint64)
     while True:
         key.sort()
         at, tied = (key & np.uint64((1 << 21) - 1)).astype(np.int64), key >> RANK
         place = np.arange(len(key))
         new = np.concatenate([[True], tied[1:] != tied[:-1]])
         begin = np.maximum.accumulate(np.where(new, place, 0))
-        if depth == 2:
+        if depth == first:
             rank[at] = begin
         else:
             old = tied >> RANK  # a group's rank is its first place, from which its parts count on
