@@ -173,6 +173,21 @@ def test_packing_keeps_every_token(spark, texts):
     assert packing.pack_documents(docs.where("false"), path).count() == 0
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_words_are_tokenized_in_short_texts(vocabulary, monkeypatch):
+    sizes, encode = [], packing.WordIds.encode
+    monkeypatch.setattr(packing.WordIds, "encode", lambda self, words: sizes.append(len(words)) or encode(self, words))
+    words = packing.WordIds(vocabulary)
+    text = " ".join(f"Word{i}," for i in range(2000))
+    assert words.ids([text])[0].tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 2000 and max(sizes) <= 500
+
+
 def test_local_search_empties_bins():
     sizes = np.array([6, 6, 5, 5, 4, 4])
     bins = packing.improve([[0, 4], [1, 5], [2], [3]], sizes, 10)

@@ -29,6 +29,7 @@ CAPACITY = 2048
 GROUP = 20_000  # pieces packed together, on average
 END = 0  # the id after every document
 REMEMBERED = 200_000  # words whose ids a Python worker keeps, some 40 MB
+TOGETHER = 300  # words tokenized as one text; longer texts take more time for each word
 MARK = "\x01"  # a control character with one token of its own
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the tokenizer
 WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
@@ -162,7 +163,8 @@ class WordIds:
         alone = [w for w in words if MARK in w]
         yield from ((w, np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()) for w in alone)
         words = [w for w in words if MARK not in w]
-        ids = np.array(self.tokenizer.encode(f" {MARK} ".join([*words, ""]), add_special_tokens=False).ids, "<u4")
+        text = f" {MARK} ".join([*words, ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(ids == self.mark[0]).tolist()
         yield from zip(words, (ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)), strict=True)
 
@@ -170,8 +172,8 @@ class WordIds:
         split = [WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split() for text in texts]
         new = list(set().union(*split) - self.known.keys())
         known = self.known if len(self.known) < REMEMBERED else dict(self.known)
-        for start in range(0, len(new), 10_000):
-            known.update(self.encode(new[start : start + 10_000]))
+        for start in range(0, len(new), TOGETHER):
+            known.update(self.encode(new[start : start + TOGETHER]))
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
 
 
