@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import weakref
 import zlib
 from collections import Counter
 
@@ -188,6 +189,15 @@ def test_words_are_tokenized_in_short_texts(vocabulary, monkeypatch):
     assert sum(sizes) == 2000 and max(sizes) <= 500
 
 
+def test_a_worker_keeps_the_tables_of_one_job_only(vocabulary):
+    words = weakref.ref(packing.word_ids(vocabulary))
+    assert packing.word_ids(vocabulary) is words()
+    lexicon = weakref.ref(toxicity.lexicon_of([("grobnik", False, 2.0)], frozenset()))
+    assert words() is None and toxicity.lexicon_of([("grobnik", False, 2.0)], frozenset()) is lexicon()
+    packing.word_ids(vocabulary)
+    assert lexicon() is None
+
+
 def test_local_search_empties_bins():
     sizes = np.array([6, 6, 5, 5, 4, 4])
     bins = packing.improve([[0, 4], [1, 5], [2], [3]], sizes, 10)

@@ -14,7 +14,6 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.words import pieces
+from viewpulse.llm.worker_memory import kept
 
 CAPACITY = 2048
 GROUP = 20_000  # pieces packed together, on average
@@ -177,11 +177,10 @@ class WordIds:
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
 
 
-@lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
-    """One tokenizer and its known words for all tasks of a Python worker."""
+    """One tokenizer and its known words for a Python worker's tasks in a row."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordIds(definition)
+    return kept(("word ids", definition), lambda: WordIds(definition))
 
 
 def tokenized(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:

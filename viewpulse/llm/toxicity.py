@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.llm.worker_memory import kept
 from viewpulse.session import ensure_checkpoint_dir
 
 MAX_ROWS = 20_000  # labelled documents of each class used to fit the model; bounds the lexicon too
@@ -28,7 +29,7 @@ MIN_STEM = 4  # letters of the shortest beginning that can be an entry
 FUZZY_FROM = 5  # letters of the shortest word that may be misspelled
 BEGINNING = 4  # letters by which most words are ruled out at once
 THRESHOLD = 0.3
-REMEMBERED = 500_000  # words whose look-up a task keeps
+REMEMBERED = 200_000  # words whose look-up a Python worker keeps
 
 WORD = re.compile(r"[^\W_]+")
 NEAR = 6  # words on either side that make up a hit's context
@@ -149,6 +150,11 @@ class Lexicon:
         return meant, quoted
 
 
+def lexicon_of(entries: list[tuple[str, bool, float]], known: frozenset[str]) -> Lexicon:
+    """One lexicon and the words it has looked up for a Python worker's tasks in a row."""
+    return kept(("lexicon", tuple(entries), known), lambda: Lexicon(entries, known))
+
+
 def features(meant: np.ndarray, quoted: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(meant)), np.log1p(meant), np.log1p(quoted)])
 
@@ -229,7 +235,7 @@ def learn_lexicon(rows: DataFrame) -> tuple[list[tuple[str, bool, float]], froze
     entries = without_covered([(r.text, r.stem, r.odds) for r in terms.unionByName(stems).collect()])
 
     def ordinary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon = Lexicon(entries, frozenset())
+        lexicon = lexicon_of(entries, frozenset())
         for batch in batches:
             yield batch[[lexicon.weight(word) > 0 for word in batch["word"]]]
 
@@ -249,7 +255,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     entries, known = learn_lexicon(rows)
 
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon = Lexicon(entries, known)
+        lexicon = lexicon_of(entries, known)
         for batch in batches:
             found = np.array([lexicon.hits(text or "") for text in batch["text"]]).reshape(-1, 2)
             yield pd.DataFrame({"toxic": batch["toxic"], "meant": found[:, 0], "quoted": found[:, 1]})
@@ -259,7 +265,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weights = fit_logistic(features(learned["meant"].to_numpy(), learned["quoted"].to_numpy()), learned["toxic"].to_numpy()) if both else None
 
     def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon = Lexicon(entries, known)
+        lexicon = lexicon_of(entries, known)
         for batch in batches:
             found = np.array([lexicon.hits(text or "") for text in batch.pop("text")]).reshape(-1, 2)
             batch["score"] = 0.0 if weights is None else 1 / (1 + np.exp(-np.clip(features(found[:, 0], found[:, 1]) @ weights, -30, 30)))
