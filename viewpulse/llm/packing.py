@@ -29,7 +29,7 @@ CAPACITY = 2048
 GROUP = 20_000  # pieces packed together, on average
 END = 0  # the id after every document
 REMEMBERED = 200_000  # words whose ids a Python worker keeps, some 40 MB
-TOGETHER = 300  # words tokenized as one text; longer texts take more time for each word
+TOGETHER = 300  # words tokenized as one text
 MARK = "\x01"  # a control character with one token of its own
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the tokenizer
 WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
