@@ -248,3 +248,19 @@ def test_pages_with_unusual_markup():
     for odd in ("<![foo[", "<![ x]>", "<![CDATA[ x ]]>", "<!x [ ]>", "<![if IE]>", "<!", "<![endif]-->"):
         assert "Title" in html_text.main_text(f"{article}{odd}")
         html_text.main_text(f"{odd}{article}")
+
+
+def test_words_that_differ_in_case_and_marks_are_tokenized_once(vocabulary, monkeypatch):
+    sizes, encode = [], packing.WordIds.encode
+    monkeypatch.setattr(packing.WordIds, "encode", lambda self, words: sizes.append(len(words)) or encode(self, words))
+    words, text = packing.WordIds(vocabulary), "Grobnik grobnik, (GROBNIK) grobnik. grobnik"
+    assert words.ids([text])[0].tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == len({"grobnik", ",", "(", ")", "."})
+
+
+def test_ids_are_those_of_the_whole_text(vocabulary):
+    # made up for the test: contractions, marks and letters of other scripts, and the tokenizer's own tokens inside words
+    parts = ["don't 's .'s 'really'", "“it’s” é. É, İx ΣΑΣ a\u0301. x\u00a0y ½² a1b2", "a<|endoftext|>b", "A<|ENDOFTEXT|>B", "\x01 a\x01b \x1c", ""]
+    words = packing.WordIds(vocabulary)
+    for text, ids in zip(parts, words.ids(parts), strict=True):
+        assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids

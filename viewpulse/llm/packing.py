@@ -9,12 +9,14 @@ sum of squared fills grow, so that space gathers in few sequences until they are
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,17 +24,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.words import pieces
+from viewpulse.llm.words import pieces, split_words
 from viewpulse.llm.worker_memory import kept
 
 CAPACITY = 2048
 GROUP = 20_000  # pieces packed together, on average
 END = 0  # the id after every document
-REMEMBERED = 200_000  # words whose ids a Python worker keeps, some 40 MB
+REMEMBERED = 1_000_000  # words whose ids a Python worker keeps, some 30 MB
 TOGETHER = 300  # words tokenized as one text
 MARK = "\x01"  # a control character with one token of its own
-SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the tokenizer
-WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
+LETTERS = re.compile("[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")  # Latin ones, but \u0130 gets a dot apart
+# steps of a tokenizer that ignores case and takes runs of letters and of marks apart
+CASELESS = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+APART = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": RUNS}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
@@ -146,35 +160,92 @@ def pack(sizes: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.nd
     return bin_of, offset
 
 
+class Known(NamedTuple):
+    """Words that have been tokenized, in arrays: some 30 bytes for each."""
+
+    hash: np.ndarray  # sorted
+    start: np.ndarray  # place of a word's first id in ``ids``
+    count: np.ndarray
+    ids: np.ndarray
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hash):
+            return np.zeros(len(hashes), bool)
+        return self.hash[np.minimum(np.searchsorted(self.hash, hashes), len(self.hash) - 1)] == hashes
+
+    def plus(self, hashes: np.ndarray, ids: list[bytes]) -> Known:
+        count = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        start = (len(self.ids) + np.cumsum(count) - count).astype(np.uint32)
+        joined = np.concatenate([self.hash, hashes])
+        order = np.argsort(joined, kind="stable")
+        both = np.concatenate([self.start, start])[order], np.concatenate([self.count, count])[order]
+        return Known(joined[order], *both, np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")]))
+
+
 class WordIds:
     """Token ids of whole texts. A word between white space is tokenized once and its
-    ids are kept, which is exact for a tokenizer that never joins or looks across
-    white space."""
+    ids are kept by its hash, which is exact for a tokenizer that never joins or looks
+    across white space. One that ignores case and parts letters from marks, as
+    ``CASELESS`` and ``APART`` do, gets words in lower case and without the marks around
+    them, which are far fewer."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.mark = np.array(self.tokenizer.encode(MARK, add_special_tokens=False).ids, "<u4")
+        self.tokenizer, steps = Tokenizer.from_str(definition), json.loads(definition)
+        self.apart = steps["normalizer"] == CASELESS and steps["pre_tokenizer"] == APART
+        self.added = [t["content"].encode().lower() for t in steps["added_tokens"]]
+        self.known = Known(np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, "<u4"))
+        self.mark = self._joined([MARK])
+        tokens, suffix = self.tokenizer.get_vocab(), steps["model"].get("end_of_word_suffix")
+        self.apart = self.apart and bool(suffix)
+        self.last = np.zeros(max(tokens.values()) + 1, bool)  # tokens that end a run
+        self.last[[i for token, i in tokens.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of each word, tokenized as one text with marks between the words."""
+        """Ids of each word, tokenized as one text. Words of letters only are one run each, of
+        which the last token says that it ends there; others get marks between them."""
         alone = [w for w in words if MARK in w]
-        yield from ((w, np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()) for w in alone)
-        words = [w for w in words if MARK not in w]
-        text = f" {MARK} ".join([*words, ""])
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == self.mark[0]).tolist()
-        yield from zip(words, (ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)), strict=True)
+        yield from ((w, self._joined([w]).tobytes()) for w in alone)
+        runs = [w for w in words if self.apart and LETTERS.fullmatch(w)]
+        ids = self._joined(runs)
+        yield from zip(runs, self._cut(ids, np.flatnonzero(self.last[ids]) + 1, 0), strict=True)
+        others = [w for w in words if MARK not in w and not (self.apart and LETTERS.fullmatch(w))]
+        ids = self._joined([part for w in others for part in (w, MARK)])
+        yield from zip(others, self._cut(ids, np.flatnonzero(ids == self.mark[0]) + 1, 1), strict=True)
+
+    def _joined(self, words: list[str]) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+
+    def _cut(self, ids: np.ndarray, ends: np.ndarray, without: int) -> Iterator[bytes]:
+        """The bytes up to each end, ``without`` so many last ids."""
+        data = ids.tobytes()
+        return (data[4 * a : 4 * (b - without)] for a, b in pairwise([0, *ends.tolist()]))
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        split = [WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split() for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        known = self.known if len(self.known) < REMEMBERED else dict(self.known)
-        for start in range(0, len(new), TOGETHER):
-            known.update(self.encode(new[start : start + TOGETHER]))
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+        words = split_words([t.encode() for t in texts], lower=self.apart, apart=self.apart)
+        hashes, first, kind = np.unique(words.hash, return_index=True, return_inverse=True)
+        new = np.flatnonzero(~self.known.has(hashes))
+        data, known = words.data.tobytes(), self.known
+        if len(new):
+            at = first[new]
+            spelled = [data[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
+            found: dict[str, bytes] = {}
+            for start in range(0, len(spelled), TOGETHER):
+                found.update(self.encode(spelled[start : start + TOGETHER]))
+            known = known.plus(hashes[new], [found[word] for word in spelled])
+            if len(known.hash) <= REMEMBERED:
+                self.known = known
+        place = np.searchsorted(known.hash, hashes)
+        count = known.count[place][kind]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        ids = known.ids[np.repeat(known.start[place][kind] - ends[:-1], count) + np.arange(ends[-1])]
+        split = [ids[a:b] for a, b in pairwise(ends[words.first].tolist())]
+        if self.apart and any(token in data for token in self.added):  # they are found before case and marks count
+            for i, text in enumerate(texts):
+                if any(token in text.encode().lower() for token in self.added):
+                    split[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return split
 
 
 def word_ids(definition: str) -> WordIds:

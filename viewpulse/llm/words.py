@@ -26,6 +26,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_MARK = np.zeros(256, bool)
 _IS_MARK[[i for i in range(33, 127) if not chr(i).isalnum()]] = True
+_IS_LETTER = np.zeros(256, bool)
+_IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
 
 
 class Words(NamedTuple):
@@ -75,15 +77,20 @@ def powers(n: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(p)
 
 
-def split_words(texts: list[bytes], lower: bool = False, trim: bool = False) -> Words:
+def split_words(texts: list[bytes], lower: bool = False, trim: bool = False, apart: bool = False) -> Words:
     """The words of ``texts``; ``lower`` takes A to Z as lower case, ``trim`` takes
-    ASCII punctuation off the ends of words and drops words of nothing else."""
+    ASCII punctuation off the ends of words and drops words of nothing else. ``apart``
+    cuts words between ASCII letters and punctuation, but not after an apostrophe."""
     data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
     if lower:
         data = _LOWER[data]
     space = _IS_SPACE[data]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     start, end = edge[::2], edge[1::2]
+    if apart:
+        letter, mark = _IS_LETTER[data], _IS_MARK[data]
+        cut = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:] & (data[:-1] != ord("'")))) + 1
+        start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
     if trim:
         lead, trail = ((start < end) & _IS_MARK[data[start]]), ((start < end) & _IS_MARK[data[end - 1]])
         while lead.any() or trail.any():
