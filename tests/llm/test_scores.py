@@ -11,11 +11,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from viewpulse.llm import class_model, decontamination, html_text, packing, simhash, token_counts, toxicity
+from viewpulse.llm import class_model, decontamination, html_text, jaccard_join, packing, simhash, token_counts, toxicity, worker_memory
 from viewpulse.llm.words import split_words
 
 
@@ -250,6 +251,28 @@ def test_pages_with_unusual_markup():
         html_text.main_text(f"{odd}{article}")
 
 
+def test_a_worker_can_free_its_tables(vocabulary):
+    words = weakref.ref(packing.word_ids(vocabulary))
+    worker_memory.forget()
+    assert words() is None
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.unset(key)
+    docs = spark.range(0, 120, 1, 1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 20000) AS text")
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches)
+    try:
+        jaccard_join.similar_groups(docs)
+        assert max(r["size"] for r in docs.mapInArrow(sizes, "size bigint").collect()) < 6 << 20
+        spark.conf.set(key, "1m")
+        toxicity.score(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, toxic int"))
+        assert spark.conf.get(key).startswith("1")
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def test_words_that_differ_in_case_and_marks_are_tokenized_once(vocabulary, monkeypatch):
     sizes, encode = [], packing.WordIds.encode
     monkeypatch.setattr(packing.WordIds, "encode", lambda self, words: sizes.append(len(words)) or encode(self, words))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from viewpulse.llm import superkmers
 from viewpulse.llm.components import components
 from viewpulse.llm.words import encoded, pieces, shingle_sets, split_words
-from viewpulse.session import ensure_checkpoint_dir, run_folder
+from viewpulse.session import ensure_checkpoint_dir, limit_python_batches, run_folder
 
 WORDS = 4
 PERCENT = 85
@@ -204,6 +204,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    limit_python_batches(spark)
     folder = run_folder(spark, "similar_groups")
     described(superkmers.keyed(docs), words, percent).write.parquet(folder)
     table = spark.read.parquet(folder).withColumn("prefix", F.xxhash64("n", "first"))

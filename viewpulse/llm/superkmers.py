@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.llm import worker_memory
+
 PLACE = np.uint64((1 << 24) - 1)  # bits that hold a position, so that the leftmost of equal parts wins
 FREQUENT = 10_000  # most parts that are put last
 SHARE = 20_000  # a part is frequent from this fraction of a task's minimisers on
@@ -81,6 +83,7 @@ def frequent_parts(
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_memory.forget()
         for found in parts_of(batches):
             found = np.sort(found)
             at = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else found.astype(int)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.worker_memory import kept
-from viewpulse.session import ensure_checkpoint_dir
+from viewpulse.session import ensure_checkpoint_dir, limit_python_batches
 
 MAX_ROWS = 20_000  # labelled documents of each class used to fit the model; bounds the lexicon too
 MIN_DOCS = 4  # different places in toxic documents that must hold a term, and
@@ -251,6 +251,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     columns are ignored. Without labelled rows of both classes every score is 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    limit_python_batches(docs.sparkSession)
     rows = training_rows(docs, labels)
     entries, known = learn_lexicon(rows)
 

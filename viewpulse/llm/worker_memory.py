@@ -18,3 +18,8 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
         _kept.clear()
         _kept[key] = make()
     return _kept[key]
+
+
+def forget() -> None:
+    """Free what is kept, for a job that has no use for it."""
+    _kept.clear()
