@@ -12,6 +12,8 @@ import zstandard
 
 from viewpulse.llm import jaccard_join, substring_dedup, suffix_dedup, superkmers
 from viewpulse.llm.components import components
+from viewpulse.session import ensure_checkpoint_dir
+from viewpulse.sources.sinks import child_dirs
 
 NO_ID = -(1 << 63)
 
@@ -138,6 +140,27 @@ def test_similar_documents_are_grouped(docs, texts):
         assert Counter((r.doc_id, r.n_shingles) for r in found) == Counter((i, len(s)) for i in sets for s in sets[i])
 
 
+def test_grouping_leaves_no_texts_behind(docs):
+    """The table of all texts goes once the groups are known."""
+    folder = f"{ensure_checkpoint_dir(docs.sparkSession)}/similar_groups"
+    before = child_dirs(docs.sparkSession, folder)
+    groups = jaccard_join.similar_groups(docs)
+    assert child_dirs(docs.sparkSession, folder) == before
+    assert groups.count() == docs.count()
+
+
+def test_pairs_across_groups_are_planned_in_steps(spark):
+    """Tables that several joins share are computed once, not planned again for each."""
+    row = "id bigint, n bigint, short array<bigint>, leader bigint"
+    documents = spark.createDataFrame([(i, 10, [0] * 8, i) for i in range(4)], row)
+    shared = spark.createDataFrame([(i, 7, 0) for i in range(3)], "id bigint, shingle bigint, least bigint")
+    grouped = spark.createDataFrame([(0, 0), (1, 0)], "node bigint, component bigint")
+    ensure_checkpoint_dir(spark)
+    pairs = jaccard_join.across_groups(documents, shared, grouped, 80)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 4
+    assert {tuple(sorted(p)) for p in pairs.collect()} == {(0, 2), (1, 2)}
+
+
 def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 95)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "x bigint, y bigint")).collect()}

@@ -28,6 +28,7 @@ from viewpulse.llm import superkmers
 from viewpulse.llm.components import components
 from viewpulse.llm.words import encoded, pieces, shingle_sets, split_words
 from viewpulse.session import ensure_checkpoint_dir, limit_python_batches, run_folder
+from viewpulse.sources import sinks
 
 WORDS = 4
 PERCENT = 85
@@ -173,10 +174,13 @@ def across_groups(docs: DataFrame, shared: DataFrame, grouped: DataFrame, percen
     ``leader``, and the same short sketch are one cell. ``shared`` has the shingles that a
     leader has in common with another one. Cells are compared by size and sketch where
     they meet; only those that may be similar leave as pairs and expand into their members.
+    What several joins use is checkpointed: planned as one query, they take hundreds of
+    megabytes in Spark's driver, however small the tables are.
     """
-    placed = docs.join(grouped, docs["id"] == grouped["node"], "left").withColumn("group", F.coalesce("component", "id"))
     same = ["leader", "group", "short"]
-    cells = placed.groupBy(*same).agg(F.min("id").alias("cell"), F.first("n").alias("n"))
+    placed = docs.join(grouped, docs["id"] == grouped["node"], "left").withColumn("group", F.coalesce("component", "id"))
+    placed = placed.select("id", "n", *same).checkpoint()
+    cells = placed.groupBy(*same).agg(F.min("id").alias("cell"), F.first("n").alias("n")).checkpoint()
     index = cells.join(shared.select(F.col("id").alias("leader"), "shingle"), "leader")
     mixed = index.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_index = index.join(mixed.select("shingle"), "shingle")
@@ -185,7 +189,7 @@ def across_groups(docs: DataFrame, shared: DataFrame, grouped: DataFrame, percen
     a, b = open_index.alias("a"), open_index.alias("b")
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart).select(*ends)
     a, b = cells.alias("a"), cells.alias("b")
-    pairs = pairs.unionByName(a.join(b, (F.col("a.leader") == F.col("b.leader")) & apart).select(*ends)).distinct()
+    pairs = pairs.unionByName(a.join(b, (F.col("a.leader") == F.col("b.leader")) & apart).select(*ends)).distinct().checkpoint()
     members = placed.join(cells.select(*same, "cell"), same).select("cell", "id")
     for side in "ab":
         pairs = pairs.join(members.select(F.col("cell").alias(f"cell_{side}"), F.col("id").alias(side)), f"cell_{side}")
@@ -225,7 +229,8 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     copied = contents.where("copies > 1").select("content", "node", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     placed = table.select("id", "n", "content", F.pmod(F.hash("id"), F.lit(PARTS)).alias("part"))
     nodes = placed.join(copied, ["content", "part"], "left").withColumn("node", F.coalesce("node", "id"))
-    result = nodes.join(final, "node", "left").select("id", "n", F.coalesce("component", "node").alias("component"))
+    result = nodes.join(final, "node", "left").select("id", "n", F.coalesce("component", "node").alias("component")).checkpoint()
+    sinks.delete(spark, folder)
     return result.select(_id("id").alias("doc_id"), F.col("n").alias("n_shingles"), _id("component").alias("component_id"))
 
 
