@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 
@@ -104,6 +105,22 @@ def test_long_runs_of_one_byte(spark, monkeypatch):
     assert sum(len(zstandard.decompress(s)) for s in sent) < 10_000
 
 
+def test_equal_strings_are_compared_once(monkeypatch):
+    """Strings of documents sent apart: copies need no suffix array, a changed copy does."""
+    text = random.Random(3).randbytes(3000).hex()
+    documents = [text, text, text[:2000] + "-" + text[2000:], text[::-1]]
+    sent = []
+    for i, t in enumerate(documents):
+        piece = pa.RecordBatch.from_pydict({"id": [i], "mark": [0], "text": [t]})
+        sent.append(suffix_dedup._ship(piece, np.zeros(0, np.uint64), 1))
+    compared, search = [], suffix_dedup._repeats
+    monkeypatch.setattr(suffix_dedup, "_repeats", lambda strings, weight: compared.extend(strings) or search(strings, weight))
+    found = suffix_dedup._settle(pd.concat(sent, ignore_index=True))
+    assert len(compared) == len(set(compared)) and sum(map(len, compared)) < len(text)
+    removed = {i: superkmers.removed_flags([r for j, r in zip(found["id"], found["runs"], strict=True) if j == i], len(t), 200) for i, t in enumerate(documents)}
+    assert [int(removed[i].sum()) for i in range(4)] == [len(text), len(text), len(text), 0]
+
+
 def test_minimisers_past_the_largest_position(monkeypatch):
     monkeypatch.setattr(superkmers, "PLACE", np.uint64(255))
     parts = np.random.default_rng(2).integers(0, 1 << 63, 700, np.uint64)

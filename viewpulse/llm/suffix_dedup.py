@@ -172,16 +172,40 @@ def _settle(group: pd.DataFrame) -> pd.DataFrame:
                 data[i] = zstandard.decompress(packed)
         length = about[order, 3] + WINDOW - 1
         strings = [data[s][e - n : e] for s, e, n in zip(source[order].tolist(), end[order].tolist(), length.tolist(), strict=True)]
-        for members in _groups(new, length):
+        first, weight = _copies(strings, about[order, 5] + 1)
+        copied = about[order[(weight[first] > 1) & (about[order, 5] == 0)]]
+        found.append(copied[:, :4])
+        kept = _undecided(first, weight, np.cumsum(new), about[order, 6] == 1)
+        order, weight, part = order[kept], weight[kept], about[order[kept], 4]
+        new = np.concatenate([[True], part[1:] != part[:-1]])[: len(part)]
+        for members in _groups(new, length[kept]):
             own = about[order[members]]
-            again = _repeats([strings[i] for i in members], own[:, 5] + 1)
+            again = _repeats([strings[i] for i in kept[members]], weight[members])
             item = np.repeat(np.arange(len(own)), own[:, 3])
             offset = np.arange(len(item)) - np.repeat(np.cumsum(own[:, 3]) - own[:, 3], own[:, 3])
-            start, stop = superkmers.runs(again & (own[item, 5] == 0), item)
+            start, stop = superkmers.runs(again & (weight[members][item] == 1), item)
             found.append(np.column_stack([own[item[start], :2], own[item[start], 2] + offset[start], stop - start]))
     return superkmers.by_document(*np.concatenate([np.zeros((0, 4), np.int64), *found]).T)
 
 
+def _copies(strings: list[bytes], weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every string the first one equal to it, and for that one the weight of all."""
+    seen: dict[bytes, int] = {}
+    first = np.array([seen.setdefault(s, i) for i, s in enumerate(strings)], np.int64)
+    return first, np.bincount(first, weight, len(strings)).astype(np.int64)
+
+
+def _undecided(first: np.ndarray, weight: np.ndarray, group: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """The different strings that have to be compared, by the results of ``_copies``.
+
+    All windows of a string with copies are repeats. So a minimiser's ``group`` matters only
+    if another string in it may share windows with one of these, or with itself."""
+    distinct = np.flatnonzero(first == np.arange(len(first)))
+    group = group[distinct]
+    members, single = np.bincount(group), np.bincount(group, weight[distinct] == 1)
+    return distinct[(single[group] > 0) & ((members[group] > 1) | ~alone[distinct])]
+
+
 def _groups(new: np.ndarray, length: np.ndarray) -> Iterator[np.ndarray]:
     """Strings in order, cut where a minimiser begins once a shard is full."""
     begin, used = 0, np.concatenate([[0], np.cumsum(length)])
