@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import weakref
 import zlib
 from collections import Counter
@@ -40,6 +41,19 @@ def test_one_far_id_leaves_the_parts_small(spark):
     assert found.count() == 20_002 and wrong.count() == 0
 
 
+def test_votes_are_added_in_compiled_code(spark, docs):
+    prints = simhash.fingerprints(docs, ["doc_id"])
+    found = sorted(prints.collect(), key=str)
+    plan = prints._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\*\(\d+\) HashAggregate\(keys=\[doc_id#\d+L?\], functions=\[partial_count", plan)
+    # null and repeated ids, and null, empty and blank texts give what they give without it
+    spark.conf.set("spark.sql.codegen.wholeStage", "false")
+    try:
+        assert sorted(simhash.fingerprints(docs, ["doc_id"]).collect(), key=str) == found
+    finally:
+        spark.conf.unset("spark.sql.codegen.wholeStage")
+
+
 def test_all_fingerprints_within_the_radius(spark):
     draw = random.Random(3)
     base = [draw.getrandbits(256) for _ in range(5)]

op10_simhash: add up fingerprint votes in compiled code

Symptom: fingerprinting takes most of its CPU time in one stage, the one that adds up 256 bits for each pair of words.
Evidence: the aggregate has 128 columns of counters. Spark compiles a stage as a whole only up to 100 columns, so every counter was updated outside compiled stages (143 JVM seconds over 0.10 GB).
Fix: fingerprints raise spark.sql.codegen.maxFields to 256 in the session, unless it is higher already; the query and its results stay the same.
Effect: at 0.6 GB of input CPU 1625 -> 1013 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 129 -> 64 s, peak JVM execution memory of a task 207 -> 207 MB; at 6 GB of input CPU 11590 -> 7388 s, shuffle 14.77 -> 14.77 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 122 -> 61 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 653 -> 483 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 64 -> 37 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -15,11 +15,12 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewpulse.session import ensure_checkpoint_dir
+from viewpulse.session import compile_wide_stages, ensure_checkpoint_dir
 
 WORDS = 4  # 64-bit words of a fingerprint
 SPACES = "[\\x20\\x09-\\x0D]+"
 LANES = (1 << 32) | 1  # the lowest bit of two 32-bit vote counters
+COLUMNS = 64 * WORDS  # room for 32 columns of counters a word, and for the keys
 DOCS_PER_GROUP = 1024
 
 
@@ -44,6 +45,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     the same fingerprint. Votes are added up inside the task that reads a text, so
     only the counters of each row are shuffled.
     """
+    compile_wide_stages(texts.sparkSession, COLUMNS)
     hashed = texts.select(*keys, F.explode(_terms(F.coalesce(F.col(text), F.lit("")))).alias("term")).select(
         *keys, *[F.xxhash64("term.*", F.lit(k)).alias(f"h{k}") for k in range(WORDS)]
     )

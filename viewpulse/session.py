@@ -46,6 +46,14 @@ def limit_python_batches(spark: SparkSession) -> None:
         spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
+def compile_wide_stages(spark: SparkSession, columns: int) -> None:
+    """Let Spark compile stages of up to ``columns`` columns in jobs from now on. By default
+    it does so up to 100, and updates every counter of a wider aggregate much more slowly."""
+    key = "spark.sql.codegen.maxFields"
+    if int(spark.conf.get(key)) < columns:
+        spark.conf.set(key, str(columns))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the checkpoint folder
     already set on the context).
