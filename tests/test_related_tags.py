@@ -55,6 +55,22 @@ def test_rare_partners_of_a_frequent_tag_are_not_counted(spark):
     assert {tuple(r) for r in related_tags.partner_bounds(tokens, 3).collect()} == {("all", 250)}
 
 
+def test_a_pair_counts_for_both_tags(spark):
+    rows = [(f"v{i}", tag, n) for i in range(10) for tag, n in (("all", 10), (f"m{i // 2}", 9), ("late", 8))]
+    tokens = spark.createDataFrame(rows, "videoId string, tag string, videos bigint")
+    bounds = {tuple(r) for r in related_tags.partner_bounds(tokens, 1).collect()}
+    assert bounds == {("all", 10), ("late", 10), *((f"m{i}", 2) for i in range(5))}
+
+
+def test_tokens_of_a_video_stay_together(spark):
+    rows = [*tagged_videos(1), *tagged_videos(1)]
+    table = spark.createDataFrame(rows, "videoId string, category string, tags array<string>").repartition(5)
+    tokens = related_tags.video_tokens(table)
+    places = tokens.select("videoId", F.spark_partition_id().alias("task")).groupBy("videoId").agg(F.count_distinct("task").alias("tasks"))
+    assert places.agg(F.max("tasks")).first()[0] == 1
+    assert tokens.count() == tokens.distinct().count()
+
+
 def test_join_by_frequency_keeps_every_row(spark):
     rows = spark.range(1000).select(F.when(F.col("id") < 700, 0).otherwise(F.col("id") % 50).alias("key"), "id")
     table = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))

related_tags: count each pair of tags once and keep a video's tags together

Symptom: finding related tags shuffles many times the size of the tag table.
Evidence: most of it is pairs of tags, counted once for each of the two tags, both for the bounds and for the result. A video's tags also lay in different tasks, so its id was shuffled with every tag.
Fix: two tags of a video are now one pair that counts for both. A video's distinct tags are gathered in one task and go on as one row. The number of a tag's videos is joined to the ranked rows instead of being shuffled with every pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 411 -> 358 s, shuffle 1.22 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 171 -> 172 MB; at 6 GB of input CPU 1197 -> 844 s, shuffle 5.74 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 1.05 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 268 -> 201 MB; with hot keys, at 1 GB of input CPU 439 -> 372 s, shuffle 1.22 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 171 -> 172 MB.

@@ -1,10 +1,11 @@
 """The tags that most often stand beside a tag on a video.
 
-Counting all pairs of a video's tags would mostly count pairs that can't be among the
-first ``k`` of either tag. Two facts leave them out without changing the result:
+A video's tags are listed the most frequent first, so two tags always come in the same
+order. They are counted together once, for both of them. Most pairs can't be among the first
+``k`` of both tags. Two facts leave them out without changing the result:
 
 - Two tags are together on at most as many videos as the rarer one is on. So once ``k``
-  partners of a tag are known to reach a number, rarer tags than that needn't be counted.
+  partners of a tag are known to reach a number, rarer tags than that needn't be ranked.
   The number comes from a first count, of pairs with each video's most frequent tags.
 - A tag that is on one video only is together with each other tag there once. Of these,
   only the first ``k`` by name can matter.
@@ -22,9 +23,11 @@ from viewpulse.session import run_folder
 
 
 def video_tokens(video_tags: DataFrame) -> DataFrame:
-    """Each video's distinct tag tokens over all its rows, whatever their category."""
+    """Each video's distinct tag tokens over all its rows, whatever their category. One
+    task has all tokens of a video, so they are one row when they are next shuffled."""
     rows = video_tags.where(F.col("videoId").isNotNull())
-    return rows.select("videoId", F.explode(tag_tokens("tags")).alias("tag")).distinct()
+    tokens = rows.select("videoId", F.explode(tag_tokens("tags")).alias("tag"))
+    return tokens.groupBy("videoId").agg(F.collect_set("tag").alias("tags")).select("videoId", F.explode("tags").alias("tag"))
 
 
 def _per_video(tokens: DataFrame, *fields: str | Column) -> DataFrame:
@@ -34,12 +37,20 @@ def _per_video(tokens: DataFrame, *fields: str | Column) -> DataFrame:
     return tokens.groupBy("videoId").agg(F.sort_array(F.collect_list(token)).alias("tokens"))
 
 
+def _later(tokens: str) -> Column:
+    """The tokens that follow the one at ``place`` in the video's list."""
+    return F.slice(tokens, F.col("place") + 2, F.size(tokens))
+
+
 def partner_bounds(tokens: DataFrame, k: int) -> DataFrame:
     """``tag`` and ``least``: a number of videos that at least ``k`` partners of the tag
     reach. ``tokens`` has ``videoId``, ``tag`` and ``videos``, the number of the tag's videos."""
-    heads = _per_video(tokens).select(F.explode("tokens.tag").alias("tag"), F.slice("tokens.tag", 1, k + 1).alias("heads"))
-    pairs = heads.select("tag", F.explode("heads").alias("head")).where("tag != head")
-    counts = pairs.groupBy("tag", "head").agg(F.count("*").alias("together")).where("together > 1")
+    lists = _per_video(tokens.where("videos > 1")).select(F.col("tokens.tag").alias("tags"))
+    heads = lists.select(F.posexplode(F.slice("tags", 1, k + 1)).alias("place", "head"), "tags")
+    pairs = heads.select("head", F.explode(_later("tags")).alias("tag"))
+    together = pairs.groupBy("head", "tag").agg(F.count("*").alias("together")).where("together > 1")
+    ways = F.array(F.struct("tag", "head"), F.struct(F.col("head").alias("tag"), F.col("tag").alias("head")))
+    counts = together.select("together", F.inline(ways))
     first = top_k_per_group(counts, ["tag"], [F.desc("together"), F.asc("head")], k, "place")
     return first.where(F.col("place") == k).select("tag", F.col("together").alias("least"))
 
@@ -62,14 +73,17 @@ def related(video_tags: DataFrame, k: int = 10) -> DataFrame:
     frequency = counted.select("tag", "videos").distinct()
     bounds = frequency.join(partner_bounds(counted, k), "tag")
     bounded = join_by_frequency(counted.drop("videos"), frequency.join(bounds.drop("videos"), "tag", "left"), "tag", "videos")
-    lists = _per_video(bounded.fillna(0, ["least"]), "least").select(
-        "tokens", F.slice(F.filter("tokens", lambda t: t["videos"] == 1), 1, k + 1).alias("single")
-    )
-    token = lists.select(F.explode("tokens").alias("token"), "tokens", "single")
-    often = F.filter("tokens", lambda t: (t["videos"] > 1) & (t["videos"] >= F.col("token.least")))
-    partners = F.when(F.col("token.least") > 1, often).otherwise(F.concat(often, "single"))
-    pairs = token.select("token.tag", F.col("token.videos").alias("tag_videos"), F.explode(partners).alias("partner"))
-    pairs = pairs.select("tag", "tag_videos", F.col("partner.tag").alias("related_tag")).where("tag != related_tag")
-    counts = pairs.groupBy("tag", "tag_videos", "related_tag").agg(F.count("*").alias("videos"))
+    lists = _per_video(bounded.fillna(0, ["least"]), "least")
+    often = F.size(F.filter("tokens", lambda t: t["videos"] > 1))
+    places = lists.select(F.posexplode("tokens").alias("place", "token"), "tokens", often.alias("often"))
+    # of tags that are on this video only, the first k are partners of all that follow
+    pairs = places.where(F.col("place") < F.col("often") + k).select("token", F.explode(_later("tokens")).alias("rarer"))
+    ranked = F.col("rarer.videos") >= F.col("token.least")
+    pairs = pairs.select("token.tag", F.col("rarer.tag").alias("rarer"), ranked.alias("ranked"))
+    together = pairs.groupBy("tag", "rarer", "ranked").agg(F.count("*").alias("videos"))
+    backward = F.struct(F.col("rarer").alias("tag"), F.col("tag").alias("related_tag"))
+    forward = F.struct("tag", F.col("rarer").alias("related_tag"))
+    counts = together.select("videos", F.inline(F.when(F.col("ranked"), F.array(backward, forward)).otherwise(F.array(backward))))
     first = top_k_per_group(counts, ["tag"], [F.desc("videos"), F.asc("related_tag")], k, "rank")
+    first = first.join(frequency.withColumnRenamed("videos", "tag_videos"), "tag")
     return first.select("tag", "rank", "related_tag", "videos", "tag_videos")
