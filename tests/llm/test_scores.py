@@ -67,6 +67,13 @@ def test_all_fingerprints_within_the_radius(spark):
     assert {(r.a, r.b) for r in links.collect()} == expected
 
 
+def test_words_count_once_for_each_successor(spark):
+    # made-up texts: copies, a repeated pair, short words, and none at all
+    texts = [(1, "Bad word, bad WORD to bad"), (1, "bad word"), (0, "bad word"), (0, "to be"), (0, "éé2 be"), (0, ""), (0, " ,. "), (1, None)]
+    counts = toxicity.word_counts(spark.createDataFrame(texts, "toxic int, text string"))
+    assert {tuple(r) for r in counts.collect()} == {("bad", 2, 1), ("word", 3, 1), ("éé2", 0, 1)}
+
+
 def test_terms_with_one_error_match():
     root = toxicity.build_trie([("grobnik", False, 2.0), ("zla", False, 1.0), ("murk", True, 3.0)])
     for word in ("grobnik", "grobnk", "gr0bnik", "grobnikk", "xgrobnik"):

@@ -25,6 +25,7 @@ MAX_ROWS = 20_000  # labelled documents of each class used to fit the model; bou
 MIN_DOCS = 4  # different places in toxic documents that must hold a term, and
 MIN_SHARE = 0.01  # as many as this share of the toxic documents
 MIN_ODDS = 4.0  # least log odds of a term in toxic against other documents
+MIN_TERM = 3  # letters of the shortest word that can be an entry
 MIN_STEM = 4  # letters of the shortest beginning that can be an entry
 FUZZY_FROM = 5  # letters of the shortest word that may be misspelled
 BEGINNING = 4  # letters by which most words are ruled out at once
@@ -205,24 +206,34 @@ def without_covered(entries: list[tuple[str, bool, float]]) -> list[tuple[str, b
     return kept
 
 
-def learn_lexicon(rows: DataFrame) -> tuple[list[tuple[str, bool, float]], frozenset[str]]:
-    """Lexicon entries (text, is a beginning, log odds), and words much like an entry
-    that are ordinary."""
-    totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    bad, good = totals.get(1, 0), totals.get(0, 0)
+def word_counts(rows: DataFrame) -> DataFrame:
+    """``word`` and the number of its different successors in toxic documents (``bad``) and
+    in others (``good``), so that copies of one text don't add up.
+
+    Words shorter than any entry are left out. A word and its successor are shuffled as one
+    text, which takes less than two columns.
+    """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), 1)
     pairs = F.arrays_zip(words.alias("word"), F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))).alias("after"))
-    # a word counts once for each different successor, so that copies of one text don't add up
-    counts = (
+    return (
         rows.select("toxic", F.inline(pairs))
+        .where(F.length("word") >= MIN_TERM)
+        .select("toxic", F.concat_ws(" ", "word", "after").alias("pair"))
         .distinct()
-        .groupBy("word")
+        .groupBy(F.substring_index("pair", " ", 1).alias("word"))
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-        .checkpoint()
     )
+
+
+def learn_lexicon(rows: DataFrame) -> tuple[list[tuple[str, bool, float]], frozenset[str]]:
+    """Lexicon entries (text, is a beginning, log odds), and words much like an entry
+    that are ordinary."""
+    totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    bad, good = totals.get(1, 0), totals.get(0, 0)
+    counts = word_counts(rows).checkpoint()
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     strong = (F.col("bad") >= max(MIN_DOCS, MIN_SHARE * bad)) & (odds >= MIN_ODDS)
-    terms = counts.where(strong & (F.length("word") > 2)).select(F.col("word").alias("text"), F.lit(False).alias("stem"), odds.alias("odds"))
+    terms = counts.where(strong).select(F.col("word").alias("text"), F.lit(False).alias("stem"), odds.alias("odds"))
     lengths = F.sequence(F.lit(MIN_STEM), F.length("word") - 1)
     stems = (
         counts.where(F.length("word") > MIN_STEM)
